@@ -24,6 +24,7 @@ from apiary.operators.impute import apply_fill_values, fit_fill_values
 from apiary.operators.quantiles import approx_quantiles, exact_quantiles
 from apiary.operators.stats import lookup_join, sensor_statistics
 from apiary.plans.features import FeatureBuilder, FittedFeatures, STAT_ROWS
+from apiary.plans.fixed_band import band_filter, fixed_band_features, fixed_band_joined
 from apiary.session import materialize, new_run_dir
 from apiary.sources.tables import read_table
 
@@ -156,21 +157,6 @@ SELECT row_id, sensor_id, temperature_sensor_mean, temperature_sensor_std, tempe
 FROM j"""
 
 
-def fixed_band_joined(df: DataFrame) -> DataFrame:
-    """The older recipe's join: temperatures mean-filled, signal left as is, inner join.
-
-    Rows without a sensor are dropped by the inner join.
-    """
-    df = nan_to_null(df)
-    fill = fit_fill_values(df, numeric=list(BASE_TEMPERATURES))
-    filled = apply_fill_values(df, fill, numeric=list(BASE_TEMPERATURES), fallback="row")
-    stats = sensor_statistics(
-        filled, KEY, BASE_TEMPERATURES, SIGNAL, signal_names=("{s}_mean", "{s}_std")
-    ).withColumnRenamed("rows", STAT_ROWS)
-    stats = materialize(stats)
-    return lookup_join(filled, stats, KEY, "inner", rows_col=STAT_ROWS).drop(STAT_ROWS)
-
-
 def stats_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with its own table's per-sensor statistics; rows without a sensor dropped."""
     j = fixed_band_joined(read_table(spark, tables_dir, "readings"))
@@ -191,11 +177,6 @@ SELECT row_id, temperature_sensor_mean FROM j
 WHERE temperature_sensor_mean > 10 AND temperature_sensor_mean < 50"""
 
 
-def band_filter(df: DataFrame, column: str = "temperature_sensor_mean", low: float = 10.0, high: float = 50.0) -> DataFrame:
-    """Keep rows whose ``column`` lies strictly between ``low`` and ``high``."""
-    return df.where((F.col(column) > F.lit(low)) & (F.col(column) < F.lit(high)))
-
-
 def band_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose sensor mean temperature lies strictly between 10 and 50 degrees."""
     j = fixed_band_joined(read_table(spark, tables_dir, "readings"))
@@ -462,3 +443,27 @@ def sensor_temperature_profile_of(readings: DataFrame) -> DataFrame:
     kept, _ = builder.trim(joined, stats)
     cols = [f"{TEMPERATURE_SENSOR}_{x}" for x in ("mean", "std", "min", "max", "range")]
     return kept.where(F.col(LABEL).isNotNull()).select(ROW_ID, KEY, *cols)
+
+
+FIXED_BAND_FEATURES_SQL = f"""WITH {_FIXED_BAND_BASE},
+d AS (
+  SELECT row_id, timestamp, firmware_version_sensor, gateway_id, timestamp_gateway, firmware_version_gateway,
+         experiment_point_id, fts, ftg, sg, temperature_sensor_min, temperature_sensor_max,
+         temperature_gateway_min, temperature_gateway_max,
+         temperature_sensor_mean, temperature_gateway_mean, temperature_sensor_std, temperature_gateway_std,
+         temperature_sensor_max - temperature_sensor_min AS sensor_temp_range,
+         temperature_gateway_max - temperature_gateway_min AS gateway_temp_range,
+         ihs_to_gw_transmission_strength_mean, ihs_to_gw_transmission_strength_std,
+         CASE WHEN sg > 10 THEN 1 ELSE 0 END AS high_transmission,
+         abs(sg - ihs_to_gw_transmission_strength_mean) AS transmission_deviation, size
+  FROM j WHERE temperature_sensor_mean > 10 AND temperature_sensor_mean < 50)
+SELECT row_id, temperature_sensor_mean, temperature_gateway_mean, temperature_sensor_std, temperature_gateway_std,
+       sensor_temp_range, gateway_temp_range, ihs_to_gw_transmission_strength_mean, ihs_to_gw_transmission_strength_std,
+       CAST(high_transmission AS INTEGER) AS high_transmission, transmission_deviation, size
+FROM d
+WHERE COLUMNS(*) IS NOT NULL"""
+
+
+def fixed_band_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older recipe's ten-feature table over complete in-band readings."""
+    return fixed_band_features(read_table(spark, tables_dir, "readings"))

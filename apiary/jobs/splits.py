@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.config import LABEL, ROW_ID, TEMPERATURE_SENSOR
-from apiary.jobs.features import FEATURES_FIT_TRANSFORM_SQL, fit_readings
+from apiary.jobs.features import FEATURES_FIT_TRANSFORM_SQL, FIXED_BAND_FEATURES_SQL, fit_readings
+from apiary.plans.fixed_band import fixed_band_features
 from apiary.operators import evaluation as ev
 from apiary.operators.split import assign_split, sample_rows
 from apiary.sources.run_history import latest_successful_train, metrics_check
@@ -139,3 +140,16 @@ def run_history_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_metrics_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged run's accuracy and macro F1 recomputed from its confusion counts."""
     return metrics_check(read_table(spark, tables_dir, "training_runs"))
+
+
+RANDOM_SPLIT_SQL = f"""WITH t AS ({FIXED_BAND_FEATURES_SQL}),
+c AS (SELECT count(*) AS n, CAST(ceil(count(*) * 0.2::DECIMAL(18,4)) AS BIGINT) AS v FROM t)
+SELECT 'train' AS split, n - v AS rows FROM c
+UNION ALL SELECT 'validation', v FROM c"""
+
+
+def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per side of the unstratified seed-42 split of the older recipe's table."""
+    table = fixed_band_features(read_table(spark, tables_dir, "readings"))
+    split, _ = assign_split(table, ROW_ID, None, test_size=0.2, seed=42, stratify=False)
+    return split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))

@@ -99,7 +99,7 @@ class FittedFeatures:
         df = add_ranges(df, s.base_temperatures)
         return add_signal_features(df, s.signal, s.high_signal_threshold)
 
-    def transform(self, df: DataFrame, fallback: str = "batch") -> DataFrame:
+    def transform(self, df: DataFrame, fallback: str = "batch", keep: tuple[str, ...] = ()) -> DataFrame:
         """One feature row per input row: row id, fitted features in order, label if present.
 
         ``fallback="batch"`` fills features without a stored fill value from this batch's
@@ -107,9 +107,9 @@ class FittedFeatures:
         """
         s = self.settings
         df = clip_columns(self.engineer(df, fallback), self.bounds)
-        keep = [c for c in (s.row_id,) if c in df.columns]
-        label = [s.label] if s.label in df.columns else []
-        out = align_features(df, self.features, self.feature_types, keep=keep + label)
+        carried = [c for c in (s.row_id, *keep) if c in df.columns]
+        label = [s.label] if s.label in df.columns and s.label not in carried else []
+        out = align_features(df, self.features, self.feature_types, keep=carried + label)
         return fill_features(out, self.features, self.feature_fill, fallback)
 
     # ----------------------------------------------------------- persistence
