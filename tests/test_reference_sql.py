@@ -1,0 +1,103 @@
+"""Each job with reference SQL gives the same rows as DuckDB over the same tables."""
+
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from apiary.jobs import features as feat
+from apiary.jobs import impute as imp
+from apiary.jobs import quality as qual
+from apiary.jobs import splits as spl
+
+CASES = {
+    "sensor_stats": (feat.sensor_stats, feat.SENSOR_STATS_SQL),
+    "signal_stats": (feat.signal_stats, feat.SIGNAL_STATS_SQL),
+    "range_feature": (feat.range_feature, feat.RANGE_FEATURE_SQL),
+    "stats_lookup_join": (feat.stats_lookup_join, feat.STATS_LOOKUP_JOIN_SQL),
+    "stats_inner_join": (feat.stats_inner_join, feat.STATS_INNER_JOIN_SQL),
+    "band_filter": (feat.band_filter_job, feat.BAND_FILTER_SQL),
+    "threshold_flag": (feat.threshold_flag, feat.THRESHOLD_FLAG_SQL),
+    "abs_deviation": (feat.abs_deviation, feat.ABS_DEVIATION_SQL),
+    "quantile_bounds": (feat.quantile_bounds, feat.QUANTILE_BOUNDS_SQL),
+    "quantile_trim": (feat.quantile_trim, feat.QUANTILE_TRIM_SQL),
+    "clip_to_bounds": (feat.clip_to_bounds, feat.CLIP_TO_BOUNDS_SQL),
+    "features_fit_transform": (feat.features_fit_transform, feat.FEATURES_FIT_TRANSFORM_SQL),
+    "impute_zero": (feat.impute_zero, feat.IMPUTE_ZERO_SQL),
+    "select_features": (feat.select_features_job, feat.SELECT_FEATURES_SQL),
+    "sensor_temperature_profile": (feat.sensor_temperature_profile, feat.SENSOR_TEMPERATURE_PROFILE_SQL),
+    "fixed_band_features": (feat.fixed_band_features_job, feat.FIXED_BAND_FEATURES_SQL),
+    "impute_mean": (imp.impute_mean, imp.IMPUTE_MEAN_SQL),
+    "impute_median": (imp.impute_median, imp.IMPUTE_MEDIAN_SQL),
+    "impute_mode": (imp.impute_mode, imp.IMPUTE_MODE_SQL),
+    "impute_apply": (imp.impute_apply, imp.IMPUTE_APPLY_SQL),
+    "required_columns": (qual.required_columns, qual.REQUIRED_COLUMNS_SQL),
+    "null_profile": (qual.null_profile, qual.NULL_PROFILE_SQL),
+    "range_check": (qual.range_check, qual.RANGE_CHECK_SQL),
+    "range_violation_examples": (qual.range_violation_examples, qual.RANGE_VIOLATION_EXAMPLES_SQL),
+    "eval_label_audit": (qual.eval_label_audit, qual.EVAL_LABEL_AUDIT_SQL),
+    "drop_unlabelled": (qual.drop_unlabelled_job, qual.DROP_UNLABELLED_SQL),
+    "drop_incomplete": (qual.drop_incomplete_job, qual.DROP_INCOMPLETE_SQL),
+    "stratified_split": (spl.stratified_split, spl.STRATIFIED_SPLIT_SQL),
+    "class_distribution": (spl.class_distribution, spl.CLASS_DISTRIBUTION_SQL),
+    "random_split": (spl.random_split, spl.RANDOM_SPLIT_SQL),
+    "accuracy": (spl.accuracy_job, spl.ACCURACY_SQL),
+    "f1_macro": (spl.f1_macro_job, spl.F1_MACRO_SQL),
+    "confusion_matrix": (spl.confusion_matrix_job, spl.CONFUSION_MATRIX_SQL),
+    "run_history_latest": (spl.run_history_latest, spl.RUN_HISTORY_LATEST_SQL),
+}
+
+TABLES = ("readings", "eval_readings", "reading_lines", "score_requests", "training_runs")
+
+
+def _normal(df: pd.DataFrame) -> pd.DataFrame:
+    df = df.copy()
+    for c in df.columns:
+        if df[c].dtype == object:
+            df[c] = df[c].map(
+                lambda v: str(list(v)) if v is not None and not isinstance(v, (str, bytes)) and hasattr(v, "__len__") else v
+            )
+        elif df[c].dtype.kind == "f":
+            df[c] = df[c].round(6)
+    return df.sort_values(list(df.columns), kind="mergesort", na_position="first").reset_index(drop=True)
+
+
+def _missing(v) -> bool:
+    return v is None or (not isinstance(v, (list, tuple, str)) and bool(pd.isna(v)))
+
+
+def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame):
+    assert list(got.columns) == list(want.columns)
+    a, b = _normal(got), _normal(want)
+    assert len(a) == len(b)
+    for c in a.columns:
+        for x, y in zip(a[c], b[c]):
+            if _missing(x) or _missing(y):
+                assert _missing(x) == _missing(y), (c, x, y)
+            elif isinstance(x, float) or isinstance(y, float):
+                assert abs(float(x) - float(y)) <= 1e-6 * (1 + abs(float(y))), (c, x, y)
+            else:
+                assert x == y, (c, x, y)
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
+    job, sql = CASES[name]
+    got = job(spark, tables).toPandas()
+    want = _duck(tables).execute(sql).df()
+    assert_same_rows(got, want)
