@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.config import RANGE_RULES, READING_COLUMNS
-from apiary.session import new_run_dir
+from pyspark import StorageLevel
+
+from apiary.session import new_run_dir, spread
 from apiary.sources import csv_lines as csv
 from apiary.sources.records import parse_records
 from apiary.sources.tables import read_table
@@ -17,11 +19,15 @@ def ingest_csv(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 
     Returns the two table paths.  The quarantine keeps file, line number, reason and text.
     """
-    parsed = csv.parse_lines(lines)
-    accepted, rejected = csv.split_parsed(parsed)
-    readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
-    accepted.write.parquet(readings_path)
-    rejected.write.parquet(quarantine_path)
+    # Parsed once and kept for both outputs; a lost executor recomputes its part.
+    parsed = csv.parse_lines(spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = csv.split_parsed(parsed)
+        readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
+        accepted.write.parquet(readings_path)
+        rejected.write.parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return readings_path, quarantine_path
 
 
@@ -34,19 +40,19 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logical file read under its own name, or from its backup copy when absent."""
-    accepted, rejected = csv.scan_with_fallback(read_table(spark, tables_dir, "reading_lines"))
+    accepted, rejected = csv.scan_with_fallback(spread(read_table(spark, tables_dir, "reading_lines")))
     rejected.write.parquet(new_run_dir(spark, "csv-fallback-quarantine"))
     return accepted
 
 
 def csv_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type and non-null cell count of every header column of every CSV file."""
-    return csv.infer_types(read_table(spark, tables_dir, "reading_lines"))
+    return csv.infer_types(spread(read_table(spark, tables_dir, "reading_lines")))
 
 
 def quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV file: data, accepted and rejected lines, null cells and range violations."""
-    parsed = csv.parse_lines(read_table(spark, tables_dir, "reading_lines"))
+    parsed = csv.parse_lines(spread(read_table(spark, tables_dir, "reading_lines")))
     return csv.quality_by_file(parsed, READING_COLUMNS, RANGE_RULES)
 
 

@@ -43,6 +43,9 @@ def forest_params(settings: ForestSettings, n_features: int) -> dict:
         "maxBins": int(settings.max_bins),
         "impurity": "gini",
         "bootstrap": True,
+        # Node statistics of more tree nodes per pass over the data: fewer passes.
+        "maxMemoryInMB": 1024,
+        "cacheNodeIds": True,
     }
 
 
