@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary.functions.columns import nan_as_null
+from apiary.session import materialize
 
 
 def _rank_targets(n: int, probs: list[float]) -> list[tuple[int, int | None, float]]:
@@ -123,10 +124,13 @@ def exact_quantiles(
         F.col("v").isNotNull() & (F.col("w") > 0)
     )
     dv = vals.groupBy("v").agg(F.sum("w").alias("w"))
-    n = dv.agg(F.sum("w").alias("n")).collect()[0]["n"]
-    if not n:
+    totals = dv.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("m")).collect()[0]
+    if not totals["n"]:
         return [None] * len(probs), 0
-    n = int(n)
+    n = int(totals["n"])
+    if totals["m"] > collect_limit:
+        # The search makes several passes; compute the distinct values once.
+        dv = materialize(dv)
     targets = _rank_targets(n, probs)
     ranks = [k for k, _, _ in targets] + [k1 for _, k1, _ in targets if k1 is not None]
     at = weighted_values_at_ranks(dv, ranks, collect_limit=collect_limit)

@@ -99,6 +99,8 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
+    if rows_col is not None and rows_col not in table.columns:
+        rows_col = None
     if df.isStreaming:
         return df.join(table, on=key, how=how)
     n = table.count()

@@ -68,24 +68,32 @@ def null_tokens(cells: Column) -> Column:
     return F.transform(cells, lambda c: F.when(~F.array_contains(tokens, c), c))
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, header, header_cells): line 1 of each file.
+
+    The ``line_no = 1`` filter reaches the Parquet scan, so finding headers reads only
+    the row groups that can hold them.
+    """
+    return lines.where(F.col("line_no") == 1).select(
+        "file_name", strip_cr(F.col("line")).alias("header")
+    ).withColumn("header_cells", unquote(raw_cells(F.col("header"))))
+
+
 def with_headers(lines: DataFrame) -> DataFrame:
     """Lines with ``text`` (CR stripped), their file's ``header`` text and ``header_cells``.
 
-    The header table has one row per file and a line count, so the lookup join can
-    split off files that hold a large share of all lines.
+    The header table has one row per file; it is broadcast when its checked size is
+    small, otherwise joined by file name (AQE splits a file holding many lines).  Lines
+    of a file without a header line get NULL header columns and are rejected later.
     """
     text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"), F.col("line"))
-    headers = text.groupBy("file_name").agg(
-        F.min_by("text", "line_no").alias("header"), F.count(F.lit(1)).alias("__file_lines")
-    )
-    headers = headers.withColumn("header_cells", unquote(raw_cells(F.col("header"))))
-    return lookup_join(text, headers, "file_name", "inner", rows_col="__file_lines").drop("__file_lines")
+    return lookup_join(text, header_lines(lines), "file_name", "left", rows_col=None)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines other than the header, repeated headers and blank lines, with split cells."""
     h = with_headers(lines)
-    h = h.where((F.col("text") != "") & (F.col("text") != F.col("header")))
+    h = h.where((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
     raw = raw_cells(F.col("text"))
     return h.select(
         "file_name",
@@ -126,6 +134,7 @@ def parse_lines(lines: DataFrame, columns=READING_COLUMNS, types=None) -> DataFr
         if c in types:
             failures.append(F.when(bad, F.concat(F.lit(f"{c} does not parse as {types[c]}: "), cell)))
     reason = F.coalesce(
+        F.when(F.col("header_cells").isNull(), F.lit("file has no header line")),
         F.when(~F.col("well_formed"), F.lit("malformed quoting")),
         F.when(n_cells != n_header, F.format_string("expected %d cells, found %d", n_header, n_cells)),
         *failures,
@@ -219,7 +228,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
     every one is true/false in any case, else STRING; no non-null cell gives DOUBLE.
     Cells are exploded and aggregated per (file, position), partially before the shuffle.
     """
-    d = data_lines(lines).where(F.col("well_formed") & (F.size("cells") == F.size("header_cells")))
+    d = data_lines(lines).where(
+        F.col("header_cells").isNotNull() & F.col("well_formed") & (F.size("cells") == F.size("header_cells"))
+    )
     cells = d.select("file_name", F.posexplode("cells").alias("pos", "cell"))
     agg = cells.groupBy("file_name", "pos").agg(
         F.count("cell").alias("non_null_cells"),
@@ -234,12 +245,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .when(F.col("all_bool"), F.lit("BOOLEAN"))
         .otherwise(F.lit("STRING"))
     )
-    header_cols = (
-        lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"))
-        .groupBy("file_name")
-        .agg(F.min_by("text", "line_no").alias("header"))
-        .select("file_name", F.posexplode(unquote(raw_cells(F.col("header")))).alias("pos", "column_name"))
-    )
+    header_cols = header_lines(lines).select("file_name", F.posexplode("header_cells").alias("pos", "column_name"))
     return header_cols.join(agg.drop("header_cells"), on=["file_name", "pos"], how="left").select(
         "file_name",
         "column_name",

@@ -66,3 +66,11 @@ def test_type_inference(spark):
     files = {"f.csv": ["a,b,c,d,e", "1,1.5,true,x,NA", " 2 ,2e3,FALSE,3,", "3,NaN,true,y,null", "4,5"]}
     got = {r["column_name"]: (r["inferred_type"], r["non_null_cells"]) for r in csv.infer_types(lines_df(spark, files)).collect()}
     assert got == {"a": ("BIGINT", 3), "b": ("DOUBLE", 2), "c": ("BOOLEAN", 3), "d": ("STRING", 3), "e": ("DOUBLE", 0)}
+
+
+def test_lines_without_header_are_rejected(spark):
+    rows = [(1, "h.csv", 2, "1,t,20,S,a"), (2, "h.csv", 3, "2,t,21,M,b")]  # line 1 missing
+    parsed = csv.parse_lines(spark.createDataFrame(rows, csv.LINES_SCHEMA))
+    got = parsed.collect()
+    assert len(got) == 2 and not any(r["accepted"] for r in got)
+    assert all(r["reason"] == "file has no header line" for r in got)
