@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from apiary.config import NULL_TOKENS, READING_COLUMNS
 from apiary.operators.stats import lookup_join
 
-# One cell: an optional leading comma, then a quoted cell or a run of non-comma text.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One cell: its leading comma, then a quoted cell or a run of non-comma text.  The line
+# gets a comma in front, so every match consumes at least one character and an empty
+# first cell is never skipped.
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 QUOTED_CELL = r'^"(?:[^"]++|"")*+"$'
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -44,7 +46,7 @@ def strip_cr(line: Column) -> Column:
 
 
 def raw_cells(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
 
 
 def well_formed(text: Column, raw: Column) -> Column:

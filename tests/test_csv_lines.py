@@ -74,3 +74,10 @@ def test_lines_without_header_are_rejected(spark):
     got = parsed.collect()
     assert len(got) == 2 and not any(r["accepted"] for r in got)
     assert all(r["reason"] == "file has no header line" for r in got)
+
+
+def test_empty_first_and_last_cells(spark):
+    files = {"e.csv": ["a,b,c", ",2,3", "1,,", ",,"]}
+    rows = csv.data_lines(lines_df(spark, files)).orderBy("line_no").collect()
+    assert [r["cells"] for r in rows] == [[None, "2", "3"], ["1", None, None], [None, None, None]]
+    assert all(r["well_formed"] for r in rows)
