@@ -131,6 +131,7 @@ class ForestSettings:
     ``max_depth=None`` means unlimited and maps to the deepest tree MLlib allows (30).
     ``max_features=None`` means the square root of the feature count, rounded down.
     ``min_samples_split`` has no MLlib counterpart and is kept only for the record.
+    ``max_bins`` is MLlib's number of candidate thresholds per feature.
     """
 
     n_estimators: int = 100
@@ -139,7 +140,7 @@ class ForestSettings:
     min_samples_leaf: int = 2
     random_state: int = 42
     max_features: int | None = None
-    max_bins: int = 64
+    max_bins: int = 32
 
     def as_record(self) -> dict:
         return {

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from apiary.config import FIXED_BAND_FEATURES, ForestSettings, LABEL, ROW_ID, SIGNAL, TrainSettings
 from apiary.operators.model import ForestModel, fit_forest
-from apiary.operators.split import assign_split
+from apiary.operators.split import assign_split, sample_rows
+from apiary.sources.fs import list_names
+from apiary.sources.model_store import version_dir
 from apiary.plans.evaluate import evaluate, load_version
 from apiary.plans.features import FittedFeatures
 from apiary.plans.fixed_band import fixed_band_features
 from apiary.plans.score import Scorer, split_requests
 from apiary.plans.train import train
-from apiary.session import materialize, new_run_dir
+from apiary.session import materialize, new_run_dir, spread
 from apiary.sources.tables import read_table
 
 
@@ -100,7 +102,7 @@ def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older recipe's forest: ten features, 80/20 unstratified split, 100 trees of depth 15."""
-    table = materialize(fixed_band_features(read_table(spark, tables_dir, "readings")))
+    table = materialize(spread(fixed_band_features(read_table(spark, tables_dir, "readings"))))
     split, sizes = assign_split(table, ROW_ID, LABEL, test_size=0.2, seed=42, stratify=False)
     split = materialize(split)
     settings = ForestSettings(n_estimators=100, max_depth=15, min_samples_leaf=1, random_state=42)
@@ -111,3 +113,29 @@ def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("accuracy"),
     )
+
+
+def validation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation confusion counts of a training run, over the trained classes."""
+    root, result = _train_readings(spark, tables_dir)
+    return spark.read.parquet(f"{version_dir(root, result.version)}/reports/validation_confusion")
+
+
+def evaluation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test confusion counts of the saved model on eval_readings, over the trained classes."""
+    root, result = _train_readings(spark, tables_dir)
+    evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, result.version).collect()
+    vdir = version_dir(root, result.version)
+    newest = max(list_names(spark, f"{vdir}/evaluations"))
+    return spark.read.parquet(f"{vdir}/evaluations/{newest}/test_confusion")
+
+
+def sample_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five seeded validation rows of the older recipe's forest: actual against predicted."""
+    table = materialize(spread(fixed_band_features(read_table(spark, tables_dir, "readings"))))
+    split, _ = assign_split(table, ROW_ID, LABEL, test_size=0.2, seed=42, stratify=False)
+    split = materialize(split)
+    settings = ForestSettings(n_estimators=100, max_depth=15, min_samples_leaf=1, random_state=42)
+    model = fit_forest(split.where(F.col("split") == "train"), list(FIXED_BAND_FEATURES), LABEL, settings)
+    picked = sample_rows(split.where(F.col("split") == "validation"), 5, 42, ROW_ID)
+    return model.predict(picked).select(ROW_ID, F.col(LABEL).alias("actual"), "predicted")

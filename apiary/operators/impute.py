@@ -34,13 +34,14 @@ class FillValues:
     values: dict = field(default_factory=dict)
     gaps: dict = field(default_factory=dict)
     strategy: str = "mean"
+    rows: int | None = None
 
     def to_record(self) -> dict:
-        return {"values": dict(self.values), "gaps": dict(self.gaps), "strategy": self.strategy}
+        return {"values": dict(self.values), "gaps": dict(self.gaps), "strategy": self.strategy, "rows": self.rows}
 
     @classmethod
     def from_record(cls, rec: dict) -> "FillValues":
-        return cls(dict(rec.get("values", {})), dict(rec.get("gaps", {})), rec.get("strategy", "mean"))
+        return cls(dict(rec.get("values", {})), dict(rec.get("gaps", {})), rec.get("strategy", "mean"), rec.get("rows"))
 
 
 def _numeric_value(name: str) -> Column:
@@ -85,7 +86,7 @@ def fit_fill_values(
     text = [c for c in text if c in df.columns]
     if not numeric and not text:
         return FillValues(strategy=strategy)
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows__")]
     for c in numeric + text:
         aggs.append(F.count_if(missing(F.col(c), is_floating(df, c))).alias(f"gaps__{c}"))
     if strategy == "mean":
@@ -99,7 +100,7 @@ def fit_fill_values(
         values = {c: exact_quantiles(df, c, [0.5])[0][0] for c in numeric if gaps[c] > 0}
     need_text = [c for c in text if gaps[c] > 0]
     values.update(text_modes(df, need_text))
-    return FillValues(values=values, gaps=gaps, strategy=strategy)
+    return FillValues(values=values, gaps=gaps, strategy=strategy, rows=int(row["rows__"]))
 
 
 def batch_fill_values(df: DataFrame, numeric: list[str], text: list[str]) -> dict:

@@ -45,7 +45,7 @@ def forest_params(settings: ForestSettings, n_features: int) -> dict:
         "bootstrap": True,
         # Node statistics of more tree nodes per pass over the data: fewer passes.
         "maxMemoryInMB": 1024,
-        "cacheNodeIds": True,
+        "cacheNodeIds": False,
     }
 
 

@@ -206,7 +206,9 @@ class FeatureBuilder:
         joined = add_signal_features(joined, s.signal, s.high_signal_threshold)
         return raw_fill, stats, joined
 
-    def trim(self, joined: DataFrame, stats: DataFrame | None) -> tuple[DataFrame, list[TrimRecord]]:
+    def trim(
+        self, joined: DataFrame, stats: DataFrame | None, rows: int | None = None
+    ) -> tuple[DataFrame, list[TrimRecord]]:
         """Apply trim rules in order, each fitted on the survivors of the previous ones.
 
         Rules on per-sensor statistics are fitted on the statistics table weighted by row
@@ -216,7 +218,7 @@ class FeatureBuilder:
         kept = joined
         kept_stats = stats
         records: list[TrimRecord] = []
-        rows_before = None
+        rows_before = rows
         for col, lo_p, hi_p in s.trim_rules:
             if col not in kept.columns or not is_numeric(kept, col):
                 continue
@@ -246,7 +248,7 @@ class FeatureBuilder:
         if s.label not in df.columns:
             raise ValueError(f"label column {s.label!r} is absent")
         raw_fill, stats, joined = self.engineer_fit(df)
-        kept, trims = self.trim(joined, stats)
+        kept, trims = self.trim(joined, stats, raw_fill.rows)
         candidates = feature_candidates(s.base_temperatures, s.signal)
         features = select_features(kept, candidates)
         if not features:

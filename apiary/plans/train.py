@@ -20,7 +20,7 @@ from apiary.operators import quality as q
 from apiary.operators.model import ForestModel, fit_forest
 from apiary.operators.split import assign_split
 from apiary.plans.features import FeatureBuilder, FittedFeatures
-from apiary.session import materialize
+from apiary.session import materialize, spread
 from apiary.sources import model_store as store
 from apiary.sources.run_history import append_run
 
@@ -77,7 +77,7 @@ def train(
     data_version = q.fingerprint(readings).collect()[0]["fingerprint"]
 
     state, table = FeatureBuilder(fs).fit(readings)
-    table = materialize(table)
+    table = materialize(spread(table))
     split, sizes = assign_split(table, fs.row_id, fs.label, test_size=s.test_size, seed=s.seed, stratify=s.stratify)
     split = materialize(split)
     model = fit_forest(split.where(F.col("split") == "train"), state.features, fs.label, s.forest)
