@@ -121,7 +121,7 @@ def trained_classes(readings: DataFrame, label: str = LABEL) -> DataFrame:
 
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense counts of the fixed temperature rule over the trained classes."""
-    classes = trained_classes(read_table(spark, tables_dir, "readings"))
+    classes = sorted(r["label"] for r in trained_classes(read_table(spark, tables_dir, "readings")).collect())
     return ev.confusion_matrix(_rule_counts(spark, tables_dir), classes)
 
 

@@ -46,12 +46,14 @@ def f1_macro(counts: DataFrame) -> DataFrame:
     return per_label_f1(counts).agg(F.count(F.lit(1)).alias("labels"), F.avg("f1").alias("f1_macro"))
 
 
-def confusion_matrix(counts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Dense (actual, predicted, n) over ``classes`` x ``classes`` (column ``label``), zeros included.
+def confusion_matrix(counts: DataFrame, classes: list[str]) -> DataFrame:
+    """Dense (actual, predicted, n) over every pair of ``classes``, zeros included.
 
-    Rows whose actual or predicted label is not a class are left out.
+    Rows whose actual or predicted label is not a class are left out.  The class list is
+    the model's (a handful of labels), so the k x k grid is built directly.
     """
-    grid = classes.select(F.col("label").alias("actual")).crossJoin(classes.select(F.col("label").alias("predicted")))
+    spark = counts.sparkSession
+    grid = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual string, predicted string")
     return grid.join(counts, on=["actual", "predicted"], how="left").select(
         "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

@@ -60,8 +60,7 @@ def evaluate(
     labelled = counts.where(F.col("actual").isNotNull())
     acc = ev.accuracy(labelled).collect()[0]
     f1 = ev.f1_macro(labelled).collect()[0]
-    classes_df = spark.createDataFrame([(c,) for c in model.classes], "label string")
-    confusion = ev.confusion_matrix(labelled, classes_df)
+    confusion = ev.confusion_matrix(labelled, model.classes)
     confusion.write.parquet(f"{reports}/test_confusion")
     order = {c: i for i, c in enumerate(model.classes)}
     conf_rows = sorted(confusion.collect(), key=lambda r: (order[r["actual"]], order[r["predicted"]]))

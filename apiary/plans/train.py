@@ -84,9 +84,8 @@ def train(
     pred = model.predict(split)
     metrics, summary, counts = split_metrics(pred, fs.label)
 
-    classes_df = spark.createDataFrame([(c,) for c in model.classes], "label string")
     val_counts = counts.where(F.col("split") == "validation").drop("split")
-    confusion = ev.confusion_matrix(val_counts, classes_df)
+    confusion = ev.confusion_matrix(val_counts, model.classes)
     order = {c: i for i, c in enumerate(model.classes)}
     conf_rows = sorted(confusion.collect(), key=lambda r: (order[r["actual"]], order[r["predicted"]]))
     confusion.write.parquet(f"{reports}/validation_confusion")

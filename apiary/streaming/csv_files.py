@@ -62,5 +62,5 @@ def read_committed(spark: SparkSession, out_dir: str, table: str = "readings") -
     """Rows of ``table`` ('readings' or 'quarantine') from committed attempts only."""
     commits = spark.read.parquet(f"{out_dir}/commits").dropDuplicates(["batch_id"])
     data = spark.read.parquet(f"{out_dir}/{table}")
-    kept = data.join(F.broadcast(commits), on=["batch_id", "attempt"], how="left_semi")
+    kept = data.join(commits, on=["batch_id", "attempt"], how="left_semi")
     return kept.drop("batch_id", "attempt")
