@@ -74,9 +74,7 @@ def weighted_values_at_ranks(
                 result.update(_walk(pairs, rks, offset))
                 continue
             cuts = sorted(set(part.approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.25 / buckets)))
-            if not cuts:
-                pairs = [(r["v"], r["w"]) for r in part.orderBy("v").limit(collect_limit).collect()]
-                result.update(_walk(pairs, rks, offset))
+            if not cuts:  # only when the bracket holds no values
                 continue
             cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
             # Bucket b holds values in (cuts[b-1], cuts[b]]; found by counting cuts below v.

@@ -81,3 +81,23 @@ def test_empty_first_and_last_cells(spark):
     rows = csv.data_lines(lines_df(spark, files)).orderBy("line_no").collect()
     assert [r["cells"] for r in rows] == [[None, "2", "3"], ["1", None, None], [None, None, None]]
     assert all(r["well_formed"] for r in rows)
+
+
+def test_csv_files_on_storage_with_backup(spark, scratch):
+    from apiary.sources.csv_files import load_readings, read_csv_lines
+
+    # The file contents below are made up for the test.
+    with open(f"{scratch}/backup_hives.csv", "w") as fh:
+        fh.write(HEADER + "\r\n" + '1,t,20.5,S,"a, b"\r\n' + "\r\n" + "2,t,x,M,c\r\n")
+    lines = read_csv_lines(spark, f"{scratch}/backup_hives.csv").orderBy("line_no").collect()
+    assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
+    typed, bad = load_readings(spark, [{"type": "csv", "path": f"{scratch}/hives.csv"}])
+    rows = typed.collect()
+    assert len(rows) == 1 and rows[0]["experiment_point_id"] == "a, b" and rows[0]["temperature_sensor"] == 20.5
+    assert bad.count() == 1
+    with pytest.raises(FileNotFoundError):
+        load_readings(spark, [{"type": "csv", "path": f"{scratch}/none.csv"}])
+    with pytest.raises(ValueError):
+        load_readings(spark, [])
+    with pytest.raises(NotImplementedError):
+        load_readings(spark, [{"type": "sql", "path": "x"}])
