@@ -178,3 +178,52 @@ class TrainSettings:
     test_size: float = 0.2
     stratify: bool = True
     seed: int = 42
+
+
+# Forest settings accepted from a configuration; anything else is rejected.
+_FOREST_KEYS = {"n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "random_state", "max_features", "max_bins", "n_jobs"}
+
+
+def settings_from_config(config: dict) -> TrainSettings:
+    """Training settings from a nested configuration with the sections
+    ``data``, ``preprocessing``, ``model`` and ``training`` (e.g. a parsed YAML file).
+
+    Missing keys take the defaults.  Range rules keep the configured order; trim rules
+    (``outlier_quantiles``) are applied in the order given.  ``n_jobs`` is accepted and
+    ignored (Spark decides parallelism); unknown forest parameters raise ``ValueError``.
+    """
+    data = config.get("data", {}) or {}
+    validation = data.get("validation", {}) or {}
+    pre = config.get("preprocessing", {}) or {}
+    fe = pre.get("feature_engineering", {}) or {}
+    model = config.get("model", {}) or {}
+    training = config.get("training", {}) or {}
+
+    hp = dict(model.get("hyperparameters", {}) or {})
+    unknown = set(hp) - _FOREST_KEYS
+    if unknown:
+        raise ValueError(f"unknown forest parameters: {', '.join(sorted(unknown))}")
+    hp.pop("n_jobs", None)
+    forest = ForestSettings(**hp)
+
+    ranges = validation.get("sensor_ranges")
+    trims = pre.get("outlier_quantiles")
+    features = FeatureSettings(
+        label=data.get("target_column", LABEL),
+        fill_strategy=pre.get("fillna_strategy", "mean"),
+        base_temperatures=tuple(fe.get("base_temp_cols", BASE_TEMPERATURES)),
+        signal=fe.get("transmission_col", SIGNAL),
+        trim_rules=tuple((c, float(lo), float(hi)) for c, (lo, hi) in trims.items())
+        if trims
+        else FeatureSettings().trim_rules,
+    )
+    required = validation.get("required_columns")
+    return TrainSettings(
+        features=features,
+        forest=forest,
+        required_columns=tuple(required) if required is not None else REQUIRED_COLUMNS,
+        range_rules=tuple((c, float(lo), float(hi)) for c, (lo, hi) in ranges.items()) if ranges else RANGE_RULES,
+        test_size=float(training.get("test_size", 0.2)),
+        stratify=bool(training.get("stratify_by_target", True)),
+        seed=int(hp.get("random_state", 42)),
+    )

@@ -249,3 +249,21 @@ def test_required_columns_error(spark):
     df = spark.createDataFrame([(1,)], "sensor_id bigint")
     with pytest.raises(q.MissingColumnsError):
         q.check_required_columns(df, ("sensor_id", "timestamp", "size"))
+
+
+def test_settings_from_config():
+    from apiary.config import settings_from_config
+
+    cfg = {
+        "data": {"target_column": "size", "validation": {"required_columns": ["sensor_id", "size"], "sensor_ranges": {"temperature_sensor": [0, 60]}}},
+        "preprocessing": {"fillna_strategy": "median", "outlier_quantiles": {"temperature_sensor_mean": [0.05, 0.95]}},
+        "model": {"hyperparameters": {"n_estimators": 5, "max_depth": None, "random_state": 7, "n_jobs": -1}},
+        "training": {"test_size": 0.3, "stratify_by_target": False},
+    }
+    s = settings_from_config(cfg)
+    assert s.features.fill_strategy == "median" and s.features.trim_rules == (("temperature_sensor_mean", 0.05, 0.95),)
+    assert s.forest.n_estimators == 5 and s.forest.max_depth is None and s.seed == 7
+    assert s.required_columns == ("sensor_id", "size") and s.range_rules == (("temperature_sensor", 0.0, 60.0),)
+    assert s.test_size == 0.3 and not s.stratify
+    with pytest.raises(ValueError):
+        settings_from_config({"model": {"hyperparameters": {"bogus": 1}}})
