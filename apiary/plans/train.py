@@ -127,3 +127,21 @@ def train(
         },
     )
     return TrainResult(version, root, state, model, metrics, data_version, summary)
+
+
+def train_from_config(spark: SparkSession, config: dict, root: str, config_path: str = "") -> TrainResult:
+    """Load the configured CSV source (with backup fallback), then run :func:`train`.
+
+    Rejected CSV lines are written to ``<root>/quarantine/<version-like stamp>``.
+    """
+    from apiary.config import settings_from_config
+    from apiary.sources.csv_files import load_readings
+
+    settings = settings_from_config(config)
+    readings, rejected = load_readings(spark, (config.get("data", {}) or {}).get("sources"))
+    # CSV lines carry no row id; file name and line number identify a reading exactly.
+    readings = readings.withColumn(
+        settings.features.row_id, F.xxhash64("file_name", "line_no")
+    ).drop("file_name", "line_no")
+    rejected.write.parquet(f"{root.rstrip('/')}/quarantine/{store.new_version()}")
+    return train(spark, readings, root, settings, config_path=config_path)

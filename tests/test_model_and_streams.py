@@ -136,3 +136,19 @@ def test_score_stream_equals_batch_and_refuses_batch_fallback(spark, trained, ta
     acc_stream, _ = split_requests(stream)
     with pytest.raises(ValueError):
         result.state.transform(acc_stream, fallback="batch")
+
+
+def test_train_from_config_reads_csv_files(spark, tables, scratch):
+    from apiary.plans.train import train_from_config
+
+    # Write a CSV file of real readings rows, then train from a configuration naming it.
+    df = spark.read.parquet(f"{tables}/readings.parquet").drop("row_id")
+    df.coalesce(1).write.option("header", True).option("nullValue", "").csv(f"{scratch}/csv")
+    part = [f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")][0]
+    cfg = {
+        "data": {"sources": [{"type": "csv", "path": f"{scratch}/csv/{part}"}], "target_column": "size"},
+        "model": {"hyperparameters": {"n_estimators": 3, "max_depth": 3, "random_state": 42}},
+        "training": {"test_size": 0.2, "stratify_by_target": True},
+    }
+    result = train_from_config(spark, cfg, f"{scratch}/registry")
+    assert result.summary["train"]["rows"] > 0 and result.model.forest.getNumTrees == 3
