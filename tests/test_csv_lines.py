@@ -101,3 +101,23 @@ def test_csv_files_on_storage_with_backup(spark, scratch):
         load_readings(spark, [])
     with pytest.raises(NotImplementedError):
         load_readings(spark, [{"type": "sql", "path": "x"}])
+
+
+def test_line_numbers_exact_across_file_splits(spark, scratch):
+    from apiary.sources.csv_files import read_csv_lines
+
+    # Made-up lines; the tiny split size forces each file into many splits.
+    body = "".join(f"line {i}\r\n" for i in range(1, 3001))
+    for name in ("a.csv", "b.csv"):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(body)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_csv_lines(spark, scratch)
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 6000
+    assert all(r["line"] == f"line {r['line_no']}\r" for r in rows)
