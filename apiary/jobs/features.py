@@ -29,7 +29,7 @@ from apiary.session import materialize, new_run_dir
 from apiary.sources.tables import read_table
 
 # Shared SQL fragments: readings with NaN read as NULL, the column means, filled values
-# and per-sensor statistics.  They are spliced into the reference queries below.
+# and per-sensor statistics.  They are spliced into the SQL statements below.
 _READINGS_CLEAN = """
 r AS (
   SELECT row_id, sensor_id, size,

@@ -9,7 +9,7 @@ The exact search never gathers all values in one place.  Distinct values are cou
 once (a grouped aggregation); while more than ``collect_limit`` candidates remain, a
 mergeable sketch cuts them into buckets, one small aggregate counts the weight per
 bucket, and only the buckets holding a wanted rank are kept.  The last step reads at
-most ``collect_limit`` (value, weight) pairs, sorted, to the driver.
+most ``collect_limit`` (value, weight) pairs, sorted, to the Spark driver.
 """
 
 from __future__ import annotations

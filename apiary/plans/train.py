@@ -4,7 +4,7 @@ Order: check required columns, report gaps and ranges (rows unchanged), fingerpr
 input as its data version, learn the feature state and training table, split with
 seed and strata, fit the forest on the train side only, measure both sides, then write
 state, model, reports and one run-history row.  Only scalars, the count table and the
-forest reach the driver.
+forest reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from apiary.operators.split import SplitError, assign_split, quotas, validation_
 from apiary.plans.features import FeatureBuilder, FittedFeatures
 from apiary.sources.records import parse_records
 
+# Six hive readings made up for the test (three sensors, one gap per measure).
 SIX = "row_id bigint, sensor_id bigint, temperature_sensor double, temperature_gateway double, ihs_to_gw_transmission_strength double, size string"
 SIX_ROWS = [
     (1, 1, 20.0, 18.0, 5.0, "S"),

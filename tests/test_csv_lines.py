@@ -50,6 +50,7 @@ def test_parse_quoting_tokens_and_rejections(spark):
 
 
 def test_backup_fallback(spark):
+    # File names and lines made up for the test.
     files = {
         "x.csv": [HEADER, "1,t,20,S,a"],
         "backup_x.csv": [HEADER, "1,t,20,S,a"],
@@ -63,13 +64,15 @@ def test_backup_fallback(spark):
 
 
 def test_type_inference(spark):
+    # Cells made up for the test.
     files = {"f.csv": ["a,b,c,d,e", "1,1.5,true,x,NA", " 2 ,2e3,FALSE,3,", "3,NaN,true,y,null", "4,5"]}
     got = {r["column_name"]: (r["inferred_type"], r["non_null_cells"]) for r in csv.infer_types(lines_df(spark, files)).collect()}
     assert got == {"a": ("BIGINT", 3), "b": ("DOUBLE", 2), "c": ("BOOLEAN", 3), "d": ("STRING", 3), "e": ("DOUBLE", 0)}
 
 
 def test_lines_without_header_are_rejected(spark):
-    rows = [(1, "h.csv", 2, "1,t,20,S,a"), (2, "h.csv", 3, "2,t,21,M,b")]  # line 1 missing
+    # Lines made up for the test; line 1 (the header) is missing.
+    rows = [(1, "h.csv", 2, "1,t,20,S,a"), (2, "h.csv", 3, "2,t,21,M,b")]
     parsed = csv.parse_lines(spark.createDataFrame(rows, csv.LINES_SCHEMA))
     got = parsed.collect()
     assert len(got) == 2 and not any(r["accepted"] for r in got)
@@ -77,6 +80,7 @@ def test_lines_without_header_are_rejected(spark):
 
 
 def test_empty_first_and_last_cells(spark):
+    # Cells made up for the test.
     files = {"e.csv": ["a,b,c", ",2,3", "1,,", ",,"]}
     rows = csv.data_lines(lines_df(spark, files)).orderBy("line_no").collect()
     assert [r["cells"] for r in rows] == [[None, "2", "3"], ["1", None, None], [None, None, None]]

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each job with a SQL statement of its result gives the same rows as DuckDB over the same tables."""
 
 import os
 
@@ -93,7 +93,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     if not os.path.isdir(tables):
         pytest.skip(f"no {folder} tables")
