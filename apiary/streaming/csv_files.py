@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apiary.streaming.triggers import with_trigger
+
 from apiary.sources import csv_lines as csv
 from apiary.sources.fs import exists
 
@@ -54,7 +56,7 @@ def start_csv_stream(
 ) -> StreamingQuery:
     """Start ingesting a stream of CSV lines into ``out_dir`` (readings and quarantine)."""
     writer = lines.writeStream.foreachBatch(write_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
+    writer = with_trigger(writer, available_now, processing_time)
     return writer.start()
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from apiary.streaming.triggers import with_trigger
+
 from apiary.config import RECORD_FIELDS
 from apiary.sources.records import parse_records
 
@@ -28,7 +30,7 @@ def start_record_stream(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
+    writer = with_trigger(writer, available_now, processing_time)
     return writer.start(out_dir)
 
 

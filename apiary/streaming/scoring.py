@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apiary.plans.score import SCORED_COLUMNS, Scorer, split_requests
+from apiary.streaming.triggers import with_trigger
 
 
 def start_score_stream(
@@ -22,6 +23,7 @@ def start_score_stream(
     checkpoint_dir: str,
     version: str | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> tuple[str, list[StreamingQuery]]:
     """Start scoring; returns the pinned model version and the two running queries."""
     scorer = Scorer(spark, registry_root, version)
@@ -29,11 +31,10 @@ def start_score_stream(
     scored = scorer.score(accepted)
     queries = []
     for name, df in (("scored", scored), ("rejected", rejected)):
-        w = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .outputMode("append")
-            .trigger(availableNow=available_now)
+        w = with_trigger(
+            df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/{name}").outputMode("append"),
+            available_now,
+            processing_time,
         )
         queries.append(w.start(f"{out_dir}/{name}"))
     return scorer.version, queries
