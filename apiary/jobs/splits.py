@@ -153,3 +153,26 @@ def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fixed_band_features(read_table(spark, tables_dir, "readings"))
     split, _ = assign_split(table, ROW_ID, None, test_size=0.2, seed=42, stratify=False)
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Accuracy and macro F1 recomputed from each stored row-major confusion array.
+RUN_METRICS_CHECK_SQL = """WITH r AS (
+  SELECT run_timestamp, run_kind, confusion, len(classes) AS k,
+         CASE WHEN run_kind = 'train' THEN metrics.val_accuracy ELSE metrics.test_accuracy END AS stored_accuracy,
+         CASE WHEN run_kind = 'train' THEN metrics.val_f1_macro ELSE metrics.test_f1_macro END AS stored_f1_macro
+  FROM training_runs WHERE confusion IS NOT NULL AND metrics IS NOT NULL),
+s AS (
+  SELECT *,
+         [confusion[i * k + i + 1] FOR i IN range(k)] AS diag,
+         [list_sum(confusion[i * k + 1:(i + 1) * k]) FOR i IN range(k)] AS row_sum,
+         [list_sum([confusion[r2 * k + j + 1] FOR r2 IN range(k)]) FOR j IN range(k)] AS col_sum
+  FROM r),
+m AS (
+  SELECT *,
+         list_sum(diag) / list_sum(confusion) AS accuracy,
+         list_avg([2.0 * diag[i + 1] / (row_sum[i + 1] + col_sum[i + 1]) FOR i IN range(k)
+                   IF row_sum[i + 1] + col_sum[i + 1] > 0]) AS f1_macro
+  FROM s)
+SELECT run_timestamp, run_kind, accuracy, f1_macro, stored_accuracy, stored_f1_macro,
+       coalesce(abs(accuracy - stored_accuracy) <= 1e-9 AND abs(f1_macro - stored_f1_macro) <= 1e-9, false) AS consistent
+FROM m"""

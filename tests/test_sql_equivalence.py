@@ -46,6 +46,7 @@ CASES = {
     "f1_macro": (spl.f1_macro_job, spl.F1_MACRO_SQL),
     "confusion_matrix": (spl.confusion_matrix_job, spl.CONFUSION_MATRIX_SQL),
     "run_history_latest": (spl.run_history_latest, spl.RUN_HISTORY_LATEST_SQL),
+    "run_metrics_check": (spl.run_metrics_check, spl.RUN_METRICS_CHECK_SQL),
 }
 
 TABLES = ("readings", "eval_readings", "reading_lines", "score_requests", "training_runs")
@@ -101,3 +102,43 @@ def test_job_matches_its_sql(spark, data_root, folder, name):
     got = job(spark, tables).toPandas()
     want = _duck(tables).execute(sql).df()
     assert_same_rows(got, want)
+
+
+def _rank_error(con, sql_values: str, value: float, p: float):
+    # Both engines compute the per-sensor means, which may differ in the last bits, so
+    # values within 1e-9 (relative) of the probe count as equal to it.
+    eps = 1e-9 * (1 + abs(value))
+    n, below, at_most = con.execute(
+        f"SELECT count(*), count(*) FILTER (WHERE v < {value - eps!r}), count(*) FILTER (WHERE v <= {value + eps!r}) "
+        f"FROM ({sql_values})"
+    ).fetchall()[0]
+    target = p * (n - 1)
+    # Any position the value occupies counts: [below, at_most - 1].
+    return 0.0 if below <= target <= at_most - 1 else min(abs(below - target), abs(at_most - 1 - target)), n
+
+
+def test_sketch_quantiles_within_rank_error(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    con = _duck(tables)
+    row = feat.approx_quantile_bounds(spark, tables).collect()[0]
+    per_row = f"WITH {feat._READINGS_CLEAN} SELECT s.temperature_sensor_mean AS v FROM f JOIN s ON f.sensor_id = s.sensor_id"
+    for value, p in ((row["lower"], 0.01), (row["upper"], 0.99)):
+        err, n = _rank_error(con, per_row, value, p)
+        assert n == row["n"] and err <= 0.001 * n
+    fills = {r["column_name"]: r for r in imp.approx_median_fill(spark, tables).collect()}
+    for c, r in fills.items():
+        vals = f"SELECT {c} AS v FROM readings WHERE {c} IS NOT NULL AND NOT isnan({c})"
+        err, n = _rank_error(con, vals, r["fill_value"], 0.5)
+        assert err <= 0.001 * n
+        gaps = con.execute(f"SELECT count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) FROM readings").fetchall()[0][0]
+        assert r["rows_filled"] == gaps
+
+
+def test_sample_rows_ignore_partitioning(spark, data_root):
+    from apiary.operators.split import sample_rows
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "eval_readings.parquet"))
+    a = sorted(r["row_id"] for r in sample_rows(df, 5, 42, "row_id").collect())
+    b = sorted(r["row_id"] for r in sample_rows(df.repartition(9), 5, 42, "row_id").collect())
+    c = sorted(r["row_id"] for r in sample_rows(df, 5, 7, "row_id").collect())
+    assert a == b and len(a) == 5 and a != c
