@@ -93,8 +93,9 @@ def lookup_join(
 
     The table side is unique by key.  Its size is checked with a count: if it fits in
     ``broadcast_bytes`` it is broadcast.  Otherwise the keys that ``rows_col`` marks as
-    heavy are split off and joined against a broadcast of just their rows, and the rest
-    goes through a shuffle join, so a dominant key never lands in a single task.
+    heavy are split off and joined against a broadcast of just their rows, the rest goes
+    through a shuffle join, and rows without a key skip the join, so neither a dominant
+    key nor a mass of NULL keys lands in a single task.
     Streaming inputs get a plain stream-static join.
     """
     if how not in ("left", "inner"):
@@ -106,10 +107,21 @@ def lookup_join(
     n = table.count()
     if n * _estimated_row_bytes(table) <= broadcast_bytes:
         return df.join(F.broadcast(table), on=key, how=how)
+    # Rows without a key never match; in a shuffle join they would all land in one
+    # partition, so they bypass the join (with NULL statistics for a left join).
+    keyed = df.where(F.col(key).isNotNull())
+    unkeyed = None
+    if how == "left":
+        extra = [f for f in table.schema.fields if f.name != key]
+        unkeyed = df.where(F.col(key).isNull()).select(
+            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+        )
     hot = hot_keys(table, key, rows_col) if rows_col and rows_col in table.columns else []
-    if not hot:
-        return df.join(table, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = df.where(is_hot).join(F.broadcast(table.where(is_hot)), on=key, how=how)
-    cold_part = df.where(~is_hot | F.col(key).isNull()).join(table.where(~is_hot), on=key, how=how)
-    return hot_part.unionByName(cold_part)
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        joined = keyed.where(is_hot).join(F.broadcast(table.where(is_hot)), on=key, how=how).unionByName(
+            keyed.where(~is_hot).join(table.where(~is_hot), on=key, how=how)
+        )
+    else:
+        joined = keyed.join(table, on=key, how=how)
+    return joined if unkeyed is None else joined.unionByName(unkeyed)

@@ -268,3 +268,17 @@ def test_settings_from_config():
     assert s.test_size == 0.3 and not s.stratify
     with pytest.raises(ValueError):
         settings_from_config({"model": {"hyperparameters": {"bogus": 1}}})
+
+
+def test_lookup_join_paths_agree(spark):
+    from apiary.operators.stats import lookup_join
+
+    # Made-up keys: key 1 is heavy, some rows have no key.
+    facts = spark.createDataFrame([(i, 1 if i % 3 else (None if i % 2 else i % 50)) for i in range(600)], "row_id bigint, k bigint")
+    table = spark.createDataFrame([(k, float(k) * 2, 400 if k == 1 else 5) for k in range(0, 50)], "k bigint, v double, rows bigint")
+    want = sorted(lookup_join(facts, table, "k", "left").select("row_id", "k", "v").collect())
+    for how in ("left", "inner"):
+        for rows_col in ("rows", None):  # heavy keys split off, or one shuffle join
+            got = lookup_join(facts, table, "k", how, rows_col=rows_col, broadcast_bytes=0)
+            expect = want if how == "left" else [r for r in want if r["k"] is not None]
+            assert sorted(got.select("row_id", "k", "v").collect()) == expect
