@@ -161,6 +161,49 @@ class FittedFeatures:
         )
 
 
+def feature_fill_by_sensor(kept_stats: DataFrame, features: list[str], signal: str, raw_fill: FillValues) -> FillValues | None:
+    """Feature fill values over kept rows, computed from the kept sensors' statistics.
+
+    Kept rows are exactly the rows of the kept sensors, so a per-sensor feature's gaps
+    and mean over rows are its row-count-weighted gaps and mean over sensors.  The
+    high-signal flag is never NULL; the deviation is NULL only where the filled signal
+    is, which happens only when the signal column held no value at all.  Returns
+    ``None`` when a feature is neither, so the caller falls back to a pass over rows.
+    """
+    exprs, row_level = {}, {}
+    for f in features:
+        if f in kept_stats.columns:
+            exprs[f] = F.col(f)
+        elif f.endswith("_range") and f"{f[:-6]}_max" in kept_stats.columns and f"{f[:-6]}_min" in kept_stats.columns:
+            exprs[f] = F.col(f"{f[:-6]}_max") - F.col(f"{f[:-6]}_min")
+        elif f == f"{signal}_high_signal":
+            row_level[f] = False
+        elif f == f"{signal}_deviation_from_sensor_mean":
+            row_level[f] = signal in raw_fill.values and raw_fill.values[signal] is None
+        else:
+            return None
+    w = F.col("rows")
+    aggs = [F.sum(w).alias("__rows")]
+    for i, (f, e) in enumerate(exprs.items()):
+        aggs += [
+            F.sum(F.when(e.isNull(), w).otherwise(0)).alias(f"g{i}"),
+            F.sum(e * w).alias(f"s{i}"),
+            F.sum(F.when(e.isNotNull(), w).otherwise(0)).alias(f"n{i}"),
+        ]
+    r = kept_stats.agg(*aggs).collect()[0]
+    total = int(r["__rows"] or 0)
+    values, gaps = {}, {}
+    for i, f in enumerate(exprs):
+        gaps[f] = int(r[f"g{i}"] or 0)
+        if gaps[f] > 0:
+            values[f] = (r[f"s{i}"] / r[f"n{i}"]) if r[f"n{i}"] else None
+    for f, all_null in row_level.items():
+        gaps[f] = total if all_null else 0
+        if all_null and total > 0:
+            values[f] = None
+    return FillValues(values=values, gaps=gaps, strategy="mean", rows=total)
+
+
 def fill_features(df: DataFrame, features: list[str], fill: FillValues, fallback: str) -> DataFrame:
     """Stored fill value, else the batch mean (``batch``) or nothing (``row``), then 0."""
     values = dict(fill.values)
@@ -209,6 +252,14 @@ class FeatureBuilder:
     def trim(
         self, joined: DataFrame, stats: DataFrame | None, rows: int | None = None
     ) -> tuple[DataFrame, list[TrimRecord]]:
+        kept, records, _ = self.trim_with_stats(joined, stats, rows)
+        return kept, records
+
+    def trim_with_stats(
+        self, joined: DataFrame, stats: DataFrame | None, rows: int | None = None
+    ) -> tuple[DataFrame, list[TrimRecord], DataFrame | None]:
+        """:meth:`trim`, plus the statistics of the kept sensors when every applied rule
+        was on a per-sensor statistic (then kept rows are exactly those sensors' rows)."""
         """Apply trim rules in order, each fitted on the survivors of the previous ones.
 
         Rules on per-sensor statistics are fitted on the statistics table weighted by row
@@ -240,7 +291,7 @@ class FeatureBuilder:
                 kept_stats = None
             kept = kept.where(cond)
             records.append(TrimRecord(col, lo_p, hi_p, lo, hi, n, removed))
-        return kept, records
+        return kept, records, (kept_stats if records else None)
 
     def fit(self, df: DataFrame) -> tuple[FittedFeatures, DataFrame]:
         """Learn the state and return it with the labelled training table."""
@@ -248,13 +299,17 @@ class FeatureBuilder:
         if s.label not in df.columns:
             raise ValueError(f"label column {s.label!r} is absent")
         raw_fill, stats, joined = self.engineer_fit(df)
-        kept, trims = self.trim(joined, stats, raw_fill.rows)
+        kept, trims, kept_stats = self.trim_with_stats(joined, stats, raw_fill.rows)
         candidates = feature_candidates(s.base_temperatures, s.signal)
         features = select_features(kept, candidates)
         if not features:
             raise ValueError("no usable feature columns")
         types = {f: kept.schema[f].dataType for f in features}
-        feature_fill = fit_fill_values(kept, numeric=features, strategy="mean")
+        feature_fill = None
+        if kept_stats is not None:
+            feature_fill = feature_fill_by_sensor(kept_stats, features, s.signal, raw_fill)
+        if feature_fill is None:
+            feature_fill = fit_fill_values(kept, numeric=features, strategy="mean")
         state = FittedFeatures(s, raw_fill, stats, trims, feature_fill, features, types)
         table = fill_features(kept.select(s.row_id, *features, s.label), features, feature_fill, "row")
         table = table.where(F.col(s.label).isNotNull())

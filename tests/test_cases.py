@@ -282,3 +282,22 @@ def test_lookup_join_paths_agree(spark):
             got = lookup_join(facts, table, "k", how, rows_col=rows_col, broadcast_bytes=0)
             expect = want if how == "left" else [r for r in want if r["k"] is not None]
             assert sorted(got.select("row_id", "k", "v").collect()) == expect
+
+
+def test_feature_fill_from_statistics_equals_row_pass(spark, data_root):
+    import os
+
+    from apiary.plans.features import feature_fill_by_sensor
+    from apiary.operators.features import feature_candidates, select_features
+
+    readings = spark.read.parquet(os.path.join(data_root, "sf0.001", "readings.parquet"))
+    builder = FeatureBuilder()
+    raw_fill, stats, joined = builder.engineer_fit(readings)
+    kept, _, kept_stats = builder.trim_with_stats(joined, stats, raw_fill.rows)
+    features = select_features(kept, feature_candidates(builder.settings.base_temperatures, builder.settings.signal))
+    by_sensor = feature_fill_by_sensor(kept_stats, features, builder.settings.signal, raw_fill)
+    by_rows = fit_fill_values(kept, numeric=features)
+    assert by_sensor.gaps == by_rows.gaps
+    assert set(by_sensor.values) == set(by_rows.values)
+    for f, v in by_rows.values.items():
+        assert approx(by_sensor.values[f], v, 1e-9)
