@@ -59,3 +59,93 @@ def quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scoring request parsed against the ten-field contract, accepted or rejected."""
     return parse_records(read_table(spark, tables_dir, "score_requests"), keep=("request_id", "received_at"))
+
+
+# The CSV rules in DuckDB: header = line 1, cells by the same pattern (RE2 has no
+# possessive quantifiers but matches the same way), unquoting, missing-value tokens,
+# strict typing and rejection.  `p` holds every data line with its verdict.
+_CSV_PARSED = r"""
+l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS text FROM reading_lines),
+h AS (SELECT file_name, text AS header FROM l WHERE line_no = 1),
+c AS (
+  SELECT l.file_name, l.line_no, l.text, h.header,
+         regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw,
+         list_transform(regexp_extract_all(',' || h.header, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
+                                  THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS hcells
+  FROM l LEFT JOIN h ON l.file_name = h.file_name
+  WHERE l.text <> '' AND l.text IS DISTINCT FROM h.header),
+d AS (
+  SELECT *,
+         array_to_string(raw, ',') = text
+           AND len(list_filter(raw, lambda x: contains(x, '"') AND NOT regexp_full_match(x, '"(?:[^"]|"")*"'))) = 0
+           AS well_formed,
+         list_transform(raw, lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
+                                       THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS uq
+  FROM c),
+e AS (
+  SELECT *, list_transform(uq, lambda x: CASE WHEN x IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan',
+         'None', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE x END) AS cells
+  FROM d),
+v AS (
+  SELECT file_name, line_no, hcells, well_formed, cells,
+         CASE WHEN coalesce(list_position(hcells, 'sensor_id'), 0) > 0 THEN cells[list_position(hcells, 'sensor_id')] END AS c_sensor_id,
+         CASE WHEN coalesce(list_position(hcells, 'timestamp'), 0) > 0 THEN cells[list_position(hcells, 'timestamp')] END AS timestamp,
+         CASE WHEN coalesce(list_position(hcells, 'temperature_sensor'), 0) > 0 THEN cells[list_position(hcells, 'temperature_sensor')] END AS c_ts,
+         CASE WHEN coalesce(list_position(hcells, 'firmware_version_sensor'), 0) > 0 THEN cells[list_position(hcells, 'firmware_version_sensor')] END AS firmware_version_sensor,
+         CASE WHEN coalesce(list_position(hcells, 'gateway_id'), 0) > 0 THEN cells[list_position(hcells, 'gateway_id')] END AS gateway_id,
+         CASE WHEN coalesce(list_position(hcells, 'timestamp_gateway'), 0) > 0 THEN cells[list_position(hcells, 'timestamp_gateway')] END AS timestamp_gateway,
+         CASE WHEN coalesce(list_position(hcells, 'ihs_to_gw_transmission_strength'), 0) > 0 THEN cells[list_position(hcells, 'ihs_to_gw_transmission_strength')] END AS c_sg,
+         CASE WHEN coalesce(list_position(hcells, 'firmware_version_gateway'), 0) > 0 THEN cells[list_position(hcells, 'firmware_version_gateway')] END AS firmware_version_gateway,
+         CASE WHEN coalesce(list_position(hcells, 'temperature_gateway'), 0) > 0 THEN cells[list_position(hcells, 'temperature_gateway')] END AS c_tg,
+         CASE WHEN coalesce(list_position(hcells, 'experiment_point_id'), 0) > 0 THEN cells[list_position(hcells, 'experiment_point_id')] END AS experiment_point_id,
+         CASE WHEN coalesce(list_position(hcells, 'size'), 0) > 0 THEN cells[list_position(hcells, 'size')] END AS size
+  FROM e),
+t AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(c_sensor_id, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(c_sensor_id) AS BIGINT) END AS sensor_id,
+         CASE WHEN regexp_full_match(c_ts, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(c_ts) AS DOUBLE) END AS temperature_sensor,
+         CASE WHEN regexp_full_match(c_sg, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(c_sg) AS DOUBLE) END AS ihs_to_gw_transmission_strength,
+         CASE WHEN regexp_full_match(c_tg, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN TRY_CAST(trim(c_tg) AS DOUBLE) END AS temperature_gateway
+  FROM v),
+p AS (
+  SELECT *,
+         hcells IS NOT NULL AND well_formed AND len(cells) = len(hcells)
+           AND (c_sensor_id IS NULL OR sensor_id IS NOT NULL)
+           AND (c_ts IS NULL OR temperature_sensor IS NOT NULL)
+           AND (c_sg IS NULL OR ihs_to_gw_transmission_strength IS NOT NULL)
+           AND (c_tg IS NULL OR temperature_gateway IS NOT NULL) AS accepted
+  FROM t)"""
+
+CSV_INGEST_SQL = f"""WITH {_CSV_PARSED}
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, sensor_id, timestamp, temperature_sensor, firmware_version_sensor,
+       gateway_id, timestamp_gateway, ihs_to_gw_transmission_strength, firmware_version_gateway, temperature_gateway,
+       experiment_point_id, size
+FROM p WHERE accepted"""
+
+QUALITY_BY_FILE_SQL = f"""WITH {_CSV_PARSED}
+SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE accepted) AS accepted_lines,
+       count(*) FILTER (WHERE NOT accepted) AS rejected_lines,
+       coalesce(sum(CASE WHEN accepted THEN
+         (sensor_id IS NULL)::BIGINT + (timestamp IS NULL)::BIGINT + (temperature_sensor IS NULL)::BIGINT
+         + (firmware_version_sensor IS NULL)::BIGINT + (gateway_id IS NULL)::BIGINT + (timestamp_gateway IS NULL)::BIGINT
+         + (ihs_to_gw_transmission_strength IS NULL)::BIGINT + (firmware_version_gateway IS NULL)::BIGINT
+         + (temperature_gateway IS NULL)::BIGINT + (experiment_point_id IS NULL)::BIGINT + (size IS NULL)::BIGINT END), 0)
+         AS null_cells,
+       coalesce(sum(CASE WHEN accepted THEN
+         coalesce(temperature_sensor < 0 OR temperature_sensor > 60, false)::BIGINT
+         + coalesce(temperature_gateway < 0 OR temperature_gateway > 60, false)::BIGINT
+         + coalesce(ihs_to_gw_transmission_strength < -150 OR ihs_to_gw_transmission_strength > 50, false)::BIGINT END), 0)
+         AS range_violations
+FROM p GROUP BY file_name"""
+
+CSV_SCAN_FALLBACK_SQL = f"""WITH {_CSV_PARSED},
+f AS (SELECT DISTINCT file_name, regexp_replace(file_name, '^backup_', '') AS logical_file FROM reading_lines),
+ch AS (SELECT logical_file,
+              CASE WHEN bool_or(file_name = logical_file) THEN logical_file ELSE 'backup_' || logical_file END AS source_file
+       FROM f GROUP BY logical_file)
+SELECT ch.logical_file, p.file_name AS source_file, CAST(p.line_no AS INTEGER) AS line_no, sensor_id, timestamp,
+       temperature_sensor, firmware_version_sensor, gateway_id, timestamp_gateway, ihs_to_gw_transmission_strength,
+       firmware_version_gateway, temperature_gateway, experiment_point_id, size
+FROM p JOIN ch ON p.file_name = ch.source_file
+WHERE accepted"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apiary.jobs.ingest import CSV_INGEST_SQL
 from apiary.jobs.model import _train_readings
 from apiary.session import new_run_dir
 from apiary.sources.tables import read_table_stream
@@ -18,6 +19,10 @@ from apiary.streaming.records import read_records, start_record_stream
 from apiary.streaming.scoring import read_scored, start_score_stream
 
 
+# The stream's final output is the batch ingestion of the whole table.
+CSV_STREAM_INGEST_SQL = CSV_INGEST_SQL
+
+
 def csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings from CSV lines streamed file by file, exactly once."""
     run = new_run_dir(spark, "csv-stream")

@@ -8,6 +8,8 @@ import pytest
 
 from apiary.jobs import features as feat
 from apiary.jobs import impute as imp
+from apiary.jobs import ingest as ing
+from apiary.jobs import streams as stm
 from apiary.jobs import quality as qual
 from apiary.jobs import splits as spl
 
@@ -47,6 +49,10 @@ CASES = {
     "confusion_matrix": (spl.confusion_matrix_job, spl.CONFUSION_MATRIX_SQL),
     "run_history_latest": (spl.run_history_latest, spl.RUN_HISTORY_LATEST_SQL),
     "run_metrics_check": (spl.run_metrics_check, spl.RUN_METRICS_CHECK_SQL),
+    "csv_ingest": (ing.csv_ingest, ing.CSV_INGEST_SQL),
+    "quality_by_file": (ing.quality_by_file, ing.QUALITY_BY_FILE_SQL),
+    "csv_scan_fallback": (ing.csv_scan_fallback, ing.CSV_SCAN_FALLBACK_SQL),
+    "csv_stream_ingest": (stm.csv_stream_ingest, stm.CSV_STREAM_INGEST_SQL),
 }
 
 TABLES = ("readings", "eval_readings", "reading_lines", "score_requests", "training_runs")
