@@ -149,3 +149,28 @@ SELECT ch.logical_file, p.file_name AS source_file, CAST(p.line_no AS INTEGER) A
        firmware_version_gateway, temperature_gateway, experiment_point_id, size
 FROM p JOIN ch ON p.file_name = ch.source_file
 WHERE accepted"""
+
+CSV_SCHEMA_INFER_SQL = f"""WITH {_CSV_PARSED},
+hp AS (
+  SELECT file_name,
+         list_transform(regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda x: CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
+                                       THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS hc
+  FROM h),
+hcol AS (SELECT file_name, unnest(hc) AS column_name, generate_subscripts(hc, 1) AS pos FROM hp),
+cell AS (
+  SELECT file_name, unnest(cells) AS cell, generate_subscripts(cells, 1) AS pos
+  FROM p WHERE hcells IS NOT NULL AND well_formed AND len(cells) = len(hcells)),
+agg AS (
+  SELECT file_name, pos, count(cell) AS non_null_cells,
+         bool_and(CASE WHEN cell IS NOT NULL THEN regexp_full_match(cell, '\\s*[+-]?[0-9]+\\s*')
+                       AND TRY_CAST(trim(cell) AS BIGINT) IS NOT NULL END) AS all_int,
+         bool_and(CASE WHEN cell IS NOT NULL THEN
+                       regexp_full_match(cell, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') END) AS all_num,
+         bool_and(CASE WHEN cell IS NOT NULL THEN regexp_full_match(cell, '\\s*(?i:true|false)\\s*') END) AS all_bool
+  FROM cell GROUP BY file_name, pos)
+SELECT hcol.file_name, hcol.column_name,
+       CASE WHEN coalesce(agg.non_null_cells, 0) = 0 THEN 'DOUBLE' WHEN all_int THEN 'BIGINT'
+            WHEN all_num THEN 'DOUBLE' WHEN all_bool THEN 'BOOLEAN' ELSE 'STRING' END AS inferred_type,
+       coalesce(agg.non_null_cells, 0) AS non_null_cells
+FROM hcol LEFT JOIN agg ON hcol.file_name = agg.file_name AND hcol.pos = agg.pos"""

@@ -53,6 +53,7 @@ CASES = {
     "quality_by_file": (ing.quality_by_file, ing.QUALITY_BY_FILE_SQL),
     "csv_scan_fallback": (ing.csv_scan_fallback, ing.CSV_SCAN_FALLBACK_SQL),
     "csv_stream_ingest": (stm.csv_stream_ingest, stm.CSV_STREAM_INGEST_SQL),
+    "csv_schema_infer": (ing.csv_schema_infer, ing.CSV_SCHEMA_INFER_SQL),
 }
 
 TABLES = ("readings", "eval_readings", "reading_lines", "score_requests", "training_runs")
