@@ -467,3 +467,86 @@ WHERE COLUMNS(*) IS NOT NULL"""
 def fixed_band_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older recipe's ten-feature table over complete in-band readings."""
     return fixed_band_features(read_table(spark, tables_dir, "readings"))
+
+
+def _apply_sql(fallback: str, align_only: bool = False) -> str:
+    """SQL for applying state fitted on readings to eval_readings.
+
+    ``fallback`` is ``batch`` (gaps without a stored value take the batch mean) or
+    ``row`` (they stay NULL, then 0).  ``align_only`` stops after the clip, with the
+    signal column absent from the batch, and puts the features in fitted order.
+    """
+    feats = list(FEATURE_CANDIDATES)
+    batch = fallback == "batch"
+    measures = (("ts", "temperature_sensor"), ("tg", "temperature_gateway"), ("sg", "ihs_to_gw_transmission_strength"))
+    raw_fill = []
+    for short, col in measures:
+        if align_only and col == SIGNAL:
+            continue
+        other = f" ELSE em.{short}" if batch else ""
+        raw_fill.append(f"coalesce(e.{col}, CASE WHEN rg.g_{short} THEN m.m{short}{other} END) AS {col}")
+    signal_part = (
+        "NULL::INTEGER AS ihs_to_gw_transmission_strength_high_signal,\n"
+        "         NULL::DOUBLE AS ihs_to_gw_transmission_strength_mean_by_sensor,\n"
+        "         NULL::DOUBLE AS ihs_to_gw_transmission_strength_std_by_sensor,\n"
+        "         NULL::DOUBLE AS ihs_to_gw_transmission_strength_deviation_from_sensor_mean"
+        if align_only
+        else "CAST(CASE WHEN ef.ihs_to_gw_transmission_strength > 10 THEN 1 ELSE 0 END AS INTEGER)"
+        " AS ihs_to_gw_transmission_strength_high_signal,\n"
+        "         s.ihs_to_gw_transmission_strength_mean_by_sensor, s.ihs_to_gw_transmission_strength_std_by_sensor,\n"
+        "         abs(ef.ihs_to_gw_transmission_strength - s.ihs_to_gw_transmission_strength_mean_by_sensor)"
+        " AS ihs_to_gw_transmission_strength_deviation_from_sensor_mean"
+    )
+    head = f"""WITH {_FEATURES_KEPT},
+rg AS (SELECT count(*) FILTER (WHERE temperature_sensor IS NULL) > 0 AS g_ts,
+              count(*) FILTER (WHERE temperature_gateway IS NULL) > 0 AS g_tg,
+              count(*) FILTER (WHERE ihs_to_gw_transmission_strength IS NULL) > 0 AS g_sg FROM r),
+e AS (
+  SELECT row_id, sensor_id, size,
+         CASE WHEN isnan(temperature_sensor) THEN NULL ELSE temperature_sensor END AS temperature_sensor,
+         CASE WHEN isnan(temperature_gateway) THEN NULL ELSE temperature_gateway END AS temperature_gateway,
+         CASE WHEN isnan(ihs_to_gw_transmission_strength) THEN NULL ELSE ihs_to_gw_transmission_strength END
+           AS ihs_to_gw_transmission_strength
+  FROM eval_readings),
+em AS (SELECT avg(temperature_sensor) AS ts, avg(temperature_gateway) AS tg, avg(ihs_to_gw_transmission_strength) AS sg FROM e),
+ef AS (
+  SELECT e.row_id, e.sensor_id, e.size,
+         {(',' + chr(10) + '         ').join(raw_fill)}
+  FROM e CROSS JOIN rg CROSS JOIN m CROSS JOIN em),
+ec AS (
+  SELECT ef.row_id, ef.size,
+         CASE WHEN s.temperature_sensor_mean IS NULL THEN NULL
+              ELSE least(greatest(s.temperature_sensor_mean, b.lo), b.hi) END AS temperature_sensor_mean,
+         s.temperature_sensor_std, s.temperature_sensor_min, s.temperature_sensor_max,
+         s.temperature_sensor_max - s.temperature_sensor_min AS temperature_sensor_range,
+         s.temperature_gateway_mean, s.temperature_gateway_std, s.temperature_gateway_min, s.temperature_gateway_max,
+         s.temperature_gateway_max - s.temperature_gateway_min AS temperature_gateway_range,
+         {signal_part}
+  FROM ef LEFT JOIN s ON ef.sensor_id = s.sensor_id CROSS JOIN b)"""
+    if align_only:
+        return head + "\nSELECT row_id, " + ", ".join(feats) + " FROM ec"
+    kept_stats = ",\n       ".join(
+        f"count(*) FILTER (WHERE {f} IS NULL) > 0 AS g{i}, avg({f}) AS a{i}" for i, f in enumerate(feats)
+    )
+    batch_means = ",\n       ".join(f"avg({f}) AS b{i}" for i, f in enumerate(feats))
+    outs = []
+    for i, f in enumerate(feats):
+        other = f" ELSE eb.b{i}" if batch else ""
+        cast = "INTEGER" if f.endswith("_high_signal") else "DOUBLE"
+        outs.append(f"CAST(coalesce(ec.{f}, CASE WHEN kg.g{i} THEN kg.a{i}{other} END, 0) AS {cast}) AS {f}")
+    return (
+        head
+        + f""",
+kg AS (SELECT {kept_stats} FROM k),
+eb AS (SELECT {batch_means} FROM ec)
+SELECT ec.row_id,
+       {(',' + chr(10) + '       ').join(outs)},
+       ec.size
+FROM ec CROSS JOIN kg CROSS JOIN eb"""
+    )
+
+
+FEATURES_TRANSFORM_SQL = _apply_sql("batch")
+FEATURES_TRANSFORM_ROW_SQL = _apply_sql("row")
+FITTED_STATE_ROUNDTRIP_SQL = FEATURES_TRANSFORM_SQL
+ALIGN_FEATURES_SQL = _apply_sql("batch", align_only=True)

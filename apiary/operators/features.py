@@ -48,8 +48,11 @@ def feature_type(name: str) -> DataType:
     return IntegerType() if name.endswith("_high_signal") else DoubleType()
 
 
-def align_features(df: DataFrame, features: list[str], types: dict, keep: list[str] = ()) -> DataFrame:
-    """``keep`` columns, then ``features`` in the given order; absent ones become typed NULLs."""
+def align_features(
+    df: DataFrame, features: list[str], types: dict, keep: list[str] = (), tail: list[str] = ()
+) -> DataFrame:
+    """``keep`` columns, ``features`` in the given order (absent ones as typed NULLs),
+    then ``tail`` columns; everything else is dropped."""
     cols = [F.col(k) for k in keep if k in df.columns]
     for f in features:
         dt = types.get(f)
@@ -57,6 +60,7 @@ def align_features(df: DataFrame, features: list[str], types: dict, keep: list[s
             cols.append(F.col(f) if dt is None else F.col(f).cast(dt).alias(f))
         else:
             cols.append(F.lit(None).cast(dt or DoubleType()).alias(f))
+    cols += [F.col(t) for t in tail if t in df.columns]
     return df.select(*cols)
 
 

@@ -109,7 +109,7 @@ class FittedFeatures:
         df = clip_columns(self.engineer(df, fallback), self.bounds)
         carried = [c for c in (s.row_id, *keep) if c in df.columns]
         label = [s.label] if s.label in df.columns and s.label not in carried else []
-        out = align_features(df, self.features, self.feature_types, keep=carried + label)
+        out = align_features(df, self.features, self.feature_types, keep=carried, tail=label)
         return fill_features(out, self.features, self.feature_fill, fallback)
 
     # ----------------------------------------------------------- persistence

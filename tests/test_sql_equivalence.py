@@ -54,6 +54,10 @@ CASES = {
     "csv_scan_fallback": (ing.csv_scan_fallback, ing.CSV_SCAN_FALLBACK_SQL),
     "csv_stream_ingest": (stm.csv_stream_ingest, stm.CSV_STREAM_INGEST_SQL),
     "csv_schema_infer": (ing.csv_schema_infer, ing.CSV_SCHEMA_INFER_SQL),
+    "features_transform": (feat.features_transform, feat.FEATURES_TRANSFORM_SQL),
+    "features_transform_row": (feat.features_transform_row, feat.FEATURES_TRANSFORM_ROW_SQL),
+    "fitted_state_roundtrip": (feat.fitted_state_roundtrip, feat.FITTED_STATE_ROUNDTRIP_SQL),
+    "align_features": (feat.align_features_job, feat.ALIGN_FEATURES_SQL),
 }
 
 TABLES = ("readings", "eval_readings", "reading_lines", "score_requests", "training_runs")
