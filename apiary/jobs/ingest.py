@@ -174,3 +174,65 @@ SELECT hcol.file_name, hcol.column_name,
             WHEN all_num THEN 'DOUBLE' WHEN all_bool THEN 'BOOLEAN' ELSE 'STRING' END AS inferred_type,
        coalesce(agg.non_null_cells, 0) AS non_null_cells
 FROM hcol LEFT JOIN agg ON hcol.file_name = agg.file_name AND hcol.pos = agg.pos"""
+
+# Record rules in DuckDB's JSON functions.  Arrival times are given as UTC wall time.
+# The reason text of a rejection is free, so only its presence is stated here.
+RECORD_INGEST_SQL = r"""WITH b0 AS (
+  SELECT request_id, timezone('UTC', received_at) AS received_at,
+         CASE WHEN json_valid(body) THEN body END AS body
+  FROM score_requests),
+b AS (SELECT *, coalesce(json_type(body) = 'OBJECT', false) AS is_object FROM b0),
+t AS (
+  SELECT *,
+         CASE WHEN is_object THEN json_type(body, '$.sensor_id') END AS k_sid,
+         CASE WHEN is_object THEN json_extract_string(body, '$.sensor_id') END AS s_sid,
+         CASE WHEN is_object THEN json_type(body, '$.timestamp') END AS k_ts,
+         CASE WHEN is_object THEN json_type(body, '$.temperature_sensor') END AS k_t1,
+         CASE WHEN is_object THEN json_extract_string(body, '$.temperature_sensor') END AS s_t1,
+         CASE WHEN is_object THEN json_type(body, '$.ihs_to_gw_transmission_strength') END AS k_sg,
+         CASE WHEN is_object THEN json_extract_string(body, '$.ihs_to_gw_transmission_strength') END AS s_sg,
+         CASE WHEN is_object THEN json_type(body, '$.temperature_gateway') END AS k_t2,
+         CASE WHEN is_object THEN json_extract_string(body, '$.temperature_gateway') END AS s_t2,
+         CASE WHEN is_object THEN json_type(body, '$.firmware_version_sensor') END AS k_a,
+         CASE WHEN is_object THEN json_type(body, '$.gateway_id') END AS k_b,
+         CASE WHEN is_object THEN json_type(body, '$.timestamp_gateway') END AS k_c,
+         CASE WHEN is_object THEN json_type(body, '$.firmware_version_gateway') END AS k_d,
+         CASE WHEN is_object THEN json_type(body, '$.experiment_point_id') END AS k_e
+  FROM b),
+v AS (
+  SELECT *,
+         CASE WHEN k_sid IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND regexp_full_match(s_sid, '[+-]?[0-9]+(\.0+)?')
+                THEN TRY_CAST(regexp_replace(s_sid, '\.0+$', '') AS BIGINT)
+              WHEN k_sid = 'VARCHAR' AND regexp_full_match(s_sid, '[+-]?[0-9]+') THEN TRY_CAST(s_sid AS BIGINT) END AS sid,
+         CASE WHEN k_t1 IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s_t1 AS DOUBLE)
+              WHEN k_t1 = 'VARCHAR' AND regexp_full_match(s_t1, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(s_t1) AS DOUBLE) END AS t1,
+         CASE WHEN k_sg IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s_sg AS DOUBLE)
+              WHEN k_sg = 'VARCHAR' AND regexp_full_match(s_sg, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(s_sg) AS DOUBLE) END AS sg,
+         CASE WHEN k_t2 IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s_t2 AS DOUBLE)
+              WHEN k_t2 = 'VARCHAR' AND regexp_full_match(s_t2, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(s_t2) AS DOUBLE) END AS t2
+  FROM t),
+o AS (
+  SELECT *,
+         coalesce(is_object AND sid IS NOT NULL AND k_ts = 'VARCHAR'
+           AND (k_t1 IS NULL OR k_t1 = 'NULL' OR t1 IS NOT NULL)
+           AND (k_sg IS NULL OR k_sg = 'NULL' OR sg IS NOT NULL)
+           AND (k_t2 IS NULL OR k_t2 = 'NULL' OR t2 IS NOT NULL)
+           AND coalesce(k_a, 'NULL') IN ('NULL', 'VARCHAR') AND coalesce(k_b, 'NULL') IN ('NULL', 'VARCHAR')
+           AND coalesce(k_c, 'NULL') IN ('NULL', 'VARCHAR') AND coalesce(k_d, 'NULL') IN ('NULL', 'VARCHAR')
+           AND coalesce(k_e, 'NULL') IN ('NULL', 'VARCHAR'), false) AS ok
+  FROM v)
+SELECT request_id, received_at, ok AS accepted, CASE WHEN ok THEN NULL ELSE 'rejected' END AS error,
+       CASE WHEN ok THEN sid END AS sensor_id,
+       CASE WHEN ok THEN json_extract_string(body, '$.timestamp') END AS timestamp,
+       CASE WHEN ok THEN t1 END AS temperature_sensor,
+       CASE WHEN ok THEN json_extract_string(body, '$.firmware_version_sensor') END AS firmware_version_sensor,
+       CASE WHEN ok THEN json_extract_string(body, '$.gateway_id') END AS gateway_id,
+       CASE WHEN ok THEN json_extract_string(body, '$.timestamp_gateway') END AS timestamp_gateway,
+       CASE WHEN ok THEN sg END AS ihs_to_gw_transmission_strength,
+       CASE WHEN ok THEN json_extract_string(body, '$.firmware_version_gateway') END AS firmware_version_gateway,
+       CASE WHEN ok THEN t2 END AS temperature_gateway,
+       CASE WHEN ok THEN json_extract_string(body, '$.experiment_point_id') END AS experiment_point_id
+FROM o"""

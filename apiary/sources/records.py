@@ -26,6 +26,7 @@ TEXT_FIELDS = tuple(f for f in RECORD_FIELDS if f not in NUMERIC_FIELDS + ("sens
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGRAL_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 
 
 def _kind(v: Column, field: str) -> Column:
@@ -39,9 +40,11 @@ def _is_number(kind: Column) -> Column:
 
 def _sensor_id(v: Column) -> tuple[Column, Column]:
     kind = _kind(v, "sensor_id")
-    as_dec = F.try_variant_get(v, "$.sensor_id", "decimal(38,9)")
     as_str = F.try_variant_get(v, "$.sensor_id", "string")
-    from_number = F.when(as_dec == F.floor(as_dec), F.floor(as_dec).cast("string").try_cast("bigint"))
+    # A number is integral when its exact text is digits with at most a zero fraction.
+    from_number = F.when(
+        as_str.rlike(_INTEGRAL_NUMBER_TEXT), F.regexp_replace(as_str, r"\.0+$", "").try_cast("bigint")
+    )
     from_text = F.when(as_str.rlike(_INTEGER_TEXT), as_str.try_cast("bigint"))
     value = F.when(_is_number(kind), from_number).when(kind == "STRING", from_text)
     error = (

@@ -153,3 +153,16 @@ def test_sample_rows_ignore_partitioning(spark, data_root):
     b = sorted(r["row_id"] for r in sample_rows(df.repartition(9), 5, 42, "row_id").collect())
     c = sorted(r["row_id"] for r in sample_rows(df, 5, 7, "row_id").collect())
     assert a == b and len(a) == 5 and a != c
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_record_ingest_matches_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    got = ing.record_ingest(spark, tables).toPandas()
+    want = _duck(tables).execute(ing.RECORD_INGEST_SQL).df()
+    assert got["error"].isna().tolist() == got["accepted"].tolist()
+    assert (got.loc[~got["accepted"], "error"].str.len() > 0).all()
+    got["received_at"] = pd.to_datetime(got["received_at"])
+    want["received_at"] = pd.to_datetime(want["received_at"])
+    cols = [c for c in got.columns if c != "error"]
+    assert_same_rows(got[cols].astype({"received_at": str}), want[cols].astype({"received_at": str}))
