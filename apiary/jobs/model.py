@@ -1,7 +1,9 @@
 """Training, evaluation, prediction and scoring jobs over the readings tables.
 
-Each job trains into its own fresh registry folder under ``spark.checkpoint.dir`` and
-then works from what was saved there, exactly as separate processes would.
+Models live in one registry under ``spark.checkpoint.dir``.  ``train_job`` always trains
+and registers a new version; the other jobs use the newest version trained on the same
+readings (by content fingerprint) with the same settings, training one only when none
+exists, and then work from what was saved, exactly as separate processes would.
 """
 
 from __future__ import annotations
@@ -18,17 +20,29 @@ from apiary.plans.evaluate import evaluate, load_version
 from apiary.plans.features import FittedFeatures
 from apiary.plans.fixed_band import fixed_band_features
 from apiary.plans.score import Scorer, split_requests
-from apiary.plans.train import train
-from apiary.session import materialize, new_run_dir, spread
+from apiary.plans.train import model_for, train
+from apiary.session import checkpoint_root, materialize, new_run_dir, spread
 from apiary.sources.tables import read_table
 
 
+def registry_root(spark: SparkSession) -> str:
+    """The model registry shared by the jobs, under ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark)}/apiary/registry"
+
+
 def _train_readings(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None):
-    root = new_run_dir(spark, "registry")
+    """Always train on readings, registering the run in the shared registry."""
+    root = registry_root(spark)
     result = train(spark, read_table(spark, tables_dir, "readings"), root, settings)
     return root, result
 
 
+def _model_for_readings(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None):
+    """(root, version) of a registered model trained on these readings; trains if none."""
+    root = registry_root(spark)
+    return root, model_for(spark, read_table(spark, tables_dir, "readings"), root, settings)
+
+
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training run on readings; accuracy and macro F1 per split."""
     _, result = _train_readings(spark, tables_dir)
@@ -37,17 +51,17 @@ def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe the forest fitted on the train split: classes, features, rows, trees."""
-    _, result = _train_readings(spark, tables_dir)
-    m = result.model
+    root, version = _model_for_readings(spark, tables_dir)
+    _, _, m, meta = load_version(spark, root, version)
     return spark.createDataFrame(
-        [(m.classes, m.features, int(result.summary["train"]["rows"]), int(m.forest.getNumTrees))],
+        [(m.classes, m.features, int(meta["split_rows"]["train"]), int(m.forest.getNumTrees))],
         "classes array<string>, features array<string>, train_rows bigint, trees int",
     )
 
 
 def _eval_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, result = _train_readings(spark, tables_dir)
-    _, state, model, _ = load_version(spark, root, result.version)
+    root, version = _model_for_readings(spark, tables_dir)
+    _, state, model, _ = load_version(spark, root, version)
     feats = state.transform(read_table(spark, tables_dir, "eval_readings"), fallback="batch")
     return model.predict(feats)
 
@@ -64,8 +78,8 @@ def forest_predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked impurity importances of the fitted forest, top five marked."""
-    _, result = _train_readings(spark, tables_dir)
-    return result.model.importances(spark)
+    root, version = _model_for_readings(spark, tables_dir)
+    return load_version(spark, root, version)[2].importances(spark)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,14 +101,14 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy and macro F1 of the saved model on eval_readings."""
-    root, result = _train_readings(spark, tables_dir)
-    return evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, result.version)
+    root, version = _model_for_readings(spark, tables_dir)
+    return evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, version)
 
 
 def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch-score every accepted scoring request with the newest model."""
-    root, _ = _train_readings(spark, tables_dir)
-    scorer = Scorer(spark, root)
+    """Batch-score every accepted scoring request with the newest model of these readings."""
+    root, version = _model_for_readings(spark, tables_dir)
+    scorer = Scorer(spark, root, version)
     accepted, rejected = split_requests(read_table(spark, tables_dir, "score_requests"))
     rejected.write.parquet(new_run_dir(spark, "rejected-requests"))
     return scorer.score(accepted)
@@ -117,15 +131,15 @@ def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation confusion counts of a training run, over the trained classes."""
-    root, result = _train_readings(spark, tables_dir)
-    return spark.read.parquet(f"{version_dir(root, result.version)}/reports/validation_confusion")
+    root, version = _model_for_readings(spark, tables_dir)
+    return spark.read.parquet(f"{version_dir(root, version)}/reports/validation_confusion")
 
 
 def evaluation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test confusion counts of the saved model on eval_readings, over the trained classes."""
-    root, result = _train_readings(spark, tables_dir)
-    evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, result.version).collect()
-    vdir = version_dir(root, result.version)
+    root, version = _model_for_readings(spark, tables_dir)
+    evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, version).collect()
+    vdir = version_dir(root, version)
     newest = max(list_names(spark, f"{vdir}/evaluations"))
     return spark.read.parquet(f"{vdir}/evaluations/{newest}/test_confusion")
 

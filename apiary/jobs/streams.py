@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apiary.jobs.ingest import CSV_INGEST_SQL
-from apiary.jobs.model import _train_readings
+from apiary.jobs.model import _model_for_readings
 from apiary.session import new_run_dir
 from apiary.sources.tables import read_table_stream
 from apiary.streaming.csv_files import read_committed, start_csv_stream
@@ -41,10 +41,10 @@ def record_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests scored as a stream with the newest model, exactly once."""
-    root, _ = _train_readings(spark, tables_dir)
+    root, version = _model_for_readings(spark, tables_dir)
     run = new_run_dir(spark, "score-stream")
     requests = read_table_stream(spark, tables_dir, "score_requests", max_files_per_trigger=1)
-    _, queries = start_score_stream(spark, requests, root, f"{run}/out", f"{run}/checkpoint")
+    _, queries = start_score_stream(spark, requests, root, f"{run}/out", f"{run}/checkpoint", version=version)
     for q in queries:
         q.awaitTermination()
     return read_scored(spark, f"{run}/out")

@@ -36,6 +36,14 @@ class TrainResult:
     summary: dict
 
 
+def settings_record(s: TrainSettings) -> dict:
+    """A JSON-ready record of everything that shapes a trained model."""
+    import dataclasses
+    import json
+
+    return json.loads(json.dumps(dataclasses.asdict(s)))
+
+
 def split_metrics(pred: DataFrame, label: str, split_col: str = "split") -> tuple[DataFrame, dict, DataFrame]:
     """Accuracy and macro F1 per split from one count table; also the per-split counts."""
     counts = (
@@ -107,6 +115,8 @@ def train(
             "trained_features": state.features,
             "data_version": data_version,
             "state_path": f"{vdir}/state",
+            "train_settings": settings_record(s),
+            "split_rows": {k: v["rows"] for k, v in summary.items()},
         },
     )
     append_run(
@@ -145,3 +155,14 @@ def train_from_config(spark: SparkSession, config: dict, root: str, config_path:
     ).drop("file_name", "line_no")
     rejected.write.parquet(f"{root.rstrip('/')}/quarantine/{store.new_version()}")
     return train(spark, readings, root, settings, config_path=config_path)
+
+
+def model_for(spark: SparkSession, readings: DataFrame, root: str, settings: TrainSettings | None = None) -> str:
+    """The version under ``root`` trained on these readings (same content fingerprint)
+    with these settings; trains and registers one when there is none."""
+    s = settings or TrainSettings()
+    data_version = q.fingerprint(readings).collect()[0]["fingerprint"]
+    found = store.find_version(spark, root, data_version, settings_record(s))
+    if found is not None:
+        return found
+    return train(spark, readings, root, s).version

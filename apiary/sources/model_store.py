@@ -41,3 +41,20 @@ def newest_version(spark: SparkSession, root: str) -> str:
         if exists(spark, f"{version_dir(root, name)}/model/metadata/_SUCCESS"):
             return name
     raise FileNotFoundError(f"no trained model under {root}")
+
+
+def find_version(spark: SparkSession, root: str, data_version: str, settings: dict) -> str | None:
+    """The newest complete version trained on ``data_version`` with ``settings``, if any.
+
+    Versions are checked newest first by reading their small metadata files.
+    """
+    import json
+
+    for name in sorted(list_names(spark, f"{root.rstrip('/')}/models"), reverse=True):
+        meta_dir = f"{version_dir(root, name)}/model/metadata"
+        if not exists(spark, f"{meta_dir}/_SUCCESS"):
+            continue
+        meta = json.loads(spark.read.text(meta_dir).collect()[0][0])
+        if meta.get("data_version") == data_version and meta.get("train_settings") == settings:
+            return name
+    return None
