@@ -152,3 +152,21 @@ def test_train_from_config_reads_csv_files(spark, tables, scratch):
     }
     result = train_from_config(spark, cfg, f"{scratch}/registry")
     assert result.summary["train"]["rows"] > 0 and result.model.forest.getNumTrees == 3
+
+
+def test_registry_returns_matching_version(spark, trained, tables):
+    import time
+
+    from apiary.plans.train import model_for
+    from apiary.sources.model_store import find_version
+
+    root, result = trained
+    readings = spark.read.parquet(f"{tables}/readings.parquet")
+    t0 = time.perf_counter()
+    assert model_for(spark, readings, root, SMALL) == result.version
+    assert time.perf_counter() - t0 < 60
+    other = TrainSettings(forest=ForestSettings(n_estimators=6, max_depth=4, random_state=42))
+    from apiary.plans.train import settings_record
+
+    assert find_version(spark, root, result.data_version, settings_record(other)) is None
+    assert find_version(spark, root, "0" * 64, settings_record(SMALL)) is None
