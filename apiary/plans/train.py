@@ -136,6 +136,7 @@ def train(
             "importances": model.importance_list(),
         },
     )
+    store.add_to_index(spark, root, version, data_version, settings_record(s))
     return TrainResult(version, root, state, model, metrics, data_version, summary)
 
 

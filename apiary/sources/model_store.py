@@ -43,13 +43,42 @@ def newest_version(spark: SparkSession, root: str) -> str:
     raise FileNotFoundError(f"no trained model under {root}")
 
 
+def index_path(root: str) -> str:
+    return f"{root.rstrip('/')}/index"
+
+
+def add_to_index(spark: SparkSession, root: str, version: str, data_version: str, settings: dict) -> None:
+    """Append one row for a completed version to the registry's index table."""
+    import json
+
+    row = [(version, data_version, json.dumps(settings, sort_keys=True))]
+    spark.createDataFrame(row, "version string, data_version string, settings string").coalesce(1).write.mode(
+        "append"
+    ).parquet(index_path(root))
+
+
 def find_version(spark: SparkSession, root: str, data_version: str, settings: dict) -> str | None:
     """The newest complete version trained on ``data_version`` with ``settings``, if any.
 
-    Versions are checked newest first by reading their small metadata files.
+    One read of the index table answers it; a registry without an index is searched by
+    reading version metadata, newest first.
     """
     import json
 
+    from pyspark.sql import functions as F
+
+    if exists(spark, index_path(root)):
+        wanted = json.dumps(settings, sort_keys=True)
+        rows = (
+            spark.read.parquet(index_path(root))
+            .where((F.col("data_version") == data_version) & (F.col("settings") == wanted))
+            .select("version")
+            .collect()
+        )
+        for name in sorted((r[0] for r in rows), reverse=True):
+            if exists(spark, f"{version_dir(root, name)}/model/metadata/_SUCCESS"):
+                return name
+        return None
     for name in sorted(list_names(spark, f"{root.rstrip('/')}/models"), reverse=True):
         meta_dir = f"{version_dir(root, name)}/model/metadata"
         if not exists(spark, f"{meta_dir}/_SUCCESS"):
