@@ -6,9 +6,6 @@ cut every ``LENGTH`` tokens.  A document that crosses a cut leaves one piece on
 side; only the last sequence needs padding.
 
 Tokens are those of a byte-level BPE vocabulary, with an end token after each document.
-Such a vocabulary never joins a word to the space after it, so a text is encoded word by
-word, and each word only once.  Texts with any other white space than single spaces and
-line feeds between words are encoded as a whole.
 
 Defined results: a NULL or empty text is its end token alone; text that looks like a
 special token is ordinary text; repeated rows are packed each; extra columns are ignored;
@@ -17,66 +14,47 @@ an empty table gives no pieces.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from apiary.llm.storage import stored
 from apiary.sources.tables import read_table
 
 LENGTH = 2048
 END = 1
-MAX_WORDS = 400_000
-#: White space at which the word-by-word encoding could differ, and the mark between words.
-_ODD_SPACE = re.compile("^[ \n]|[ \n]$|[ \n][ \n]|[^\\S \n]|[\0\x1c-\x1f]")
+#: How byte-level BPE vocabularies of this kind split a text before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Encodes texts to little-endian 16-bit ids, and remembers the ids of words."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.get_vocab_size() > 1 << 16:
-            raise ValueError("ids of this vocabulary do not fit into 16 bits")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u2").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut = [None if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        new = list({w for words in cut if words for w in words} - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        known = self.known.__getitem__
-        return [self._encode([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, cut)]
-
-
-_encoders: dict[str, WordEncoder] = {}
+@cache
+def load_encoding(path: str) -> Encoding:
+    """The vocabulary of a rank file: lines of a token's bytes in base64 and its id."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    if len(ranks) > 1 << 16:
+        raise ValueError("ids of this vocabulary do not fit into 16 bits")
+    return Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _tokenised(path: str, end: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if path not in _encoders:
-            _encoders[path] = WordEncoder(path)
-        encoder = _encoders[path]
-        part, before, last = TaskContext.get().partitionId(), 0, np.array([end], "<u2").tobytes()
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = load_encoding(path).encode_ordinary
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                ids = [x + last for x in encoder.encode([t or "" for t in some.column(1).to_pylist()])]
+                ids = [array("H", [*encode(t or ""), end]).tobytes() for t in some.column(1).to_pylist()]
                 ends = before + np.cumsum([len(x) // 2 for x in ids])
                 starts = np.concatenate([[before], ends[:-1]])
                 before = int(ends[-1])
@@ -84,7 +62,7 @@ def _tokenised(path: str, end: int):
                     [some.column(0), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "part", "start", "ids"])
 
-    return encode
+    return tokenise
 
 
 def _pieces(length: int):
@@ -112,7 +90,7 @@ PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 def packed_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """Cut documents (doc_id, text) into the pieces of fixed-length sequences.
 
-    ``tokenizer`` is the path of a byte-level BPE file that every executor can read.
+    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read.
     Returns one row per piece: doc_id, start (in the document), length, ids_crc32,
     doc_tokens, sequence_id, offset (in the sequence) and ids (little-endian 32-bit).
     """
@@ -130,4 +108,4 @@ def packed_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: in
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 2048, with a checksum per piece."""
     docs = read_table(spark, tables_dir, "documents")
-    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("ids")
+    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).drop("ids")

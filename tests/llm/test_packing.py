@@ -10,13 +10,14 @@ from tests.llm.conftest import ODD_TEXTS
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_pieces_rebuild_every_document(spark, odd_docs, no_docs, vocabulary):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(vocabulary)
+    # The same vocabulary, encoded by another library.
+    tokenizer = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
     tokenizer.encode_special_tokens = True
     more = ["a  b", "x\n\ny \n z", "it's 12ab we'll!  ", "tab\there", "no break   wide", "a\x1cb \x85c", "<|endoftext|> here", "l1\nl2 　", "日本 語\nです", " lead", "'s 's\n's", "a\x00b c"]
     extra = spark.createDataFrame([(100 + i, t) for i, t in enumerate(more)], "doc_id long, text string")
