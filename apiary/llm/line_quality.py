@@ -39,19 +39,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, SPACES, " "))))
 
 
-def _text_measures(docs: DataFrame) -> DataFrame:
-    """(doc_id, host, text) with counts of words, symbols, repeated lines and windows."""
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.rlike(x, F.lit(WORD)))
-    rows = docs.withColumn("words", words(F.col("text"))).withColumn("lines", lines)
+def _lines(text: Column) -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.rlike(x, F.lit(WORD)))
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """Add counts of words, symbols, repeated lines and repeated windows of ``text``."""
+    rows = rows.withColumn("words", words(F.col("text"))).withColumn("lines", _lines(F.col("text")))
     symbols = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^#*$%&|<>]+", ""))
     rows = rows.select(
-        "doc_id", "host",
+        "row", "text", "common", "lines",
         F.size("words").cast("long").alias("n_words"),
         F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        F.transform("lines", lambda x: F.struct(_line_hash(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("lines"),
     )
     last = F.size("hashes") - WINDOW
     window = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)])))
@@ -69,8 +72,8 @@ def _text_measures(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate(rows: DataFrame, max_share: float = MAX_SHARE, min_docs: int = MIN_DOCS) -> DataFrame:
-    """The boilerplate lines of each host: (host, common), given rows of (host, lines.hash)."""
-    hashes = F.sort_array(F.array_distinct("lines.hash"))
+    """The boilerplate lines of each host: (host, common), given rows of (host, text)."""
+    hashes = F.sort_array(F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)))
     held = rows.select("host", hashes.alias("hashes")).withColumn("line", F.explode("hashes"))
     other = F.when(F.col("line") == F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))).otherwise(F.get("hashes", F.lit(0)))
     alike = held.groupBy("host", "line", other.alias("other")).agg(F.count("*").alias("docs"))
@@ -81,28 +84,36 @@ def boilerplate(rows: DataFrame, max_share: float = MAX_SHARE, min_docs: int = M
     return lines.groupBy("host").agg(F.collect_list("line").alias("common"))
 
 
-def _with_common(rows: DataFrame, common: DataFrame) -> DataFrame:
-    common = common.select(F.col("host").alias("common_host"), "common")
-    return rows.join(common, F.col("host").eqNullSafe(F.col("common_host")), "left").drop("common_host").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
-
+def judged_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Judge documents (text and a host column).
 
-def judged_documents(docs: DataFrame, host: str = "source") -> tuple[DataFrame, DataFrame]:
-    """Judge documents (doc_id, text and a host column).
-
-    Returns one row per document with its measures, ``base_failed``, ``words_left`` and
-    ``kept``; and the boilerplate lines of each host.
+    Returns each row as ``row``, with its measures, ``base_failed``, ``text_left`` (the text
+    without boilerplate lines), ``words_left`` and ``kept``.
     """
-    rows = stored(_text_measures(docs.select("doc_id", F.col(host).alias("host"), "text")), "line-measures")
-    common = stored(boilerplate(rows), "line-boilerplate")
-    rows = _with_common(rows, common)
-    left = F.aggregate("lines", F.lit(0), lambda n, x: n + F.when(F.array_contains("common", x["hash"]), 0).otherwise(x["words"]))
+    common = stored(boilerplate(docs.select(F.col(host).alias("host"), "text")), "boilerplate").withColumnRenamed("host", "common_host")
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), "text")
+    rows = _measured(rows.join(common, F.col("host").eqNullSafe(F.col("common_host")), "left"))
+    common_lines = F.filter("lines", lambda x: F.coalesce(F.array_contains("common", _line_hash(x)), F.lit(False)))
+    rows = rows.withColumn("common_lines", F.when(F.size("common") > 0, common_lines).otherwise(F.array().cast("array<string>")))
+    gone = F.aggregate("common_lines", F.lit(0), lambda n, x: n + F.regexp_count(x, F.lit(WORD)))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common_lines", x)), "\n")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    rows = rows.withColumn("base_failed", failed).withColumn("words_left", left.cast("long"))
+    rows = rows.withColumn("words_left", F.col("n_words") - gone).withColumn("base_failed", failed)
     kept = ~F.col("base_failed") & (F.col("words_left") >= MIN_LEFT * F.col("n_words"))
-    return rows.withColumn("kept", kept).drop("lines", "common"), common
+    return rows.select(
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "words_left",
+        F.when(F.size("common_lines") > 0, left).otherwise(F.col("text")).alias("text_left"), kept.alias("kept"))
+
+
+def good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that are kept, without their boilerplate lines, in the columns of ``docs``."""
+    new = {"text": F.col("text_left"), "n_chars": F.length("text_left").cast("long")}
+    row = F.struct(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    # Not a filter: Spark would move it down and so evaluate all measures again in it.
+    return judged_documents(docs, host).select(F.inline(F.when(F.col("kept"), F.array(row))))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document, with its source as the host."""
-    rows, _ = judged_documents(read_table(spark, tables_dir, "documents"))
-    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left")
+    rows = judged_documents(read_table(spark, tables_dir, "documents"))
+    return rows.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left")

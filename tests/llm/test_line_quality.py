@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from apiary.llm.line_quality import judged_documents
+from apiary.llm.line_quality import good_documents, judged_documents
 from tests.llm.conftest import ODD_TEXTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -24,9 +24,10 @@ def test_measures_equal_brute_force(spark, odd_docs, no_docs):
     extra = spark.createDataFrame([(100 + i, t, None) for i, t in enumerate(more)], "doc_id long, text string, source string")
     texts |= {100 + i: t for i, t in enumerate(more)}
     for docs in (odd_docs, extra):
-        for r in judged_documents(docs)[0].collect():
-            assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"]) == measures(texts[r["doc_id"]])
-    assert judged_documents(no_docs)[0].count() == 0
+        for r in judged_documents(docs).collect():
+            assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"]) == measures(texts[r["row"]["doc_id"]])
+    assert judged_documents(no_docs).count() == 0
+    assert good_documents(odd_docs).columns == odd_docs.columns
 
 
 def test_boilerplate_goes_and_copies_stay(spark):
@@ -40,8 +41,7 @@ def test_boilerplate_goes_and_copies_stay(spark):
     rows += [(100 + i, f"{notice}\nsee {i}", "h") for i in range(15)]
     copy = "\n".join(line("copied", k) for k in range(8))
     rows += [(200 + i, copy + ("" if i % 5 else f"\nseen on mirror {i}"), "h") for i in range(40)]
-    judged, common = judged_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    kept = {r["doc_id"]: r["kept"] for r in judged.collect()}
-    assert len(common.first()["common"]) == 1
-    assert all(kept[i] for i in range(60)) and all(kept[200 + i] for i in range(40))
-    assert not any(kept[100 + i] for i in range(15))
+    kept = {r["doc_id"]: r["text"] for r in good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert set(kept) == {*range(60), *range(200, 240)}
+    texts = {r[0]: r[1] for r in rows}
+    assert all(text == texts[i].removesuffix(f"\n{notice}") for i, text in kept.items())
