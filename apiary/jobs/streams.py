@@ -24,9 +24,9 @@ CSV_STREAM_INGEST_SQL = CSV_INGEST_SQL
 
 
 def csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings from CSV lines streamed file by file, exactly once."""
+    """Typed readings from CSV lines streamed as their table's files arrive, exactly once."""
     run = new_run_dir(spark, "csv-stream")
-    lines = read_table_stream(spark, tables_dir, "reading_lines", max_files_per_trigger=1)
+    lines = read_table_stream(spark, tables_dir, "reading_lines")
     start_csv_stream(lines, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return read_committed(spark, f"{run}/out", "readings")
 
@@ -34,7 +34,7 @@ def csv_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests validated as a stream into accepted and rejected sinks."""
     run = new_run_dir(spark, "record-stream")
-    requests = read_table_stream(spark, tables_dir, "score_requests", max_files_per_trigger=1)
+    requests = read_table_stream(spark, tables_dir, "score_requests")
     start_record_stream(requests, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return read_records(spark, f"{run}/out")
 
@@ -43,7 +43,7 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests scored as a stream with the newest model, exactly once."""
     root, version = _model_for_readings(spark, tables_dir)
     run = new_run_dir(spark, "score-stream")
-    requests = read_table_stream(spark, tables_dir, "score_requests", max_files_per_trigger=1)
+    requests = read_table_stream(spark, tables_dir, "score_requests")
     _, queries = start_score_stream(spark, requests, root, f"{run}/out", f"{run}/checkpoint", version=version)
     for q in queries:
         q.awaitTermination()

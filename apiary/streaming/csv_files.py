@@ -1,14 +1,13 @@
 """Ingest raw CSV files as they arrive, each exactly once, resuming after a stop.
 
-The stream's rows are CSV lines (file_name, line_no, line), and every file arrives whole
-within one micro-batch, so each batch is parsed like a table: headers are matched to
-their lines inside the batch.  The schema is fixed up front, never inferred per batch.
-
-Exactly-once without deleting anything: each micro-batch writes its typed readings and
-its quarantine into a fresh attempt folder, then records ``(batch_id, attempt)`` in a
-commit table.  A replayed batch that already committed is skipped; an attempt that died
-before committing is simply never read.  :func:`read_committed` returns only rows of
-committed attempts.
+The stream's rows are CSV lines (file_name, line_no, line).  A file's lines may arrive in
+any order and over several micro-batches: headers are kept in a table beside the output,
+and lines whose header has not arrived wait in another until it does.
+
+Exactly-once without deleting anything: each micro-batch writes its tables into a fresh
+attempt folder, then appends ``(batch_id, attempt)`` to a commit table.  A replayed batch
+that already committed is skipped; an attempt that died before committing is never read.
+:func:`read_committed` returns only rows of committed attempts.
 """
 
 from __future__ import annotations
@@ -25,8 +24,22 @@ from apiary.sources import csv_lines as csv
 from apiary.sources.fs import exists
 
 
-def _commit_path(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir}/commits/batch_id={batch_id}"
+_LINES = "file_name string, line_no bigint, line string"
+_TAGS = "batch_id bigint, attempt string"
+
+
+def _commits(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = f"{out_dir}/commits"
+    return spark.read.schema(_TAGS).parquet(path) if exists(spark, path) else spark.createDataFrame([], _TAGS)
+
+
+def _kept_lines(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Committed rows of 'headers' or 'waiting', with their batch."""
+    path = f"{out_dir}/{table}"
+    if not exists(spark, path):
+        return spark.createDataFrame([], f"{_LINES}, {_TAGS}")
+    rows = spark.read.schema(f"{_LINES}, {_TAGS}").parquet(path)
+    return rows.join(_commits(spark, out_dir), ["batch_id", "attempt"], "left_semi").select(rows.columns)
 
 
 def write_batch(out_dir: str):
@@ -34,19 +47,25 @@ def write_batch(out_dir: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = _commit_path(out_dir, batch_id)
-        if exists(spark, f"{marker}/_SUCCESS"):
+        if _commits(spark, out_dir).where(F.col("batch_id") == batch_id).count():
             return
-        attempt = uuid.uuid4().hex
-        parsed = csv.parse_lines(batch).persist()
+        batch = batch.select("file_name", F.col("line_no").cast("bigint"), "line")
+        earlier = _kept_lines(spark, out_dir, "headers").select(batch.columns)
+        waiting = _kept_lines(spark, out_dir, "waiting").where(F.col("batch_id") == batch_id - 1).select(batch.columns)
+        headers = batch.where("line_no = 1")
+        known = headers.union(earlier).select("file_name").distinct()
+        lines = batch.union(waiting)
+        ready = lines.join(known, "file_name", "left_semi").union(earlier.join(lines, "file_name", "left_semi"))
+        tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(uuid.uuid4().hex)}
+        parsed = csv.parse_lines(ready).persist()
         try:
             accepted, rejected = csv.split_parsed(parsed)
-            tag = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-            accepted.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{out_dir}/readings")
-            rejected.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{out_dir}/quarantine")
+            waiting = lines.join(known, "file_name", "left_anti")
+            for table, rows in {"readings": accepted, "quarantine": rejected, "headers": headers, "waiting": waiting}.items():
+                rows.withColumns(tag).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{out_dir}/{table}")
         finally:
             parsed.unpersist()
-        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("errorifexists").parquet(marker)
+        spark.range(1).select(*[c.alias(name) for name, c in tag.items()]).coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
 
     return run
 
@@ -61,8 +80,14 @@ def start_csv_stream(
 
 
 def read_committed(spark: SparkSession, out_dir: str, table: str = "readings") -> DataFrame:
-    """Rows of ``table`` ('readings' or 'quarantine') from committed attempts only."""
-    commits = spark.read.parquet(f"{out_dir}/commits").dropDuplicates(["batch_id"])
-    data = spark.read.parquet(f"{out_dir}/{table}")
-    kept = data.join(commits, on=["batch_id", "attempt"], how="left_semi")
-    return kept.drop("batch_id", "attempt")
+    """Rows of ``table`` ('readings' or 'quarantine') from committed attempts only.
+
+    The quarantine also shows the lines that still wait for their file's header.
+    """
+    commits = _commits(spark, out_dir)
+    rows = spark.read.parquet(f"{out_dir}/{table}").join(commits, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    if table != "quarantine":
+        return rows
+    last = commits.agg(F.max("batch_id")).first()[0]
+    waiting = _kept_lines(spark, out_dir, "waiting").where(F.col("batch_id") == last)
+    return rows.unionByName(csv.split_parsed(csv.parse_lines(waiting))[1])

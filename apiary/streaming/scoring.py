@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from apiary.plans.score import SCORED_COLUMNS, Scorer, split_requests
+from apiary.sources.fs import exists
 from apiary.streaming.triggers import with_trigger
 
 
@@ -25,8 +26,18 @@ def start_score_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> tuple[str, list[StreamingQuery]]:
-    """Start scoring; returns the pinned model version and the two running queries."""
-    scorer = Scorer(spark, registry_root, version)
+    """Start scoring; returns the pinned model version and the two running queries.
+
+    The version is kept beside the checkpoint, so a restarted stream goes on with it even
+    when the registry holds a newer model.
+    """
+    pinned = f"{checkpoint_dir}/model_version"
+    kept = spark.read.schema("version string").parquet(pinned).first() if exists(spark, pinned) else None
+    if kept and version not in (None, kept[0]):
+        raise ValueError(f"this stream scores with model {kept[0]}, not {version}")
+    scorer = Scorer(spark, registry_root, kept[0] if kept else version)
+    if not kept:
+        spark.createDataFrame([(scorer.version,)], "version string").coalesce(1).write.mode("append").parquet(pinned)
     accepted, rejected = split_requests(requests)
     scored = scorer.score(accepted)
     queries = []

@@ -103,13 +103,15 @@ def test_record_stream_restart(spark, tables, scratch):
 def test_csv_stream_restart(spark, tables, scratch):
     lines = spark.read.parquet(f"{tables}/reading_lines.parquet")
     stage = f"{scratch}/stage"
-    lines.repartition(3, "file_name").write.parquet(stage)  # each file lands whole in one part
+    lines.repartition(4, "line_id").write.parquet(stage)  # the lines of each file land in all parts
     files = sorted(f for f in os.listdir(stage) if f.endswith(".parquet"))
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     for i, f in enumerate(files):
         os.link(f"{stage}/{f}", f"{landing}/{f}")
         src = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        # A stop while a batch is committed leaves an unfinished write behind.
+        os.makedirs(f"{scratch}/out/commits/_temporary/0", exist_ok=True)
         start_csv_stream(src, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = read_committed(spark, f"{scratch}/out")
     want, _ = csv.split_parsed(csv.parse_lines(lines))
@@ -126,6 +128,9 @@ def test_score_stream_equals_batch_and_refuses_batch_fallback(spark, trained, ta
     version, queries = start_score_stream(spark, src, root, f"{scratch}/out", f"{scratch}/ckpt")
     for q in queries:
         q.awaitTermination()
+    assert start_score_stream(spark, src, root, f"{scratch}/out", f"{scratch}/ckpt")[0] == version
+    with pytest.raises(ValueError):
+        start_score_stream(spark, src, root, f"{scratch}/out", f"{scratch}/ckpt", version="20000101_000000")
     got = read_scored(spark, f"{scratch}/out")
     accepted, _ = split_requests(requests)
     want = Scorer(spark, root, version).score(accepted)
