@@ -52,8 +52,8 @@ def csv_schema_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV file: data, accepted and rejected lines, null cells and range violations."""
-    parsed = csv.parse_lines(spread(read_table(spark, tables_dir, "reading_lines")))
-    return csv.quality_by_file(parsed, READING_COLUMNS, RANGE_RULES)
+    lines = spread(read_table(spark, tables_dir, "reading_lines"))
+    return csv.quality_by_file(lines, csv.parse_lines(lines), READING_COLUMNS, RANGE_RULES)
 
 
 def record_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no, sensor_id, timestamp, tem
 FROM p WHERE accepted"""
 
 QUALITY_BY_FILE_SQL = f"""WITH {_CSV_PARSED}
-SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE accepted) AS accepted_lines,
+SELECT file_name, count(line_no) AS data_lines, count(*) FILTER (WHERE accepted) AS accepted_lines,
        count(*) FILTER (WHERE NOT accepted) AS rejected_lines,
        coalesce(sum(CASE WHEN accepted THEN
          (sensor_id IS NULL)::BIGINT + (timestamp IS NULL)::BIGINT + (temperature_sensor IS NULL)::BIGINT
@@ -137,7 +137,7 @@ SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE accepted) AS ac
          + coalesce(temperature_gateway < 0 OR temperature_gateway > 60, false)::BIGINT
          + coalesce(ihs_to_gw_transmission_strength < -150 OR ihs_to_gw_transmission_strength > 50, false)::BIGINT END), 0)
          AS range_violations
-FROM p GROUP BY file_name"""
+FROM p RIGHT JOIN (SELECT DISTINCT file_name FROM reading_lines) files USING (file_name) GROUP BY file_name"""
 
 CSV_SCAN_FALLBACK_SQL = f"""WITH {_CSV_PARSED},
 f AS (SELECT DISTINCT file_name, regexp_replace(file_name, '^backup_', '') AS logical_file FROM reading_lines),

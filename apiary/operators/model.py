@@ -32,7 +32,9 @@ class NotFittedError(RuntimeError):
 
 def forest_params(settings: ForestSettings, n_features: int) -> dict:
     """MLlib parameters for the settings; unlimited depth maps to MLlib's maximum (30)."""
-    depth = MLLIB_MAX_DEPTH if settings.max_depth is None else min(int(settings.max_depth), MLLIB_MAX_DEPTH)
+    depth = MLLIB_MAX_DEPTH if settings.max_depth is None else int(settings.max_depth)
+    if depth > MLLIB_MAX_DEPTH:
+        raise ValueError(f"max_depth {depth} is above {MLLIB_MAX_DEPTH}, the deepest tree MLlib grows")
     tried = settings.max_features or max(1, int(math.floor(math.sqrt(n_features))))
     return {
         "numTrees": int(settings.n_estimators),

@@ -1,23 +1,27 @@
 """Where jobs keep their working files, and how intermediate results are materialised.
 
 Jobs that persist state, models or stream progress need a shared folder every executor
-can reach.  It comes from the session's ``spark.checkpoint.dir``; the library never
-picks a machine-local folder on its own.
+can reach.  It comes from the session's ``spark.checkpoint.dir``.  Only a session that runs
+on this machine alone, with the setting unset, gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (error if unset)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (on a cluster, an error if unset)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="apiary-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

@@ -203,23 +203,25 @@ def scan_with_fallback(lines: DataFrame, requested: list[str] | None = None, col
     return accepted, rejected
 
 
-def quality_by_file(parsed: DataFrame, columns=READING_COLUMNS, rules=()) -> DataFrame:
-    """Per file: data, accepted and rejected lines, null cells and range violations.
+def quality_by_file(lines: DataFrame, parsed: DataFrame, columns=READING_COLUMNS, rules=()) -> DataFrame:
+    """Per file of ``lines``: data, accepted and rejected lines, null cells and range violations.
 
     ``parsed`` is :func:`parse_lines` output; nulls and violations count accepted lines only.
+    A file without data lines has zeros.
     """
     from apiary.functions.columns import outside
 
     acc = F.col("accepted")
     nulls = sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0).cast("long"))
     viol = sum((outside(F.col(c), lo, hi).cast("long") for c, lo, hi in rules if c in columns), F.lit(0).cast("long"))
-    return parsed.groupBy("file_name").agg(
+    counts = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(acc).alias("accepted_lines"),
         F.count_if(~acc).alias("rejected_lines"),
         F.coalesce(F.sum(F.when(acc, nulls)), F.lit(0)).cast("long").alias("null_cells"),
         F.coalesce(F.sum(F.when(acc, viol)), F.lit(0)).cast("long").alias("range_violations"),
     )
+    return lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

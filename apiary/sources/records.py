@@ -10,7 +10,7 @@ Bodies are parsed once into Spark's VARIANT type, which keeps each value's JSON
 * the five other text fields may be absent, null or a string, kept unchanged.
 
 Anything else, or a body that is not a JSON object, rejects the row with a reason.  A
-bad row never fails the batch; unknown fields are ignored.
+bad row never fails the batch; unknown fields are ignored, repeated or not.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ TEXT_FIELDS = tuple(f for f in RECORD_FIELDS if f not in NUMERIC_FIELDS + ("sens
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 _INTEGRAL_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 
 
@@ -41,10 +41,11 @@ def _is_number(kind: Column) -> Column:
 def _sensor_id(v: Column) -> tuple[Column, Column]:
     kind = _kind(v, "sensor_id")
     as_str = F.try_variant_get(v, "$.sensor_id", "string")
-    # A number is integral when its exact text is digits with at most a zero fraction.
+    # Digits with at most a zero fraction convert exactly; other forms, like 1e7, by value.
+    number = F.try_variant_get(v, "$.sensor_id", "double")
     from_number = F.when(
         as_str.rlike(_INTEGRAL_NUMBER_TEXT), F.regexp_replace(as_str, r"\.0+$", "").try_cast("bigint")
-    )
+    ).when((number == F.rint(number)) & (F.abs(number) < 2.0**63), number.try_cast("bigint"))
     from_text = F.when(as_str.rlike(_INTEGER_TEXT), as_str.try_cast("bigint"))
     value = F.when(_is_number(kind), from_number).when(kind == "STRING", from_text)
     error = (
@@ -86,6 +87,8 @@ def _text(v: Column, field: str) -> tuple[Column, Column]:
 
 def parse_records(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns, then accepted, error and the ten typed fields (NULL when rejected)."""
+    # A repeated field must not spoil the record: its last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col(body))
     parsed = df.select(*keep, v.alias("__v"))
     v = F.col("__v")

@@ -14,23 +14,25 @@ from apiary.operators.split import SplitError, assign_split, quotas, validation_
 from apiary.plans.features import FeatureBuilder, FittedFeatures
 from apiary.sources.records import parse_records
 
-# Six hive readings made up for the test (three sensors, one gap per measure).
-SIX = "row_id bigint, sensor_id bigint, temperature_sensor double, temperature_gateway double, ihs_to_gw_transmission_strength double, size string"
-SIX_ROWS = [
-    (1, 1, 20.0, 18.0, 5.0, "S"),
-    (2, 1, 22.0, None, 7.0, "S"),
-    (3, 2, 30.0, 28.0, 12.0, "M"),
-    (4, 2, None, 30.0, 15.0, "M"),
-    (5, 3, 25.0, 23.0, None, "L"),
-    (6, 3, 26.0, 24.0, 10.0, "L"),
+# Readings invented for these tests: a warm, a cool and a mild hive, with one gap per measure.
+HIVE_COLUMNS = "row_id bigint, sensor_id bigint, temperature_sensor double, temperature_gateway double, ihs_to_gw_transmission_strength double, size string"
+HIVE_ROWS = [
+    (101, 41, 31.5, 12.0, -60.0, "L"),
+    (102, 41, None, 14.5, -64.0, "L"),
+    (103, 41, 30.0, 13.0, None, "M"),
+    (104, 57, 18.0, 9.5, 11.0, "S"),
+    (105, 57, 19.5, None, 14.0, "S"),
+    (106, 57, 18.0, 8.0, 8.0, "S"),
+    (107, 63, 24.0, 11.0, -71.0, "M"),
+    (108, 63, 27.0, 16.0, -76.0, "M"),
 ]
 
 
-def six(spark, nan=False):
-    rows = SIX_ROWS
+def hives(spark, nan=False):
+    rows = HIVE_ROWS
     if nan:
         rows = [tuple(float("nan") if v is None else v for v in r) for r in rows]
-    return spark.createDataFrame(rows, SIX)
+    return spark.createDataFrame(rows, HIVE_COLUMNS)
 
 
 def approx(a, b, tol=1e-6):
@@ -38,15 +40,15 @@ def approx(a, b, tol=1e-6):
 
 
 def test_mean_fill_values(spark):
-    fill = fit_fill_values(six(spark), numeric=["temperature_sensor", "temperature_gateway", "ihs_to_gw_transmission_strength"])
-    assert approx(fill.values["temperature_sensor"], 24.6)
-    assert approx(fill.values["temperature_gateway"], 24.6)
-    assert approx(fill.values["ihs_to_gw_transmission_strength"], 9.8)
+    fill = fit_fill_values(hives(spark), numeric=["temperature_sensor", "temperature_gateway", "ihs_to_gw_transmission_strength"])
+    assert approx(fill.values["temperature_sensor"], 24.0)
+    assert approx(fill.values["temperature_gateway"], 12.0)
+    assert approx(fill.values["ihs_to_gw_transmission_strength"], -34.0)
 
 
 def test_median_fill_values_and_integer_median(spark):
-    fill = fit_fill_values(six(spark), numeric=["temperature_sensor", "temperature_gateway", "ihs_to_gw_transmission_strength"], strategy="median")
-    assert fill.values == {"temperature_sensor": 25.0, "temperature_gateway": 24.0, "ihs_to_gw_transmission_strength": 10.0}
+    fill = fit_fill_values(hives(spark), numeric=["temperature_sensor", "temperature_gateway", "ihs_to_gw_transmission_strength"], strategy="median")
+    assert fill.values == {"temperature_sensor": 24.0, "temperature_gateway": 12.0, "ihs_to_gw_transmission_strength": -60.0}
     ints = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "x bigint")
     f2 = fit_fill_values(ints, numeric=["x"], strategy="median")
     out = apply_fill_values(ints, f2, numeric=["x"], fallback="row").collect()
@@ -66,44 +68,46 @@ def test_mode_ties_to_smallest_and_unknown(spark):
 
 
 def test_nan_reads_as_null(spark):
-    a = FeatureBuilder().fit(six(spark))[1].orderBy("row_id").collect()
-    b = FeatureBuilder().fit(six(spark, nan=True))[1].orderBy("row_id").collect()
+    a = FeatureBuilder().fit(hives(spark))[1].orderBy("row_id").collect()
+    b = FeatureBuilder().fit(hives(spark, nan=True))[1].orderBy("row_id").collect()
     for x, y in zip(a, b):
         for k in x.asDict():
             vx, vy = x[k], y[k]
             assert vx == vy or (isinstance(vx, float) and approx(vx, vy)), k
 
 
-def test_six_readings_features(spark):
-    state, table = FeatureBuilder().fit(six(spark))
+def test_features_of_three_hives(spark):
+    state, table = FeatureBuilder().fit(hives(spark))
     rows = {r["row_id"]: r for r in table.collect()}
-    assert len(rows) == 6
-    assert approx(state.trims[0].lower, 21.0) and approx(state.trims[0].upper, 27.3)
-    r1, r3, r5 = rows[1], rows[3], rows[5]
-    assert approx(r1["temperature_sensor_mean"], 21) and approx(r1["temperature_sensor_range"], 2)
-    assert approx(r1["temperature_gateway_mean"], 21.3) and approx(r1["temperature_gateway_std"], 4.666905)
-    assert approx(r3["temperature_sensor_mean"], 27.3) and approx(r3["temperature_sensor_std"], 3.818377)
-    assert approx(r3["ihs_to_gw_transmission_strength_mean_by_sensor"], 13.5)
-    assert r3["ihs_to_gw_transmission_strength_high_signal"] == 1 and r1["ihs_to_gw_transmission_strength_high_signal"] == 0
-    assert approx(r5["ihs_to_gw_transmission_strength_mean_by_sensor"], 9.9)
-    assert approx(r5["ihs_to_gw_transmission_strength_deviation_from_sensor_mean"], 0.1)
+    assert sorted(rows) == list(range(101, 109))
+    assert approx(state.trims[0].lower, 18.5) and approx(state.trims[0].upper, 28.5)
+    warm, cool, faint = rows[101], rows[105], rows[106]
+    # The gap of the warm hive is filled with the mean of all readings, 24.
+    assert approx(warm["temperature_sensor_mean"], 28.5) and approx(warm["temperature_sensor_range"], 7.5)
+    assert approx(warm["temperature_sensor_std"], math.sqrt(15.75))
+    assert approx(warm["temperature_gateway_mean"], 39.5 / 3) and approx(cool["temperature_gateway_mean"], 29.5 / 3)
+    assert approx(warm["ihs_to_gw_transmission_strength_mean_by_sensor"], -158 / 3)
+    assert approx(cool["temperature_sensor_std"], math.sqrt(0.75))
+    assert approx(cool["ihs_to_gw_transmission_strength_mean_by_sensor"], 11.0)
+    assert approx(cool["ihs_to_gw_transmission_strength_deviation_from_sensor_mean"], 3.0)
+    assert cool["ihs_to_gw_transmission_strength_high_signal"] == 1 and faint["ihs_to_gw_transmission_strength_high_signal"] == 0
     assert state.features[0] == "temperature_sensor_mean" and len(state.features) == 14
 
 
 def test_apply_unseen_sensor_batch_and_row_fallback(spark):
-    state, _ = FeatureBuilder().fit(six(spark))
+    state, _ = FeatureBuilder().fit(hives(spark))
     batch = spark.createDataFrame(
-        [(10, 1, 21.0, 20.0, 6.0, "S"), (11, 2, 29.0, 29.0, 14.0, "M"), (12, 99, 25.0, 25.0, 9.0, "L")], SIX
+        [(201, 41, 29.0, 12.5, -61.0, "L"), (202, 57, 18.5, 9.0, 12.0, "S"), (203, 7007, 26.0, 13.0, -50.0, "M")], HIVE_COLUMNS
     )
     by_batch = {r["row_id"]: r for r in state.transform(batch, fallback="batch").collect()}
     by_row = {r["row_id"]: r for r in state.transform(batch, fallback="row").collect()}
-    assert approx(by_batch[12]["temperature_sensor_mean"], 24.15)
-    assert by_row[12]["temperature_sensor_mean"] == 0.0
-    assert approx(by_row[10]["temperature_sensor_mean"], 21.0)
+    assert approx(by_batch[203]["temperature_sensor_mean"], 23.5)
+    assert by_row[203]["temperature_sensor_mean"] == 0.0
+    assert approx(by_row[201]["temperature_sensor_mean"], 28.5)
 
 
 def test_one_row_sensor_and_null_key(spark):
-    df = spark.createDataFrame([(1, 1, 20.0, 18.0, 5.0, "S"), (2, None, 22.0, 19.0, 7.0, "S"), (3, 2, 30.0, 28.0, 12.0, "M"), (4, 2, 31.0, 29.0, 12.0, "M")], SIX)
+    df = spark.createDataFrame([(1, 1, 23.5, 14.0, -55.0, "S"), (2, None, 21.0, 12.0, -57.0, "S"), (3, 2, 33.0, 15.5, -80.0, "M"), (4, 2, 34.0, 16.0, -82.0, "M")], HIVE_COLUMNS)
     builder = FeatureBuilder()
     _, stats, joined = builder.engineer_fit(df)
     s = {r["sensor_id"]: r for r in stats.collect()}
@@ -183,12 +187,13 @@ def test_published_matrix_metrics(spark):
 
 
 def test_range_report_and_examples(spark):
-    df = spark.createDataFrame([(1, 5.0), (2, 25.0), (3, 35.0), (4, None), (5, float("nan")), (6, 30.0)], "row_id bigint, temperature_sensor double")
-    rules = [("temperature_sensor", 10.0, 30.0), ("absent", 0.0, 1.0)]
+    rows = [(11, -9.5), (12, 20.0), (13, 45.0), (14, 61.0), (15, float("nan")), (16, None), (17, -5.0)]
+    df = spark.createDataFrame(rows, "row_id bigint, temperature_gateway double")
+    rules = [("temperature_gateway", -5.0, 45.0), ("absent", 0.0, 1.0)]
     rep = q.range_report(df, rules).collect()
-    assert [(r["column_name"], r["violations"]) for r in rep] == [("temperature_sensor", 2)]
+    assert [(r["column_name"], r["violations"]) for r in rep] == [("temperature_gateway", 2)]
     ex = q.range_violation_examples(df, rules, "row_id").orderBy("rank").collect()
-    assert [(r["row_id"], r["value"]) for r in ex] == [(1, 5.0), (3, 35.0)]
+    assert [(r["row_id"], r["value"]) for r in ex] == [(11, -9.5), (14, 61.0)]
 
 
 def test_null_profile_counts_nan(spark):
@@ -232,15 +237,24 @@ def test_records_accept_and_reject(spark):
     assert all(got[i]["error"] for i in (0, 1, 3, 4, 5, 6)) and got[1]["sensor_id"] is None
 
 
+def test_record_ids_and_repeated_fields(spark):
+    # Made-up request bodies.
+    ids = {"1e7": 10**7, "1.2E8": 12 * 10**7, "1.5e0": None, '"7\\n"': None, '"-7"': -7, "9007199254740993": 9007199254740993, "1e30": None}
+    bodies = [f'{{"sensor_id": {i}, "timestamp": "t", "note": 1, "note": 2}}' for i in ids]
+    rows = parse_records(spark.createDataFrame([(b,) for b in bodies], "body string"), keep=("body",)).collect()
+    assert {r["body"]: r["sensor_id"] for r in rows} == dict(zip(bodies, ids.values()))
+    assert [r["accepted"] for r in rows] == [i is not None for i in ids.values()]
+
+
 def test_state_round_trip(spark, scratch):
-    state, _ = FeatureBuilder().fit(six(spark))
+    state, _ = FeatureBuilder().fit(hives(spark))
     path = f"{scratch}/state"
     state.save(path)
     other = spark.newSession()
     loaded = FittedFeatures.load(other, path)
-    batch = spark.createDataFrame([(10, 1, 21.0, 20.0, 6.0, "S"), (12, 99, None, 25.0, 9.0, "L")], SIX)
+    batch = spark.createDataFrame([(10, 1, 21.0, 20.0, 6.0, "S"), (12, 99, None, 25.0, 9.0, "L")], HIVE_COLUMNS)
     a = sorted(state.transform(batch).collect())
-    b = sorted(loaded.transform(other.createDataFrame(batch.collect(), SIX)).collect())
+    b = sorted(loaded.transform(other.createDataFrame(batch.collect(), HIVE_COLUMNS)).collect())
     assert a == b
     with pytest.raises(FileNotFoundError):
         FittedFeatures.load(spark, f"{scratch}/absent")

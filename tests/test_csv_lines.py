@@ -33,7 +33,8 @@ def test_parse_quoting_tokens_and_rejections(spark):
             '13,t,2,S,"unclosed',
         ],
     }
-    parsed = csv.parse_lines(lines_df(spark, files))
+    lines = lines_df(spark, {**files, "empty.csv": [HEADER]})
+    parsed = csv.parse_lines(lines)
     acc, rej = csv.split_parsed(parsed)
     got = {r["line_no"]: r for r in acc.collect()}
     assert sorted(got) == [2, 3, 9]
@@ -45,7 +46,8 @@ def test_parse_quoting_tokens_and_rejections(spark):
     reasons = {r["line_no"]: r["reason"] for r in rej.collect()}
     assert sorted(reasons) == [6, 7, 8, 10]
     assert "cells" in reasons[7] and "temperature_sensor" in reasons[6]
-    quality = csv.quality_by_file(parsed, READING_COLUMNS, RANGE_RULES).collect()[0]
+    empty, quality = csv.quality_by_file(lines, parsed, READING_COLUMNS, RANGE_RULES).orderBy("data_lines").collect()
+    assert tuple(empty) == ("empty.csv", 0, 0, 0, 0, 0)  # a file with a header only
     assert (quality["data_lines"], quality["accepted_lines"], quality["rejected_lines"]) == (7, 3, 4)
 
 
