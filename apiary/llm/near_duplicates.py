@@ -11,9 +11,10 @@ any alignment of similar texts allows lie outside the band and are skipped.  Tex
 duplicates when the aligned windows are ``SIMILAR`` or more of all windows of both.
 
 Groups of candidates are never paired up in full.  Texts with equal words are one node from
-the start.  In each group, the text that agrees with most others anywhere is the hub; every
-text meets the hub, and the hub's class meets the best text of another class.  Rounds go
-on, with other hubs, in groups that still hold several classes, until one links nothing.
+the start.  First, every text of a group meets its hub, the text that agrees with most
+others anywhere.  In groups that still hold several classes, every text then meets ``HUBS``
+more, drawn anew in each of ``DRAWS`` rounds, so a group of up to that many texts is
+compared nearly in full.
 
 Defined results: texts with equal words are near duplicates, those without words too; a
 text of fewer than five words has one window; a NULL text is empty; a class is named by its
@@ -39,6 +40,8 @@ WINDOW = 5
 SIMILAR = 0.8
 SKETCHES = 12
 MINIMA = 3
+HUBS = 8
+DRAWS = 3
 CHUNK = 200_000  # words handled at once
 NONE = np.uint64(2**64 - 1)
 
@@ -163,18 +166,18 @@ def _hashes(column: str) -> Column:
     return F.transform(column, lambda w: F.hash(w))
 
 
-def _pairs(groups: DataFrame, similar: float) -> DataFrame:
-    """(hub, key) to compare, given rows of (bucket, key, windows, score, component)."""
-    groups = groups.withColumn("self", F.struct("score", "component", "key", "windows"))
-    first = groups.groupBy("bucket").agg(F.max("self").alias("first"))
-    groups = groups.join(first, "bucket")
-    second = groups.where("component <> first.component").groupBy("bucket").agg(F.max("self").alias("second"))
-    hub = F.when(F.col("component") == F.col("first.component"), F.col("second")).otherwise(F.col("first"))
-    pairs = groups.join(second, "bucket").select("key", "windows", hub.alias("hub"))
+def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame:
+    """Pairs (a, b) of texts in different classes, one of them a hub of their group.
+
+    ``groups`` has rows of (bucket, key, windows, score, component).
+    """
+    mixed = groups.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    groups = groups.join(mixed.select("bucket"), "bucket")
+    slot = F.pmod(F.xxhash64(F.lit(turn), "key"), F.lit(hubs))
+    best = groups.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("score", "key", "component", "windows")).alias("hub"))
     shorter, longer = F.least("windows", "hub.windows"), F.greatest("windows", "hub.windows")
-    pairs = pairs.where(shorter >= longer * similar)
-    # The text with the better score goes first, so that a pair has one form.
-    return pairs.select(F.col("hub.key").alias("hub"), "key").distinct()
+    pairs = groups.join(best, "bucket").where((F.col("component") != F.col("hub.component")) & (shorter >= longer * similar))
+    return pairs.select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -202,23 +205,20 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words"))
     bodies = stored(bodies.mapInArrow(_shorten, "key binary, words binary").dropDuplicates(["key"]), "near-bodies")
 
-    links, tried, turn = None, None, 0
+    links = tried = None
     components = scores.select("key", F.col("key").alias("component"))
-    while True:
-        # The first hubs are the most central texts; later ones are drawn anew each round.
-        score = F.col("score") if turn == 0 else F.xxhash64(F.lit(turn), "key")
-        members = scores.join(components, "key", "left").select("key", score.alias("score"), F.coalesce("component", "key").alias("component"))
-        pairs = _pairs(groups.join(members, "key"), similar)
-        pairs = pairs if tried is None else pairs.join(tried, ["hub", "key"], "left_anti").join(tried.toDF("key", "hub"), ["hub", "key"], "left_anti")
-        pairs = stored(pairs, "near-pairs")
-        both = pairs.join(bodies.toDF("hub", "hub_words"), "hub").join(bodies, "key").select("hub", "key", "hub_words", "words")
-        new = stored(both.mapInArrow(_verify(similar), "hub binary, key binary"), "near-links")
-        if new.limit(1).count() == 0:
-            break
+    for turn in range(DRAWS + 1):
+        members = scores.join(components, "key", "left").select("key", "score", F.coalesce("component", "key").alias("component"))
+        pairs = _pairs(groups.join(members, "key"), HUBS if turn else 1, turn, similar)
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        both = pairs.join(bodies.toDF("a", "a_words"), "a").join(bodies.toDF("b", "b_words"), "b").select("a", "b", "a_words", "b_words")
+        new = stored(both.mapInArrow(_verify(similar), "a binary, b binary"), "near-links")
         tried = pairs if tried is None else tried.union(pairs)
-        links = new if links is None else links.union(new)
-        components = connected_components(links.toDF("a", "b"))
-        turn += 1
+        if new.limit(1).count():
+            links = new if links is None else links.union(new)
+            components = connected_components(links)
+        elif turn:
+            break
 
     classes = texts.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
     named = classes.groupBy("component").agg(F.min("name").alias("class"), F.sum("copies").alias("class_size"))
