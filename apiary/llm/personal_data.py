@@ -138,8 +138,12 @@ def _written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of strict forms and all found spans of every document."""
     rows = find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [_count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return rows.select("doc_id", *counts, F.sha2(_written("strict"), 256).alias("base_sha256"), _written("spans").alias("spans"))

@@ -1,7 +1,9 @@
+import hashlib
+import os
 import random
 import re
 
-from apiary.llm.personal_data import find_personal_data, strict_spans
+from apiary.llm.personal_data import KINDS, find_personal_data, personal_data_spans, strict_spans
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -53,3 +55,15 @@ def test_contexts_find_loose_identifiers(spark):
 def test_odd_rows(odd_docs, no_docs):
     assert find_personal_data(odd_docs).count() == len(ODD_TEXTS)
     assert find_personal_data(no_docs).count() == 0
+
+
+def test_every_document_equals_plain_search(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    rows = personal_data_spans(spark, tables).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        spans = plain_search(texts[r["doc_id"]])
+        assert [r[f"n_{name}"] for name in KINDS] == [sum(s[1] == k for s in spans) for k in range(4)]
+        written = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
