@@ -132,6 +132,8 @@ class ForestSettings:
     ``max_features=None`` means the square root of the feature count, rounded down.
     ``min_samples_split`` has no MLlib counterpart and is kept only for the record.
     ``max_bins`` is MLlib's number of candidate thresholds per feature.
+    ``class_weight`` is None, ``"balanced"`` or a weight per label; ``criterion`` is
+    ``"gini"`` or ``"entropy"``; ``max_samples`` is the share of rows drawn for each tree.
     """
 
     n_estimators: int = 100
@@ -141,6 +143,10 @@ class ForestSettings:
     random_state: int = 42
     max_features: int | None = None
     max_bins: int = 32
+    class_weight: str | dict | None = None
+    criterion: str = "gini"
+    bootstrap: bool = True
+    max_samples: float | None = None
 
     def as_record(self) -> dict:
         return {
@@ -181,7 +187,8 @@ class TrainSettings:
 
 
 # Forest settings accepted from a configuration; anything else is rejected.
-_FOREST_KEYS = {"n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "random_state", "max_features", "max_bins", "n_jobs"}
+_FOREST_KEYS = {"n_estimators", "max_depth", "min_samples_split", "min_samples_leaf", "random_state", "max_features", "max_bins", "n_jobs",
+                "class_weight", "criterion", "bootstrap", "max_samples"}
 
 
 def settings_from_config(config: dict) -> TrainSettings:

@@ -23,7 +23,7 @@ from apiary.operators.features import add_ranges, clip_columns, select_features
 from apiary.operators.impute import apply_fill_values, fit_fill_values
 from apiary.operators.quantiles import approx_quantiles, exact_quantiles
 from apiary.operators.stats import lookup_join, sensor_statistics
-from apiary.plans.features import FeatureBuilder, FittedFeatures, STAT_ROWS
+from apiary.plans.features import FeatureBuilder, FittedFeatures, STAT_ROWS, save_trims
 from apiary.plans.fixed_band import band_filter, fixed_band_features, fixed_band_joined
 from apiary.session import materialize, new_run_dir
 from apiary.sources.tables import read_table
@@ -251,8 +251,9 @@ def quantile_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
         trim_rules=(("temperature_sensor_mean", 0.01, 0.99), ("temperature_gateway_mean", 0.01, 0.99))
     )
     builder = FeatureBuilder(settings)
-    _, stats, joined = builder.engineer_fit(read_table(spark, tables_dir, "readings"))
-    kept, _ = builder.trim(joined, stats)
+    fill, stats, joined = builder.engineer_fit(read_table(spark, tables_dir, "readings"))
+    kept, trims = builder.trim(joined, stats, fill.rows)
+    save_trims(spark, trims, new_run_dir(spark, "trim-records"))
     return kept.select(ROW_ID, "temperature_sensor_mean", "temperature_gateway_mean")
 
 
@@ -339,8 +340,9 @@ def fit_readings(spark: SparkSession, tables_dir: str, settings: FeatureSettings
 
 
 def features_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled fourteen-feature training table learned from readings."""
-    _, table = fit_readings(spark, tables_dir)
+    """The labelled fourteen-feature training table learned from readings; keeps the fitted state."""
+    state, table = fit_readings(spark, tables_dir)
+    state.save(new_run_dir(spark, "feature-state"))
     return table
 
 
@@ -367,7 +369,8 @@ def select_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "readings")
     if LABEL not in df.columns:
         raise ValueError(f"label column {LABEL!r} is absent")
-    _, _, joined = FeatureBuilder().engineer_fit(df)
+    # Names follow from the columns and types alone, so a table without rows gives them.
+    _, _, joined = FeatureBuilder().engineer_fit(spark.createDataFrame([], df.schema))
     feats = select_features(joined, FEATURE_CANDIDATES)
     return spark.createDataFrame(list(enumerate(feats, start=1)), "position int, feature string")
 

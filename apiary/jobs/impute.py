@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apiary.config import MEASURES, ROW_ID
 from apiary.functions.columns import missing, nan_to_null
 from apiary.operators.impute import apply_fill_values, approx_medians, fit_fill_values
+from apiary.session import new_run_dir
 from apiary.sources.tables import read_table
 
 TEXT_COLUMNS = (
@@ -92,6 +93,7 @@ def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings' three measures with gaps filled by the column mean."""
     df = nan_to_null(read_table(spark, tables_dir, "readings"))
     fill = fit_fill_values(df, numeric=list(MEASURES), strategy="mean")
+    fill.save(spark, new_run_dir(spark, "fill-values"))
     return apply_fill_values(df, fill, numeric=list(MEASURES), fallback="row").select(ROW_ID, *MEASURES)
 
 
@@ -99,6 +101,7 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings' three measures with gaps filled by the exact interpolated median."""
     df = nan_to_null(read_table(spark, tables_dir, "readings"))
     fill = fit_fill_values(df, numeric=list(MEASURES), strategy="median")
+    fill.save(spark, new_run_dir(spark, "fill-values"))
     return apply_fill_values(df, fill, numeric=list(MEASURES), fallback="row").select(ROW_ID, *MEASURES)
 
 
@@ -106,6 +109,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five text columns with gaps filled by the most frequent value (ties: smallest)."""
     df = read_table(spark, tables_dir, "readings")
     fill = fit_fill_values(df, text=list(TEXT_COLUMNS))
+    fill.save(spark, new_run_dir(spark, "fill-values"))
     return apply_fill_values(df, fill, text=list(TEXT_COLUMNS), fallback="row").select(ROW_ID, *TEXT_COLUMNS)
 
 

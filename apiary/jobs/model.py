@@ -16,10 +16,11 @@ from apiary.operators.model import ForestModel, fit_forest
 from apiary.operators.split import assign_split, sample_rows
 from apiary.sources.fs import list_names
 from apiary.sources.model_store import version_dir
-from apiary.plans.evaluate import evaluate, load_version
+from apiary.plans import drift
+from apiary.plans.evaluate import accuracy_by_day, evaluate, load_version
 from apiary.plans.features import FittedFeatures
 from apiary.plans.fixed_band import fixed_band_features
-from apiary.plans.score import Scorer, split_requests
+from apiary.plans.score import Scorer, split_requests, strength_by_sensor
 from apiary.plans.train import model_for, train
 from apiary.session import checkpoint_root, materialize, new_run_dir, spread
 from apiary.sources.tables import read_table
@@ -105,13 +106,34 @@ def evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate(spark, read_table(spark, tables_dir, "eval_readings"), root, version)
 
 
-def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch-score every accepted scoring request with the newest model of these readings."""
+def _scored_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """Scores of all accepted requests, and the model's classes; rejected ones are set aside."""
     root, version = _model_for_readings(spark, tables_dir)
     scorer = Scorer(spark, root, version)
     accepted, rejected = split_requests(read_table(spark, tables_dir, "score_requests"))
     rejected.write.parquet(new_run_dir(spark, "rejected-requests"))
-    return scorer.score(accepted)
+    return scorer.score(accepted), scorer.model.classes
+
+
+def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch-score every accepted scoring request with the newest model of these readings."""
+    return _scored_requests(spark, tables_dir)[0]
+
+
+def per_sensor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's majority strength and mean class probabilities over its scored requests."""
+    return strength_by_sensor(*_scored_requests(spark, tables_dir))
+
+
+def performance_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's accuracy on eval_readings day by day, with degraded days marked."""
+    root, version = _model_for_readings(spark, tables_dir)
+    return accuracy_by_day(spark, read_table(spark, tables_dir, "eval_readings"), root, version)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of eval_readings has moved from readings."""
+    return drift.feature_drift(read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "eval_readings"))
 
 
 def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apiary.config import KEY, LABEL, RANGE_RULES, READING_COLUMNS, REQUIRED_COLUMNS, ROW_ID
 from apiary.functions.columns import nan_to_null
 from apiary.operators import quality as q
+from apiary.session import new_run_dir
 from apiary.sources.tables import read_table
 
 REQUIRED_COLUMNS_SQL = """WITH rules(position, column_name) AS (VALUES
@@ -21,9 +22,16 @@ FROM (VALUES ('readings'), ('eval_readings')) t(table_name) CROSS JOIN rules r""
 
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether readings and eval_readings have each required column, in rule order."""
+    """Whether readings and eval_readings have each required column, in rule order.
+
+    The report is written first; then an absent column stops the run.
+    """
     tables = {n: read_table(spark, tables_dir, n) for n in ("readings", "eval_readings")}
-    return q.required_columns_report(spark, tables, REQUIRED_COLUMNS)
+    report = q.required_columns_report(spark, tables, REQUIRED_COLUMNS)
+    report.coalesce(1).write.parquet(new_run_dir(spark, "required-columns"))
+    for table in tables.values():
+        q.check_required_columns(table, REQUIRED_COLUMNS)
+    return report
 
 
 def _nulls_sql() -> str:

@@ -11,6 +11,7 @@ from apiary.plans.fixed_band import fixed_band_features
 from apiary.operators import evaluation as ev
 from apiary.operators.split import assign_split, sample_rows
 from apiary.sources.run_history import latest_successful_train, metrics_check
+from apiary.session import new_run_dir
 from apiary.sources.tables import read_table
 
 # Largest-remainder quotas in exact integer arithmetic (validation total = ceil(n / 5)).
@@ -27,9 +28,18 @@ FROM q"""
 
 
 def training_split(spark: SparkSession, tables_dir: str, seed: int = 42, test_size: float = 0.2):
-    """The fitted training table with a stratified ``split`` column, and the split sizes."""
+    """Row id, label and side of every row of the fitted training table, and the split sizes."""
     _, table = fit_readings(spark, tables_dir)
-    return assign_split(table, ROW_ID, LABEL, test_size=test_size, seed=seed, stratify=True)
+    split, sizes = assign_split(table, ROW_ID, LABEL, test_size=test_size, seed=seed, stratify=True)
+    return kept_assignment(split.select(ROW_ID, LABEL, "split")), sizes
+
+
+def kept_assignment(split: DataFrame) -> DataFrame:
+    """Write the side of every row for later training, and read it back."""
+    spark = split.sparkSession
+    path = new_run_dir(spark, "split-assignment")
+    split.write.parquet(path)
+    return spark.read.schema(split.schema).parquet(path)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +162,7 @@ def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per side of the unstratified seed-42 split of the older recipe's table."""
     table = fixed_band_features(read_table(spark, tables_dir, "readings"))
     split, _ = assign_split(table, ROW_ID, None, test_size=0.2, seed=42, stratify=False)
-    return split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    return kept_assignment(split.select(ROW_ID, "split")).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # Accuracy and macro F1 recomputed from each stored row-major confusion array.

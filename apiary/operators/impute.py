@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.functions.columns import is_floating, missing, nan_as_null
@@ -43,6 +43,15 @@ class FillValues:
     def from_record(cls, rec: dict) -> "FillValues":
         return cls(dict(rec.get("values", {})), dict(rec.get("gaps", {})), rec.get("strategy", "mean"), rec.get("rows"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per stored value: column_name, fill_number or fill_text, and gaps."""
+        rows = []
+        for name, value in self.values.items():
+            text = isinstance(value, str)
+            rows.append((name, None if text else value, value if text else None, self.gaps[name]))
+        table = spark.createDataFrame(rows, "column_name string, fill_number double, fill_text string, gaps bigint")
+        table.coalesce(1).write.parquet(path)
+
 
 def _numeric_value(name: str) -> Column:
     return F.avg(nan_as_null(F.col(name).cast("double")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +24,7 @@ from apiary.config import ForestSettings
 MLLIB_MAX_DEPTH = 30
 _VEC = "__features"
 _IDX = "__label_index"
+_WEIGHT = "__row_weight"
 
 
 class NotFittedError(RuntimeError):
@@ -43,14 +44,25 @@ def forest_params(settings: ForestSettings, n_features: int) -> dict:
         "featureSubsetStrategy": str(int(tried)),
         "seed": int(settings.random_state),
         "maxBins": int(settings.max_bins),
-        "impurity": "gini",
-        "bootstrap": True,
+        "impurity": {"log_loss": "entropy"}.get(settings.criterion, settings.criterion),
+        "bootstrap": bool(settings.bootstrap),
+        "subsamplingRate": 1.0 if settings.max_samples is None else float(settings.max_samples),
         # Node statistics of more tree nodes per pass over the data: fewer passes.
         "maxMemoryInMB": 1024,
         "cacheNodeIds": False,
     }
 
 
+def class_weights(counts: dict, class_weight: str | dict) -> dict:
+    """Weight per class: given ones (1 where absent), or the inverse of its share for ``balanced``."""
+    if class_weight == "balanced":
+        rows = sum(counts.values())
+        return {c: rows / (len(counts) * n) for c, n in counts.items()}
+    if not isinstance(class_weight, dict):
+        raise ValueError(f"unknown class_weight {class_weight!r}")
+    return {c: float(class_weight.get(c, 1.0)) for c in counts}
+
+
 @dataclass
 class ForestModel:
     """A fitted forest with its feature order and sorted class names."""
@@ -103,7 +115,7 @@ class ForestModel:
         meta = {
             "features": self.features,
             "classes": self.classes,
-            "settings": self.settings.as_record() | {"max_features": self.settings.max_features, "max_bins": self.settings.max_bins},
+            "settings": asdict(self.settings),
             **(metadata or {}),
         }
         spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.text(f"{path}/metadata")
@@ -124,7 +136,8 @@ class ForestModel:
 def fit_forest(train: DataFrame, features: list[str], label: str, settings: ForestSettings | None = None) -> ForestModel:
     """Fit on ``train`` only.  Classes are the sorted distinct labels of ``train``."""
     settings = settings or ForestSettings()
-    classes = sorted(r[0] for r in train.select(label).where(F.col(label).isNotNull()).distinct().collect())
+    counts = {r[0]: r[1] for r in train.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    classes = sorted(counts)
     if not classes:
         raise ValueError("no labelled rows to train on")
     cls_arr = F.array(*[F.lit(c) for c in classes])
@@ -137,5 +150,9 @@ def fit_forest(train: DataFrame, features: list[str], label: str, settings: Fore
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
     params = forest_params(settings, len(features))
+    if settings.class_weight is not None:
+        weights = class_weights(counts, settings.class_weight)
+        data = data.withColumn(_WEIGHT, F.element_at(F.array(*[F.lit(weights[c]) for c in classes]), (F.col(_IDX) + 1).cast("int")))
+        params["weightCol"] = _WEIGHT
     forest = RandomForestClassifier(featuresCol=_VEC, labelCol=_IDX, **params).fit(data)
     return ForestModel(forest, list(features), classes, settings)

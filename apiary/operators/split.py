@@ -7,7 +7,9 @@ Within a label, rows are ordered by a seeded 64-bit hash of the row id.
 Ranking a whole label with one window would send it to a single task.  Instead rows
 are counted per (label, hash bucket) - 16384 buckets from the top hash bits - the
 buckets wholly inside each quota are assigned from cumulative counts, and only the one
-boundary bucket per label is ranked.
+boundary bucket per label is ranked.  A boundary bucket of more than ``RANKED_ROWS`` rows
+is first divided by further hash bits.  The bucket counts, at most 16384 per label, are
+read by the Spark driver, so labels are expected to be classes and not free text.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from apiary.functions.hashing import seeded_order
 
-BUCKET_SHIFT = 50  # 64 - 50 = 14 bits: 16384 buckets
+BUCKET_BITS = 14  # 16384 buckets
+RANKED_ROWS = 1_000_000  # most rows that one task ranks
 TRAIN, VALIDATION = "train", "validation"
 
 
@@ -46,6 +49,34 @@ def quotas(counts: dict, test_size: float) -> dict:
     return base
 
 
+def _boundaries(buckets: dict, wanted: dict) -> dict:
+    """Per label the bucket that its quota ends in, the rows wanted of it and its size."""
+    found = {}
+    for label, sizes in buckets.items():
+        cum = 0
+        for b, size in sorted(sizes.items()):
+            if cum + size > wanted[label]:
+                found[label] = (b, wanted[label] - cum, size)
+                break
+            cum += size
+        else:
+            found[label] = (max(sizes) + 1, 0, 0)
+    return found
+
+
+def _per_label(values: dict) -> Column:
+    pairs = [F.lit(x) for item in values.items() for x in item]
+    return F.element_at(F.create_map(*pairs), F.col("__stratum"))
+
+
+def _bucket_counts(rows: DataFrame, shift: int) -> dict:
+    counted = rows.groupBy("__stratum", F.shiftright("__h", shift).alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    buckets: dict = {}
+    for r in counted.collect():
+        buckets.setdefault(r["__stratum"], {})[r["b"]] = r["n"]
+    return buckets
+
+
 def assign_split(
     df: DataFrame,
     row_id: str,
@@ -62,13 +93,10 @@ def assign_split(
     """
     key = F.lit("__all__") if (label is None or not stratify) else F.col(label)
     h = seeded_order(seed, row_id)
-    work = df.withColumns({"__stratum": key, "__h": h, "__b": F.shiftright(h, BUCKET_SHIFT)})
-    per_bucket = work.groupBy("__stratum", "__b").agg(F.count(F.lit(1)).alias("n")).collect()
-    counts: dict = {}
-    buckets: dict = {}
-    for r in per_bucket:
-        counts[r["__stratum"]] = counts.get(r["__stratum"], 0) + r["n"]
-        buckets.setdefault(r["__stratum"], []).append((r["__b"], r["n"]))
+    work = df.withColumns({"__stratum": key, "__h": h})
+    shift = 64 - BUCKET_BITS
+    buckets = _bucket_counts(work, shift)
+    counts = {label: sum(sizes.values()) for label, sizes in buckets.items()}
     if not counts:
         raise SplitError("nothing to split")
     if len(counts) == 1 and stratify and label is not None:
@@ -81,19 +109,18 @@ def assign_split(
         v = sum(q.values())
         if v < len(counts) or n - v < len(counts):
             raise SplitError("a side would have fewer rows than labels")
-    boundary, need = {}, {}
-    for s, items in buckets.items():
-        cum = 0
-        for b, c in sorted(items):
-            if cum + c > q[s]:
-                boundary[s], need[s] = b, q[s] - cum
-                break
-            cum += c
-        else:
-            boundary[s], need[s] = max(b for b, _ in items) + 1, 0
-    b_map = F.create_map(*[x for s in boundary for x in (F.lit(s), F.lit(boundary[s]))])
-    n_map = F.create_map(*[x for s in need for x in (F.lit(s), F.lit(need[s]))])
-    work = work.withColumns({"__cut": F.element_at(b_map, F.col("__stratum")), "__need": F.element_at(n_map, F.col("__stratum"))})
+    cuts = _boundaries(buckets, q)
+    while shift > BUCKET_BITS and max(size for _, _, size in cuts.values()) > RANKED_ROWS:
+        at_cut = F.shiftright("__h", shift) == _per_label({k: b for k, (b, _, _) in cuts.items()})
+        shift -= BUCKET_BITS
+        finer = _boundaries(_bucket_counts(work.where(at_cut), shift), {k: need for k, (_, need, _) in cuts.items()})
+        # A label without rows at its boundary keeps it, in finer units.
+        cuts = {k: finer.get(k, (b << BUCKET_BITS, 0, 0)) for k, (b, _, _) in cuts.items()}
+    work = work.withColumns({
+        "__b": F.shiftright("__h", shift),
+        "__cut": _per_label({k: b for k, (b, _, _) in cuts.items()}),
+        "__need": _per_label({k: need for k, (_, need, _) in cuts.items()}),
+    })
     rest = work.where(F.col("__b") != F.col("__cut")).withColumn(
         split_col, F.when(F.col("__b") < F.col("__cut"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
     )

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apiary.config import TrainSettings
+from apiary.config import TrainSettings, settings_from_config
+from apiary.functions.timestamps import utc_date, utc_instant
 from apiary.operators import evaluation as ev
 from apiary.operators import quality as q
 from apiary.operators.model import ForestModel
 from apiary.plans.features import FittedFeatures
 from apiary.session import materialize
 from apiary.sources import model_store as store
+from apiary.sources.csv_files import load_readings
 from apiary.sources.run_history import append_run
 
 
@@ -50,7 +52,10 @@ def evaluate(
     q.null_profile(batch).write.parquet(f"{reports}/null_profile")
     q.range_report(batch, s.range_rules).write.parquet(f"{reports}/range_check")
 
-    renamed = batch.withColumnRenamed(label, "__actual") if label in batch.columns else batch
+    if label in batch.columns:
+        renamed = batch.withColumnRenamed(label, "__actual")
+    else:
+        renamed = batch.withColumn("__actual", F.lit(None).cast("string"))
     feats = state.transform(renamed, fallback="batch", keep=("__actual",))
     pred = model.predict(feats)
     counts = materialize(
@@ -94,3 +99,40 @@ def evaluate(
         },
     )
     return result
+
+
+def evaluate_from_config(spark: SparkSession, config: dict, path: str, root: str, version: str | None = None) -> DataFrame:
+    """Evaluate the CSV file at ``path`` under the rules of a training configuration.
+
+    A missing file is replaced by its backup.  Rejected lines go to ``<root>/quarantine``.
+    The label counts as required only if the configuration lists it; without labels, all
+    rows are counted as unlabelled and the metrics are NULL.
+    """
+    settings = settings_from_config(config)
+    batch, rejected = load_readings(spark, [{"type": "csv", "path": path}])
+    batch = batch.withColumn(settings.features.row_id, F.xxhash64("file_name", "line_no")).drop("file_name", "line_no")
+    rejected.write.parquet(f"{root.rstrip('/')}/quarantine/{store.new_version()}")
+    return evaluate(spark, batch, root, version, settings)
+
+
+def accuracy_by_day(spark: SparkSession, batch: DataFrame, root: str, version: str | None = None,
+                    tolerance: float = 0.05, label: str = "size") -> DataFrame:
+    """Accuracy of the saved model per UTC day of labelled readings, beside its validation accuracy.
+
+    A day is degraded when its accuracy is more than ``tolerance`` below the validation's.
+    Degraded days are also written, with the model version, to ``<root>/alerts``.
+    """
+    version, state, model, meta = load_version(spark, root, version)
+    rows = batch.withColumns({"__day": utc_date(utc_instant(F.col("timestamp"))), "__actual": F.col(label)}).drop(label)
+    pred = model.predict(state.transform(rows, fallback="batch", keep=("__day", "__actual"))).where("__actual is not null")
+    expected = F.lit(meta["metrics"]["val_accuracy"]).cast("double")
+    days = pred.groupBy(F.col("__day").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("predicted") == F.col("__actual")).cast("double")).alias("test_accuracy"),
+    )
+    days = materialize(days.withColumns({
+        "validation_accuracy": expected,
+        "degraded": F.coalesce(F.col("test_accuracy") < expected - tolerance, F.lit(False)),
+    }))
+    days.where("degraded").withColumn("model_version", F.lit(version)).write.parquet(f"{root.rstrip('/')}/alerts/{store.new_version()}")
+    return days

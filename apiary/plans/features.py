@@ -58,6 +58,13 @@ class TrimRecord:
     removed: int | None
 
 
+def save_trims(spark: SparkSession, trims: list[TrimRecord], path: str) -> None:
+    """Write each rule's bounds and removed-row count, in the order applied."""
+    rows = [(i, t.column, t.lower_p, t.upper_p, t.lower, t.upper, t.n, t.removed) for i, t in enumerate(trims, start=1)]
+    columns = "position int, column_name string, lower_p double, upper_p double, lower double, upper double, n bigint, removed bigint"
+    spark.createDataFrame(rows, columns).coalesce(1).write.parquet(path)
+
+
 @dataclass
 class FittedFeatures:
     """Everything learned from the training readings.
@@ -259,8 +266,9 @@ class FeatureBuilder:
         self, joined: DataFrame, stats: DataFrame | None, rows: int | None = None
     ) -> tuple[DataFrame, list[TrimRecord], DataFrame | None]:
         """:meth:`trim`, plus the statistics of the kept sensors when every applied rule
-        was on a per-sensor statistic (then kept rows are exactly those sensors' rows)."""
-        """Apply trim rules in order, each fitted on the survivors of the previous ones.
+        was on a per-sensor statistic (then kept rows are exactly those sensors' rows).
+
+        Trim rules apply in order, each fitted on the survivors of the previous ones.
 
         Rules on per-sensor statistics are fitted on the statistics table weighted by row
         counts, which equals the per-row quantile without another pass over readings.
@@ -320,6 +328,6 @@ def pre_fill_table(builder: FeatureBuilder, df: DataFrame) -> DataFrame:
     """The features after trimming and before their final fills (all kept rows)."""
     s = builder.settings
     raw_fill, stats, joined = builder.engineer_fit(df)
-    kept, _ = builder.trim(joined, stats)
+    kept, _ = builder.trim(joined, stats, raw_fill.rows)
     features = select_features(kept, feature_candidates(s.base_temperatures, s.signal))
     return kept.select(s.row_id, *features)

@@ -41,3 +41,21 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = parsed.where("accepted").drop("body")
     rejected = parsed.where(~F.col("accepted")).select("request_id", "received_at", "error", "body")
     return accepted, rejected
+
+
+def strength_by_sensor(scored: DataFrame, classes: list[str]) -> DataFrame:
+    """Per sensor: requests, most frequent predicted strength and mean class probabilities.
+
+    Redelivered and retried requests count once, by the row received last; rows received at
+    the same time are told apart by their content.  Ties between strengths go to the first class.
+    """
+    probabilities = F.array(*[F.element_at("prediction_probabilities", c) for c in classes])
+    rows = scored.select("request_id", "model_version", F.struct("received_at", "sensor_id", "predicted_strength", probabilities.alias("p")).alias("row"))
+    last = rows.groupBy("request_id", "model_version").agg(F.max("row").alias("row")).select("model_version", "row.*")
+    counts = [F.struct(F.count_if(F.col("predicted_strength") == c).alias("n"), F.lit(-i).alias("place"), F.lit(c).alias("class")) for i, c in enumerate(classes)]
+    means = [x for i, c in enumerate(classes) for x in (F.lit(c), F.avg(F.col("p")[i]))]
+    return last.groupBy("sensor_id", "model_version").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.array_max(F.array(*counts))["class"].alias("majority_strength"),
+        F.create_map(*means).alias("mean_probabilities"),
+    ).select("sensor_id", "requests", "majority_strength", "mean_probabilities", "model_version")
