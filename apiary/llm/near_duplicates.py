@@ -151,7 +151,8 @@ def _verify(similar: float):
         for batch in batches:
             texts = zip(batch.column(2), batch.column(3))
             shares = [aligned_share(*(np.frombuffer(t.as_buffer(), "<u2") for t in pair), similar) for pair in texts]
-            yield batch.select([0, 1]).filter(pa.array([s >= similar for s in shares], pa.bool_()))
+            links = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"])
+            yield links.filter(pa.array([s >= similar for s in shares], pa.bool_()))
 
     return verify
 
@@ -169,6 +170,8 @@ def _hashes(column: str) -> Column:
 def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame:
     """Pairs (a, b) of texts in different classes, one of them a hub of their group.
 
+    Each of ``a`` and ``b`` holds the text's key and component.
+
     ``groups`` has rows of (bucket, key, windows, score, component).
     """
     mixed = groups.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -177,7 +180,8 @@ def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame
     best = groups.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("score", "key", "component", "windows")).alias("hub"))
     shorter, longer = F.least("windows", "hub.windows"), F.greatest("windows", "hub.windows")
     pairs = groups.join(best, "bucket").where((F.col("component") != F.col("hub.component")) & (shorter >= longer * similar))
-    return pairs.select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct()
+    text, hub = F.struct("key", "component"), F.struct("hub.key", "hub.component")
+    return pairs.select(F.least(text, hub).alias("a"), F.greatest(text, hub).alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -205,18 +209,20 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words"))
     bodies = stored(bodies.mapInArrow(_shorten, "key binary, words binary").dropDuplicates(["key"]), "near-bodies")
 
-    links = tried = None
+    tried = None
     components = scores.select("key", F.col("key").alias("component"))
     for turn in range(DRAWS + 1):
-        members = scores.join(components, "key", "left").select("key", "score", F.coalesce("component", "key").alias("component"))
-        pairs = _pairs(groups.join(members, "key"), HUBS if turn else 1, turn, similar)
+        members = groups.join(scores.join(components, "key"), "key")
+        pairs = _pairs(members, HUBS if turn else 1, turn, similar).selectExpr("a.key a", "b.key b", "a.component a_class", "b.component b_class")
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        both = pairs.join(bodies.toDF("a", "a_words"), "a").join(bodies.toDF("b", "b_words"), "b").select("a", "b", "a_words", "b_words")
+        both = pairs.join(bodies.toDF("a", "a_words"), "a").join(bodies.toDF("b", "b_words"), "b").select("a_class", "b_class", "a_words", "b_words")
         new = stored(both.mapInArrow(_verify(similar), "a binary, b binary"), "near-links")
         tried = pairs if tried is None else tried.union(pairs)
         if new.limit(1).count():
-            links = new if links is None else links.union(new)
-            components = connected_components(links)
+            # Links now join whole components, so each round works on a smaller graph.
+            merged = connected_components(new).toDF("component", "merged")
+            components = components.join(merged, "component", "left").select("key", F.coalesce("merged", "component").alias("component"))
+            components = stored(components, "near-components")
         elif turn:
             break
 
