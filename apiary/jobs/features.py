@@ -129,7 +129,7 @@ def stats_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = read_table(spark, tables_dir, "eval_readings").select(ROW_ID, KEY)
     cols = [f"{t}_{x}" for t in BASE_TEMPERATURES for x in ("mean", "std", "min", "max")]
     cols += [f"{SIGNAL}_mean_by_sensor", f"{SIGNAL}_std_by_sensor"]
-    return lookup_join(ev, table, KEY, "left", rows_col=STAT_ROWS).select(ROW_ID, KEY, *cols)
+    return lookup_join(ev, table, KEY, "left").select(ROW_ID, KEY, *cols)
 
 
 _FIXED_BAND_BASE = """
@@ -272,7 +272,7 @@ def clip_to_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     (lo, hi), _ = exact_quantiles(stats, "temperature_sensor_mean", [0.01, 0.99], weight="rows")
     table = stats.select(KEY, "temperature_sensor_mean", F.col("rows").alias(STAT_ROWS))
     ev = read_table(spark, tables_dir, "eval_readings").select(ROW_ID, KEY)
-    j = lookup_join(ev, table, KEY, "left", rows_col=STAT_ROWS)
+    j = lookup_join(ev, table, KEY, "left")
     j = j.withColumn("clipped", F.col("temperature_sensor_mean"))
     return clip_columns(j, {"clipped": (lo, hi)}).select(ROW_ID, "temperature_sensor_mean", "clipped")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.functions.columns import is_floating, missing, nan_as_null
-from apiary.operators.quantiles import exact_quantiles
+from apiary.operators.quantiles import exact_quantiles_by_column
 
 UNKNOWN = "Unknown"
 STRATEGIES = ("mean", "median")
@@ -106,7 +106,9 @@ def fit_fill_values(
     if strategy == "mean":
         values = {c: row[f"fill__{c}"] for c in numeric if gaps[c] > 0}
     else:
-        values = {c: exact_quantiles(df, c, [0.5])[0][0] for c in numeric if gaps[c] > 0}
+        with_gaps = [c for c in numeric if gaps[c] > 0]
+        medians = exact_quantiles_by_column(df, with_gaps, [0.5]) if with_gaps else []
+        values = {c: median for c, ((median,), _) in zip(with_gaps, medians)}
     need_text = [c for c in text if gaps[c] > 0]
     values.update(text_modes(df, need_text))
     return FillValues(values=values, gaps=gaps, strategy=strategy, rows=int(row["rows__"]))

@@ -5,103 +5,140 @@ Exact quantiles are linearly interpolated: sort the n values, take position
 a weight (a row count), so a per-sensor table with its ``rows`` column gives the same
 answer as the per-row values without materialising them.
 
-The exact search never gathers all values in one place.  Distinct values are counted
-once (a grouped aggregation); while more than ``collect_limit`` candidates remain, a
-mergeable sketch cuts them into buckets, one small aggregate counts the weight per
-bucket, and only the buckets holding a wanted rank are kept.  The last step reads at
-most ``collect_limit`` (value, weight) pairs, sorted, to the Spark driver.
+The exact search sorts and shuffles no column.  A mergeable sketch gives cut points, one
+small aggregate counts the weight between them, and only the brackets that hold a wanted
+rank are looked at again, until each has ``collect_limit`` rows at most.  Only the different
+values inside those are grouped and read by the Spark driver.  Several columns share every
+pass.  Each cut point is a bracket of its own, so a value that fills much of a column is
+settled at once and the others always shrink.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterable
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apiary.functions.columns import nan_as_null
-from apiary.session import materialize
 
+COLLECT_LIMIT = 100_000
+BUCKETS = 256
 
-def _rank_targets(n: int, probs: list[float]) -> list[tuple[int, int | None, float]]:
+
+@dataclass
+class Bracket:
+    """The values of one column from ``low`` to ``high``, which hold the wanted ``ranks``."""
+
+    column: int
+    low: float
+    high: float
+    below: int  # weight of all smaller values
+    rows: int
+    ranks: list[int]
+
+
+def _rank_targets(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
+    """Per probability the ranks of both neighbours, and the way between them."""
     out = []
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} outside [0, 1]")
-        pos = p * (n - 1)
-        k = int(math.floor(pos))
-        frac = pos - k
-        out.append((k, k + 1 if frac > 0 and k + 1 < n else None, frac))
+        k = math.floor(p * (n - 1))
+        out.append((k, min(k + 1, n - 1), p * (n - 1) - k))
+    return out
+
+
+def _sketched(parts: DataFrame, by: str, buckets: int) -> dict:
+    """Weight, rows, bounds and about evenly spaced cut points of each part."""
+    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    found = parts.groupBy(by).agg(
+        F.sum("w").alias("weight"), F.count("*").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high"),
+        F.percentile_approx("v", fractions, 4 * buckets).alias("cuts"))
+    return {r[by]: r for r in found.collect()}
+
+
+def _inside(cells: DataFrame, brackets: list[Bracket]) -> DataFrame:
+    """The cells in any of the brackets, with the bracket's number as ``part``."""
+    part = F.coalesce(*[F.when((F.col("column") == b.column) & F.col("v").between(b.low, b.high), i) for i, b in enumerate(brackets)])
+    return cells.select(part.alias("part"), "v", "w").where("part is not null")
+
+
+def _narrowed(cells: DataFrame, brackets: list[Bracket], cuts: Iterable[float]) -> list[Bracket]:
+    """Divide the brackets at the cut points and keep the pieces that hold a wanted rank."""
+    points = {x for c in cuts if math.isfinite(c) for x in (c, math.nextafter(c, math.inf))}
+    edges = sorted({-math.inf, -sys.float_info.max, sys.float_info.max, math.inf} | points)
+    pieces = Bucketizer(splits=edges, inputCol="v", outputCol="piece").transform(_inside(cells, brackets))
+    sizes = pieces.groupBy("part", "piece").agg(F.sum("w").alias("weight"), F.count("*").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high"))
+    below = [b.below for b in brackets]
+    out = []
+    for r in sorted(sizes.collect(), key=lambda r: (r["part"], r["piece"])):
+        bracket, start = brackets[r["part"]], below[r["part"]]
+        below[r["part"]] = end = start + r["weight"]
+        ranks = [k for k in bracket.ranks if start <= k < end]
+        if ranks:
+            out.append(Bracket(bracket.column, r["low"], r["high"], start, r["rows"], ranks))
     return out
 
 
-def _walk(sorted_pairs: list[tuple[float, int]], ranks: list[int], offset: int) -> dict:
-    """Values at the given absolute ranks, from pairs sorted by value."""
-    found = {}
-    wanted = sorted(set(ranks))
-    i = 0
-    cum = offset
-    for v, w in sorted_pairs:
-        nxt = cum + int(w)
-        while i < len(wanted) and wanted[i] < nxt:
-            if wanted[i] >= cum:
-                found[wanted[i]] = v
-            i += 1
-        cum = nxt
-        if i >= len(wanted):
+def _values_at_ranks(cells: DataFrame, brackets: list[Bracket], cuts: list[float], collect_limit: int, buckets: int) -> dict:
+    """Values by (column, rank).  ``cuts`` divide the brackets in the first round."""
+    found: dict = {}
+    while True:
+        found |= {(b.column, k): b.low for b in brackets if b.low == b.high for k in b.ranks}
+        brackets = [b for b in brackets if b.low < b.high]
+        large = [b for b in brackets if b.rows > collect_limit]
+        if not large:
             break
+        if not cuts:
+            cuts = [c for r in _sketched(_inside(cells, large), "part", buckets).values() for c in r["cuts"]]
+        brackets = [b for b in brackets if b.rows <= collect_limit] + _narrowed(cells, large, cuts)
+        cuts = []
+    if brackets:
+        values = _inside(cells, brackets).groupBy("part", "v").agg(F.sum("w").alias("w")).collect()
+        below = [b.below for b in brackets]
+        for r in sorted(values, key=lambda r: (r["part"], r["v"])):
+            bracket, start = brackets[r["part"]], below[r["part"]]
+            below[r["part"]] = end = start + r["w"]
+            found |= {(bracket.column, k): r["v"] for k in bracket.ranks if start <= k < end}
     return found
 
 
-def weighted_values_at_ranks(
-    dv: DataFrame, ranks: list[int], collect_limit: int = 100_000, buckets: int = 512
-) -> dict:
-    """Values at 0-based ranks of the multiset given by distinct ``(v, w)`` pairs."""
-    # Each work item: (ranks, lower value exclusive or None, upper value inclusive or None, weight below).
-    items = [(sorted(set(ranks)), None, None, 0)]
-    result: dict = {}
-    while items:
-        next_items = []
-        for rks, lo, hi, offset in items:
-            part = dv
-            if lo is not None:
-                part = part.where(F.col("v") > F.lit(lo))
-            if hi is not None:
-                part = part.where(F.col("v") <= F.lit(hi))
-            m = part.count()
-            if m <= collect_limit:
-                pairs = [(r["v"], r["w"]) for r in part.orderBy("v").collect()]
-                result.update(_walk(pairs, rks, offset))
-                continue
-            cuts = sorted(set(part.approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.25 / buckets)))
-            if not cuts:  # only when the bracket holds no values
-                continue
-            cut_arr = F.array(*[F.lit(float(c)) for c in cuts])
-            # Bucket b holds values in (cuts[b-1], cuts[b]]; found by counting cuts below v.
-            bucketed = part.select(
-                F.size(F.filter(cut_arr, lambda c: c < F.col("v"))).alias("b"), F.col("w")
-            )
-            per_bucket = {
-                r["b"]: int(r["w"]) for r in bucketed.groupBy("b").agg(F.sum("w").alias("w")).collect()
-            }
-            cum = offset
-            bounds = []
-            for b in range(len(cuts) + 1):
-                w = per_bucket.get(b, 0)
-                bounds.append((b, cum, cum + w))
-                cum += w
-            groups: dict = {}
-            for r in rks:
-                for b, start, end in bounds:
-                    if start <= r < end:
-                        groups.setdefault((b, start), []).append(r)
-                        break
-            for (b, start), rs in groups.items():
-                b_lo = lo if b == 0 else cuts[b - 1]
-                b_hi = hi if b == len(cuts) else cuts[b]
-                next_items.append((rs, b_lo, b_hi, start))
-        items = next_items
-    return result
+def exact_quantiles_by_column(
+    df: DataFrame,
+    columns: list[str | Column],
+    probs: list[float],
+    weight: str | Column | None = None,
+    collect_limit: int = COLLECT_LIMIT,
+    buckets: int = BUCKETS,
+) -> list[tuple[list[float | None], int]]:
+    """Exact interpolated quantiles of several columns, each with its row count n.
+
+    NULL and NaN values are skipped.  With ``weight`` each row stands for that many rows.
+    A column without values gives ``([None] * len(probs), 0)``.  ``df`` is read several
+    times and has to give the same values each time.
+    """
+    w = F.lit(1) if weight is None else F.col(weight) if isinstance(weight, str) else weight
+    values = [F.col(c) if isinstance(c, str) else c for c in columns]
+    # Adding 0.0 turns -0.0, which would sort below its equal, into 0.0.
+    cells = [F.struct(F.lit(i).alias("column"), (nan_as_null(v.cast("double")) + F.lit(0.0)).alias("v"), w.cast("long").alias("w")) for i, v in enumerate(values)]
+    cells = df.select(F.inline(F.array(*cells))).where("v is not null and w > 0")
+    totals = _sketched(cells, "column", buckets)
+    targets = {i: _rank_targets(r["weight"], probs) for i, r in totals.items()}
+    brackets = [Bracket(i, r["low"], r["high"], 0, r["rows"], sorted({k for t in targets[i] for k in t[:2]})) for i, r in totals.items()]
+    at = _values_at_ranks(cells, brackets, [c for r in totals.values() for c in r["cuts"]], collect_limit, buckets)
+    out: list = []
+    for i in range(len(columns)):
+        if i not in totals:
+            out.append(([None] * len(probs), 0))
+            continue
+        ends = [(at[i, k], at[i, after], way) for k, after, way in targets[i]]
+        out.append(([lo if way == 0 or lo == hi else lo + (hi - lo) * way for lo, hi, way in ends], int(totals[i]["weight"])))
+    return out
 
 
 def exact_quantiles(
@@ -109,38 +146,11 @@ def exact_quantiles(
     value: str | Column,
     probs: list[float],
     weight: str | Column | None = None,
-    collect_limit: int = 100_000,
+    collect_limit: int = COLLECT_LIMIT,
+    buckets: int = BUCKETS,
 ) -> tuple[list[float | None], int]:
-    """Exact interpolated quantiles of a column over rows, and the row count n.
-
-    NULL and NaN values are skipped.  With ``weight`` each row stands for that many rows.
-    Returns ``([None] * len(probs), 0)`` when there is no value.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    vals = df.select(nan_as_null(v.cast("double")).alias("v"), w.cast("long").alias("w")).where(
-        F.col("v").isNotNull() & (F.col("w") > 0)
-    )
-    dv = vals.groupBy("v").agg(F.sum("w").alias("w"))
-    totals = dv.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("m")).collect()[0]
-    if not totals["n"]:
-        return [None] * len(probs), 0
-    n = int(totals["n"])
-    if totals["m"] > collect_limit:
-        # The search makes several passes; compute the distinct values once.
-        dv = materialize(dv)
-    targets = _rank_targets(n, probs)
-    ranks = [k for k, _, _ in targets] + [k1 for _, k1, _ in targets if k1 is not None]
-    at = weighted_values_at_ranks(dv, ranks, collect_limit=collect_limit)
-    out = []
-    for k, k1, frac in targets:
-        lo_v = at[k]
-        if k1 is None:
-            out.append(float(lo_v))
-        else:
-            hi_v = at[k1]
-            out.append(float(lo_v) + (float(hi_v) - float(lo_v)) * frac)
-    return out, n
+    """:func:`exact_quantiles_by_column` for one column."""
+    return exact_quantiles_by_column(df, [value], probs, weight, collect_limit, buckets)[0]
 
 
 def approx_quantiles(

@@ -4,24 +4,23 @@ Statistics are one row per sensor, computed with a grouped aggregation that comb
 partial results before the shuffle, so a sensor holding a third of all readings costs
 no more than any other.  Rows without a sensor form no group.
 
-Attaching statistics back to readings is a many-to-one equi-join.  The statistics table
-carries each sensor's row count, which names the heavy sensors exactly; those few rows
-are broadcast and joined without a shuffle, while the long tail is joined by key.  A
-table small enough (checked by its row count and width) is broadcast whole.
+Attaching statistics back to readings is a many-to-one equi-join.  A table small enough
+(measured) is broadcast.  Otherwise both sides are shuffled by key, and rows of heavy keys
+or without a key are dealt out further by a salt, so the readings are read and joined once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, MapType, NumericType, VariantType
 
 # A lookup table is broadcast whole when its estimated size stays under this many bytes.
 BROADCAST_BYTES = 32 * 1024 * 1024
-# A key is "hot" when it holds more than this share of the counted rows.
+# A key is "hot" when it holds more than this share of the rows.
 HOT_KEY_SHARE = 0.002
-# Never broadcast more hot keys than this.
-MAX_HOT_KEYS = 10_000
+# Rows of a hot key are dealt to this many places.
+SALTS = 64
 
 
 def sensor_statistics(
@@ -57,71 +56,41 @@ def sensor_statistics(
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def _estimated_row_bytes(table: DataFrame) -> int:
-    """A conservative row width: 8 bytes per fixed-width value, 64 per string or nested value."""
-    width = 16
-    for f in table.schema.fields:
-        width += 8 if isinstance(f.dataType, (NumericType, BooleanType)) else 64
-    return width
+def table_bytes(table: DataFrame) -> int:
+    """Bytes of all values: 8 per fixed-width value, texts and nested values as measured."""
+    fixed = [isinstance(f.dataType, (NumericType, BooleanType)) for f in table.schema.fields]
+    size = F.lit(16 + 8 * sum(fixed))
+    if not all(fixed):
+        size += F.octet_length(F.to_json(F.struct(*[c for c, known in zip(table.columns, fixed) if not known])))
+    return table.agg(F.sum(size.cast("long"))).first()[0] or 0
 
 
-def hot_keys(table: DataFrame, key: str, rows_col: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys whose row count exceeds ``share`` of all counted rows (at most ``1/share``)."""
-    total = table.agg(F.sum(rows_col).alias("t")).collect()[0]["t"] or 0
-    if total == 0:
-        return []
-    limit = min(MAX_HOT_KEYS, int(1.0 / share) + 1)
-    hot = (
-        table.where(F.col(rows_col) > F.lit(total * share))
-        .orderBy(F.col(rows_col).desc())
-        .limit(limit)
-        .select(key)
-        .collect()
-    )
-    return [r[0] for r in hot]
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Every key that holds more than ``share`` of the rows, and perhaps some others.
 
+    One pass over the key column, which keeps ``1 / share`` keys at a time.
+    """
+    return [k for k in df.select(key).freqItems([key], share).first()[0] if k is not None]
 
-def lookup_join(
-    df: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "left",
-    rows_col: str | None = "rows",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+
+def lookup_join(df: DataFrame, table: DataFrame, key: str, how: str = "left", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a per-key table onto a fact table (``how`` is ``left`` or ``inner``).
 
-    The table side is unique by key.  Its size is checked with a count: if it fits in
-    ``broadcast_bytes`` it is broadcast.  Otherwise the keys that ``rows_col`` marks as
-    heavy are split off and joined against a broadcast of just their rows, the rest goes
-    through a shuffle join, and rows without a key skip the join, so neither a dominant
-    key nor a mass of NULL keys lands in a single task.
+    The table side is unique by key.  If its measured size fits in ``broadcast_bytes`` it
+    is broadcast.  Otherwise both sides are shuffled by key and salt: rows of hot keys and
+    rows without a key get one of ``SALTS`` salts from their content, which a repeated task
+    gives them again, and the table repeats only its hot rows for every salt.
     Streaming inputs get a plain stream-static join.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports left and inner joins")
-    if rows_col is not None and rows_col not in table.columns:
-        rows_col = None
     if df.isStreaming:
         return df.join(table, on=key, how=how)
-    n = table.count()
-    if n * _estimated_row_bytes(table) <= broadcast_bytes:
+    if table_bytes(table) <= broadcast_bytes:
         return df.join(F.broadcast(table), on=key, how=how)
-    # Rows without a key never match; in a shuffle join they would all land in one
-    # partition, so they bypass the join (with NULL statistics for a left join).
-    keyed = df.where(F.col(key).isNotNull())
-    unkeyed = None
-    if how == "left":
-        extra = [f for f in table.schema.fields if f.name != key]
-        unkeyed = df.where(F.col(key).isNull()).select(
-            *df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-        )
-    hot = hot_keys(table, key, rows_col) if rows_col and rows_col in table.columns else []
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        joined = keyed.where(is_hot).join(F.broadcast(table.where(is_hot)), on=key, how=how).unionByName(
-            keyed.where(~is_hot).join(table.where(~is_hot), on=key, how=how)
-        )
-    else:
-        joined = keyed.join(table, on=key, how=how)
-    return joined if unkeyed is None else joined.unionByName(unkeyed)
+    hot = F.col(key).isin(hot_keys(df, key))
+    content = [f.name for f in df.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
+    salt = F.when(F.col(key).isNull() | hot, F.pmod(F.xxhash64(*content), F.lit(SALTS)).cast("int")).otherwise(0)
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    salted = table.withColumn("__salt", F.explode(copies))
+    return df.withColumn("__salt", salt).join(salted, on=[key, "__salt"], how=how).drop("__salt")

@@ -102,7 +102,7 @@ class FittedFeatures:
             wanted = [c for c in wanted if c in self.stats.columns and c not in df.columns]
             if wanted:
                 table = self.stats.select(s.key, *wanted, F.col("rows").alias(STAT_ROWS))
-                df = lookup_join(df, table, s.key, "left", rows_col=STAT_ROWS).drop(STAT_ROWS)
+                df = lookup_join(df, table, s.key, "left").drop(STAT_ROWS)
         df = add_ranges(df, s.base_temperatures)
         return add_signal_features(df, s.signal, s.high_signal_threshold)
 
@@ -249,7 +249,7 @@ class FeatureBuilder:
         if stats is not None:
             stats = materialize(stats)
             table = stats.withColumnRenamed("rows", STAT_ROWS)
-            joined = lookup_join(filled, table, s.key, "left", rows_col=STAT_ROWS).drop(STAT_ROWS)
+            joined = lookup_join(filled, table, s.key, "left").drop(STAT_ROWS)
         else:
             joined = filled
         joined = add_ranges(joined, s.base_temperatures)

@@ -48,7 +48,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("block_lines").over(before), F.lit(0)))
     blocks = blocks.withColumn("split_key", F.concat_ws("@", "file_path", F.col("block_start").cast("string")))
     keyed = raw.withColumn("split_key", F.concat_ws("@", "file_path", F.col("block_start").cast("string")))
-    joined = lookup_join(keyed, blocks.select("split_key", "first_pos", "lines_before"), "split_key", "inner", rows_col=None)
+    joined = lookup_join(keyed, blocks.select("split_key", "first_pos", "lines_before"), "split_key", "inner")
     line_no = (F.col("lines_before") + F.col("row_pos") - F.col("first_pos") + 1).cast("int")
     return joined.select("file_name", line_no.alias("line_no"), "line")
 

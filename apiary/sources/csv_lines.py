@@ -89,7 +89,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
     of a file without a header line get NULL header columns and are rejected later.
     """
     text = lines.select("file_name", "line_no", strip_cr(F.col("line")).alias("text"), F.col("line"))
-    return lookup_join(text, header_lines(lines), "file_name", "left", rows_col=None)
+    return lookup_join(text, header_lines(lines), "file_name", "left")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

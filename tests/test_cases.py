@@ -9,7 +9,7 @@ from apiary.config import FeatureSettings, RANGE_RULES
 from apiary.operators import evaluation as ev
 from apiary.operators import quality as q
 from apiary.operators.impute import apply_fill_values, fit_fill_values
-from apiary.operators.quantiles import approx_quantiles, exact_quantiles, weighted_values_at_ranks
+from apiary.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_by_column
 from apiary.operators.split import SplitError, assign_split, quotas, validation_total
 from apiary.plans.features import FeatureBuilder, FittedFeatures
 from apiary.sources.records import parse_records
@@ -138,12 +138,35 @@ def test_quantiles_interpolate_and_trim_in_order(spark):
 
 
 def test_exact_quantile_search_narrows_in_buckets(spark):
-    # More distinct values than the collect limit forces the bucketed search.
-    df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).cast("double").alias("v"), F.lit(1).cast("long").alias("w"))
-    got = weighted_values_at_ranks(df, [0, 49, 2500, 4999], collect_limit=100, buckets=16)
-    assert got == {0: 0.0, 49: 49.0, 2500: 2500.0, 4999: 4999.0}
+    # More rows than the collect limit force the search in brackets.
+    df = spark.range(0, 5001).select((F.col("id") * 7 % 5001).cast("double").alias("v"), F.lit(1).cast("long").alias("w"))
+    got, n = exact_quantiles(df, "v", [0.0, 0.0098, 0.5, 1.0], weight="w", collect_limit=100, buckets=16)
+    assert n == 5001 and got == [0.0, pytest.approx(49.0), 2500.0, 5000.0]
     (q1,), n = approx_quantiles(df, "v", [0.5], relative_error=1e-3)
-    assert n == 5000 and abs(q1 - 2499.5) <= 5 + 1
+    assert n == 5001 and abs(q1 - 2500) <= 5 + 1
+
+
+def test_exact_quantiles_of_several_columns_match_sorting(spark):
+    import numpy as np
+
+    # Made-up columns: one value fills most of the first, the second has infinities and
+    # both zeros, the third is empty.
+    rng = np.random.default_rng(3)
+    a = np.where(rng.random(3000) < 0.7, 5.0, rng.normal(5, 1, 3000))
+    b = rng.choice([-np.inf, -1.5, -0.0, 0.0, 2.0, 3e300, np.inf], 3000)
+    weights = rng.integers(0, 4, 3000)
+    rows = [(float(x), float(y), None, int(w)) for x, y, w in zip(a, b, weights)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, w long").repartition(5)
+    probs = [0.01, 0.25, 0.5, 0.77, 0.99]
+    got = exact_quantiles_by_column(df, ["a", "b", "c"], probs, weight="w", collect_limit=20, buckets=8)
+    for (found, n), values in zip(got, (a, b)):
+        ordered = np.sort(np.repeat(values, weights))
+        assert n == len(ordered)
+        for p, x in zip(probs, found):
+            k = int(p * (n - 1))
+            low, high = ordered[k], ordered[min(k + 1, n - 1)]
+            assert x == (low if low == high else pytest.approx(low + (high - low) * (p * (n - 1) - k)))
+    assert got[2] == ([None] * 5, 0)
 
 
 def test_clip_keeps_nulls(spark):
@@ -292,10 +315,24 @@ def test_lookup_join_paths_agree(spark):
     table = spark.createDataFrame([(k, float(k) * 2, 400 if k == 1 else 5) for k in range(0, 50)], "k bigint, v double, rows bigint")
     want = sorted(lookup_join(facts, table, "k", "left").select("row_id", "k", "v").collect())
     for how in ("left", "inner"):
-        for rows_col in ("rows", None):  # heavy keys split off, or one shuffle join
-            got = lookup_join(facts, table, "k", how, rows_col=rows_col, broadcast_bytes=0)
-            expect = want if how == "left" else [r for r in want if r["k"] is not None]
-            assert sorted(got.select("row_id", "k", "v").collect()) == expect
+        got = lookup_join(facts, table, "k", how, broadcast_bytes=0)
+        expect = want if how == "left" else [r for r in want if r["k"] is not None]
+        assert sorted(got.select("row_id", "k", "v").collect()) == expect
+
+
+def test_large_lookup_join_reads_the_rows_once_and_spreads_heavy_keys(spark, scratch):
+    from apiary.operators.stats import hot_keys, lookup_join
+
+    # Made-up keys: a third of the rows has key 7, a third has none.
+    k = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 900)
+    spark.range(9000).select("id", k.alias("k")).write.parquet(f"{scratch}/facts")
+    facts = spark.read.parquet(f"{scratch}/facts")
+    assert 7 in hot_keys(facts, "k") and len(hot_keys(facts, "k")) <= 500
+    table = spark.range(900).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    joined = lookup_join(facts, table, "k", "left", broadcast_bytes=0)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("Join") == 1
+    assert joined.count() == 9000 and joined.where("v <=> k * 2").count() == 9000
 
 
 def test_feature_fill_from_statistics_equals_row_pass(spark, data_root):
