@@ -19,8 +19,13 @@ def ingest_csv(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 
     Returns the two table paths.  The quarantine keeps file, line number, reason and text.
     """
+    return write_parsed(csv.parse_lines(spread(lines)), out_dir)
+
+
+def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write accepted and rejected lines as two tables and return their paths."""
     # Parsed once and kept for both outputs; a lost executor recomputes its part.
-    parsed = csv.parse_lines(spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted, rejected = csv.split_parsed(parsed)
         readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
@@ -38,6 +43,13 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(readings_path)
 
 
+def csv_multiline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings from whole CSV files whose notes run over several lines; bad records quarantined."""
+    parsed = csv.parse_files(spread(read_table(spark, tables_dir, "batch_files")))
+    readings_path, _ = write_parsed(parsed, new_run_dir(spark, "csv-multiline-ingest"))
+    return spark.read.parquet(readings_path).select("file_name", F.col("line_no").cast("long").alias("record_no"), *READING_COLUMNS)
+
+
 def csv_scan_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logical file read under its own name, or from its backup copy when absent."""
     accepted, rejected = csv.scan_with_fallback(spread(read_table(spark, tables_dir, "reading_lines")))

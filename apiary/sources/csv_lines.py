@@ -25,6 +25,9 @@ from apiary.operators.stats import lookup_join
 # first cell is never skipped.
 CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 QUOTED_CELL = r'^"(?:[^"]++|"")*+"$'
+# One record of a whole file: up to a line break outside quotes, or to the end of the file
+# if a quote is never closed.  Blank lines are no records.
+RECORD_PATTERN = r'(?:[^"\n]++|"[^"]*+(?:"|\z))++'
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 BOOLEAN_TEXT = r"^\s*(?i:true|false)\s*$"
@@ -92,9 +95,26 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return lookup_join(text, header_lines(lines), "file_name", "left")
 
 
+def file_records(files: DataFrame) -> DataFrame:
+    """The records of whole CSV files (file_name, content), in the columns of :func:`with_headers`.
+
+    Quoted cells may hold line breaks.  ``line_no`` numbers a file's records, the header
+    being 0.  Files are expected to fit in a task's memory; none is shuffled.
+    """
+    found = F.transform(F.regexp_extract_all("content", F.lit(RECORD_PATTERN), F.lit(0)), strip_cr)
+    records = files.select("file_name", F.filter(found, lambda r: r != "").alias("records"))
+    records = records.withColumn("header", F.get("records", F.lit(0))).withColumn("header_cells", unquote(raw_cells(F.col("header"))))
+    rows = records.select("file_name", F.posexplode("records").alias("line_no", "text"), "header", "header_cells")
+    return rows.where("line_no > 0").withColumn("line", F.col("text"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines other than the header, repeated headers and blank lines, with split cells."""
-    h = with_headers(lines)
+    return split_cells(with_headers(lines))
+
+
+def split_cells(h: DataFrame) -> DataFrame:
+    """:func:`data_lines` for lines or records that know their header."""
     h = h.where((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
     raw = raw_cells(F.col("text"))
     return h.select(
@@ -122,8 +142,17 @@ def _typed(cell: Column, kind: str | None) -> tuple[Column, Column]:
 
 def parse_lines(lines: DataFrame, columns=READING_COLUMNS, types=None) -> DataFrame:
     """Every data line with ``accepted``, ``reason`` and the typed columns (NULL if rejected)."""
+    return type_cells(data_lines(lines), columns, types)
+
+
+def parse_files(files: DataFrame, columns=READING_COLUMNS, types=None) -> DataFrame:
+    """:func:`parse_lines` for whole files (file_name, content) with line breaks in quoted cells."""
+    return type_cells(split_cells(file_records(files)), columns, types)
+
+
+def type_cells(d: DataFrame, columns=READING_COLUMNS, types=None) -> DataFrame:
+    """Type the cells of :func:`split_cells` output and say why a line is rejected."""
     types = READING_TYPES if types is None else types
-    d = data_lines(lines)
     n_cells = F.size("cells")
     n_header = F.size("header_cells")
     typed = {}

@@ -1,5 +1,7 @@
 """Raw CSV lines: quoting, null tokens, typing, quarantine, fallback and inference."""
 
+import os
+
 import pytest
 
 from apiary.config import RANGE_RULES, READING_COLUMNS
@@ -127,3 +129,37 @@ def test_line_numbers_exact_across_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 6000
     assert all(r["line"] == f"line {r['line_no']}\r" for r in rows)
+
+
+def test_records_of_whole_files_keep_line_breaks_in_quotes(spark):
+    from apiary.sources.csv_lines import parse_files
+
+    # Made-up files: line ends of both kinds, blank lines, a repeated header, an open quote.
+    unix = 'size,sensor_id,experiment_point_id\n\nM,1,"two\n\nlines, ""quoted"""\nsize,sensor_id,experiment_point_id\nL,x,a\nS,2\nS,3,NA'
+    windows = '\r\nsensor_id,experiment_point_id\r\n4,"a\r\nb"\r\n\r\n5,plain\r\n6,"never closed\r\n7,c\r\n'
+    files = spark.createDataFrame([("unix", unix), ("windows", windows), ("empty", ""), ("none", None)], "file_name string, content string")
+    rows = {(r["file_name"], r["line_no"]): r for r in parse_files(files).collect()}
+    good = {k: (r["sensor_id"], r["experiment_point_id"], r["size"]) for k, r in rows.items() if r["accepted"]}
+    assert good == {
+        ("unix", 1): (1, 'two\n\nlines, "quoted"', "M"), ("unix", 5): (3, None, "S"),
+        ("windows", 1): (4, "a\r\nb", None), ("windows", 2): (5, "plain", None)}
+    assert {k for k, r in rows.items() if not r["accepted"]} == {("unix", 3), ("unix", 4), ("windows", 3)}
+    assert rows["windows", 3]["line"].startswith('6,"never closed\r\n7,c')
+
+
+def test_whole_files_match_the_csv_reader_of_python(spark, data_root):
+    import csv
+    import io
+
+    from apiary.sources.csv_lines import parse_files
+
+    files = spark.read.parquet(os.path.join(data_root, "sf0.001", "batch_files.parquet"))
+    expected = {}
+    for r in files.collect():
+        table = [x for x in csv.reader(io.StringIO(r["content"], newline="")) if x]
+        place = table[0].index("experiment_point_id")
+        for n, record in enumerate(table[1:], 1):
+            expected[r["file_name"], n] = record[place] if len(record) == len(table[0]) else None
+    got = parse_files(files).where("accepted and experiment_point_id is not null").collect()
+    assert len(got) > 100 and any("\n" in r["experiment_point_id"] for r in got)
+    assert all(expected[r["file_name"], r["line_no"]] == r["experiment_point_id"] for r in got)
