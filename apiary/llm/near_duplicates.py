@@ -12,9 +12,14 @@ duplicates when the aligned windows are ``SIMILAR`` or more of all windows of bo
 
 Groups of candidates are never paired up in full.  Texts with equal words are one node from
 the start.  First, every text of a group meets its hub, the text that agrees with most
-others anywhere.  In groups that still hold several classes, every text then meets ``HUBS``
-more, drawn anew in each of ``DRAWS`` rounds, so a group of up to that many texts is
-compared nearly in full.
+others anywhere.  In groups that still hold several classes, every text then meets up to
+``HUBS`` central texts in each of at most ``DRAWS`` rounds.  This joins most of each class.
+
+Texts of groups that are mixed even then are searched for all links that are left.  Each
+text lists its windows from rare to common.  Two similar texts share so many windows that
+the first one they share stands early in both lists, so only texts that meet in such a
+window are compared.  This loses no pair, and windows of a common template, which stand
+late, bring few texts together.
 
 Defined results: texts with equal words are near duplicates, those without words too; a
 text of fewer than five words has one window; a NULL text is empty; a class is named by its
@@ -42,6 +47,7 @@ SKETCHES = 12
 MINIMA = 3
 HUBS = 8
 DRAWS = 3
+SLOTS = 1 << 20  # counters for the frequency of windows
 CHUNK = 200_000  # words handled at once
 NONE = np.uint64(2**64 - 1)
 
@@ -157,6 +163,50 @@ def _verify(similar: float):
     return verify
 
 
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many windows fall into each slot."""
+    counts = np.zeros(SLOTS, np.int32)
+    for batch in batches:
+        for text in batch.column(0):
+            np.add.at(counts, _slots(_windows(text)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+
+def _windows(text: pa.BinaryScalar) -> np.ndarray:
+    values = np.frombuffer(text.as_buffer(), "<u2")
+    return labelled_windows(values, np.array([len(values)]))[0]
+
+
+def _slots(windows: np.ndarray) -> np.ndarray:
+    return (windows % np.uint64(SLOTS)).astype(np.int64)
+
+
+def early_windows(windows: np.ndarray, counts: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that may be the first a text shares with a similar one, rare ones first.
+
+    With each comes the most windows that such a similar text can have: it shares none of
+    the windows before, so a longer one would have too few in common.
+    """
+    ordered = windows[np.lexsort((windows, counts[_slots(windows)]))]
+    left = len(windows) - np.arange(len(windows))
+    reach = np.floor((left + 1e-5) * (1 + similar) / similar - len(windows)).astype(np.int64)
+    early = reach >= len(windows) * similar - 1e-5
+    return ordered[early], reach[early]
+
+
+def _early(counts: np.ndarray, similar: float):
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, component, text in zip(*batch.columns):
+                windows = _windows(text)
+                found, reach = early_windows(windows, counts, similar)
+                same = [pa.repeat(x, len(found)) for x in (key, component, pa.scalar(len(windows), pa.int32()))]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *same, pa.array(reach.astype(np.int32))], ["window", "key", "component", "windows", "reach"])
+
+    return early
+
+
 def _keyed(docs: DataFrame, *more: str) -> DataFrame:
     """Documents with their words, and a key that equal word sequences share."""
     rows = docs.select("doc_id", *more, words(F.col("text")).alias("words"))
@@ -167,6 +217,12 @@ def _hashes(column: str) -> Column:
     return F.transform(column, lambda w: F.hash(w))
 
 
+def _mixed(groups: DataFrame) -> DataFrame:
+    """The groups that hold several components."""
+    mixed = groups.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return groups.join(mixed.select("bucket"), "bucket")
+
+
 def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame:
     """Pairs (a, b) of texts in different classes, one of them a hub of their group.
 
@@ -174,8 +230,7 @@ def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame
 
     ``groups`` has rows of (bucket, key, windows, score, component).
     """
-    mixed = groups.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    groups = groups.join(mixed.select("bucket"), "bucket")
+    groups = _mixed(groups)
     slot = F.pmod(F.xxhash64(F.lit(turn), "key"), F.lit(hubs))
     best = groups.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("score", "key", "component", "windows")).alias("hub"))
     shorter, longer = F.least("windows", "hub.windows"), F.greatest("windows", "hub.windows")
@@ -184,6 +239,22 @@ def _pairs(groups: DataFrame, hubs: int, turn: int, similar: float) -> DataFrame
     return pairs.select(F.least(text, hub).alias("a"), F.greatest(text, hub).alias("b")).distinct()
 
 
+def _remaining_pairs(groups: DataFrame, bodies: DataFrame, similar: float) -> DataFrame:
+    """All pairs (a, b), as in ``_pairs``, that can be similar among the texts of mixed groups."""
+    texts = stored(_mixed(groups).select("key", "component").distinct().join(bodies, "key"), "near-mixed")
+    slots = texts.select("words").mapInArrow(_count_windows, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    kind = "window long, key binary, component binary, windows int, reach int"
+    early = stored(texts.select("key", "component", "words").mapInArrow(_early(counts, similar), kind), "near-early")
+    # The shorter text of a pair can reach one of its own length.
+    short, long = early.where("reach >= windows").alias("short"), early.alias("long")
+    fits = F.expr("short.component <> long.component and short.windows <= long.windows and long.windows <= short.reach and short.windows <= long.reach")
+    text, other = F.struct("short.key", "short.component"), F.struct("long.key", "long.component")
+    pairs = short.join(long, (F.col("short.window") == F.col("long.window")) & fits)
+    return pairs.select(F.least(text, other).alias("a"), F.greatest(text, other).alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """One row per document (doc_id, text): doc_id, key, class_id, class_size and kept.
 
@@ -209,22 +280,24 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words"))
     bodies = stored(bodies.mapInArrow(_shorten, "key binary, words binary").dropDuplicates(["key"]), "near-bodies")
 
-    tried = None
+    tried, turn = None, 0
     components = scores.select("key", F.col("key").alias("component"))
-    for turn in range(DRAWS + 1):
+    while turn <= DRAWS + 1:
         members = groups.join(scores.join(components, "key"), "key")
-        pairs = _pairs(members, HUBS if turn else 1, turn, similar).selectExpr("a.key a", "b.key b", "a.component a_class", "b.component b_class")
+        pairs = _pairs(members, HUBS if turn else 1, turn, similar) if turn <= DRAWS else _remaining_pairs(members, bodies, similar)
+        pairs = pairs.selectExpr("a.key a", "b.key b", "a.component a_class", "b.component b_class")
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
         both = pairs.join(bodies.toDF("a", "a_words"), "a").join(bodies.toDF("b", "b_words"), "b").select("a_class", "b_class", "a_words", "b_words")
         new = stored(both.mapInArrow(_verify(similar), "a binary, b binary"), "near-links")
         tried = pairs if tried is None else tried.union(pairs)
-        if new.limit(1).count():
+        linked = new.limit(1).count() > 0
+        if linked:
             # Links now join whole components, so each round works on a smaller graph.
             merged = connected_components(new).toDF("component", "merged")
             components = components.join(merged, "component", "left").select("key", F.coalesce("merged", "component").alias("component"))
             components = stored(components, "near-components")
-        elif turn:
-            break
+        # Without new links, further hubs are not worth a round: go on to the full search.
+        turn = turn + 1 if linked or not turn else max(turn, DRAWS) + 1
 
     classes = texts.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
     named = classes.groupBy("component").agg(F.min("name").alias("class"), F.sum("copies").alias("class_size"))

@@ -70,3 +70,20 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "7", "8", "9", "None"]
     assert near_duplicate_classes(no_docs).count() == 0 and without_near_duplicates(no_docs).count() == 0
+
+
+def test_near_copies_on_a_common_template_are_all_found(spark):
+    """Made-up pages: most words are a template, and every page has one edited copy."""
+    draw = random.Random(9)
+    template = [f"t{i}" for i in range(160)]
+    texts = []
+    for n in range(1000):
+        own = [f"p{n}w{i}" for i in range(40)]
+        copy = own[:16] + [f"edit{n}"] + own[17:]
+        for words in (own, copy):
+            changed = template.copy()
+            changed[draw.randrange(160)] = f"c{draw.random()}"
+            texts.append(" ".join(changed + words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
