@@ -45,3 +45,15 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert set(kept) == {*range(60), *range(200, 240)}
     texts = {r[0]: r[1] for r in rows}
     assert all(text == texts[i].removesuffix(f"\n{notice}") for i, text in kept.items())
+
+
+def test_pages_of_many_repeated_lines_are_rejected(spark):
+    """Made-up pages: ten lines that all share and one of their own, beside full pages and copies."""
+    shared = [" ".join(f"menu{k}{letter}" for letter in "abcdefgh") for k in range(10)]
+    rows = [(i, "\n".join([*shared, f"only page{i} says this"]), "h") for i in range(60)]
+    full = {100 + i: "\n".join(f"page{i} line{k} tells story{i}x{k} in its own{i}y{k} words{i}z{k}" for k in range(12)) for i in range(20)}
+    rows += [(i, "\n".join([*shared, text]), "h") for i, text in full.items()]
+    copies = {200 + i: "\n".join(f"copied{k} text{k} with{k} many{k} words{k}" for k in range(8)) for i in range(30)}
+    rows += [(i, text, "h") for i, text in copies.items()]
+    kept = good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == full | copies
