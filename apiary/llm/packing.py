@@ -6,9 +6,12 @@ cut every ``LENGTH`` tokens.  A document that crosses a cut leaves one piece on
 side; only the last sequence needs padding.
 
 Tokens are those of a byte-level BPE vocabulary, with an end token after each document.
+Most texts are encoded from its rank file, which is fast.  Texts that hold one of the
+vocabulary's added tokens, or a run of white space too long for that, are encoded from its
+full definition, which gives the same ids otherwise.
 
-Defined results: a NULL or empty text is its end token alone; text that looks like a
-special token is ordinary text; repeated rows are packed each; extra columns are ignored;
+Defined results: a NULL or empty text is its end token alone; an added token within a text,
+such as ``<|endoftext|>``, is its one id; repeated rows are packed each; extra columns are ignored;
 an empty table gives no pieces.
 """
 
@@ -16,9 +19,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -27,12 +31,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from apiary.llm.storage import stored
 from apiary.sources.tables import read_table
 
 LENGTH = 2048
 END = 1
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 #: How byte-level BPE vocabularies of this kind split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,9 +54,24 @@ def load_encoding(path: str) -> Encoding:
     return Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """The ids of a text, by a rank file and the JSON definition of the same name beside it."""
+    ordinary = load_encoding(path).encode_ordinary
+    full = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    added = [token.content for token in full.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return full.encode(text, add_special_tokens=False).ids
+        return ordinary(text)
+
+    return encode
+
+
 def _tokenised(path: str, end: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(path).encode_ordinary
+        encode = text_encoder(path)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -90,7 +112,8 @@ PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 def packed_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """Cut documents (doc_id, text) into the pieces of fixed-length sequences.
 
-    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read.
+    ``tokenizer`` is the path of a byte-level BPE rank file that every executor can read, with
+    the vocabulary's JSON definition beside it.
     Returns one row per piece: doc_id, start (in the document), length, ids_crc32,
     doc_tokens, sequence_id, offset (in the sequence) and ids (little-endian 32-bit).
     """

@@ -18,8 +18,7 @@ def test_pieces_rebuild_every_document(spark, odd_docs, no_docs, vocabulary):
 
     # The same vocabulary, encoded by another library.
     tokenizer = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    more = ["a  b", "x\n\ny \n z", "it's 12ab we'll!  ", "tab\there", "no break   wide", "a\x1cb \x85c", "<|endoftext|> here", "l1\nl2 　", "日本 語\nです", " lead", "'s 's\n's", "a\x00b c"]
+    more = ["a  b", "x\n\ny \n z", "it's 12ab we'll!  ", "tab\there", "no break   wide", "a\x1cb \x85c", "<|endoftext|> here", "a <|endoftext|><|endoftext|>b", "x" + " " * 1_100_000 + "y", "l1\nl2 　", "日本 語\nです", " lead", "'s 's\n's", "a\x00b c"]
     extra = spark.createDataFrame([(100 + i, t) for i, t in enumerate(more)], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(extra)
     texts = [(d, t) for d, t, _ in ODD_TEXTS] + [(100 + i, t) for i, t in enumerate(more)]
