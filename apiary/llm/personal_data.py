@@ -95,7 +95,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(1):
             text = text.as_py() or ""
             strict = strict_spans(text)
-            loose = [(a, None, b) for a, b in _loose_spans(text, strict)] if strict or _DIGIT.search(text) or "at" in text else []
+            loose = [(a, None, b) for a, b in _loose_spans(text, strict)] if strict or _DIGIT.search(text) or "@" in text or "at" in text else []
             spans.append([dict(zip(("start", "kind", "end"), s)) for s in strict])
             seen.append([{"start": a, "kind": k, "end": b, "pattern": _pattern(text, a), "value": text[a:b]} for a, k, b in strict + loose])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(_FOUND)), pa.array(seen, pa.list_(_SEEN))], ["doc_id", "strict", "seen"])

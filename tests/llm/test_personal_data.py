@@ -67,3 +67,10 @@ def test_every_document_equals_plain_search(spark, data_root):
         assert [r[f"n_{name}"] for name in KINDS] == [sum(s[1] == k for s in spans) for k in range(4)]
         written = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
         assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+
+
+def test_an_address_with_spaces_needs_no_other_sign(spark):
+    """Made-up addresses; the last text has no digit and no other address."""
+    rows = [(i, f"please write to user{i}@mail.example.com now") for i in range(20)] + [(50, "please write to joe @ home.org")]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s["start"], s["kind"], s["end"]) for s in found[50]] == [(16, 0, 30)]
