@@ -10,8 +10,9 @@ after it, and tables of neighbouring stretches combine.  So long conversations a
 blocks of ``BLOCK`` turns, blocks are joined level by level, and the chosen roles are handed
 down again: no task holds a whole conversation.
 
-Defined results: turns go by number, those without one first; exact repeats of a row count
-once; turns with the same number stay separate, in a fixed order; a NULL text is empty; a
+Defined results: turns go by number, those without one first; exact repeats of a numbered
+row count once, while turns without a number all stay, as equal messages may be said twice;
+different turns with the same number stay separate, in a fixed order; a NULL text is empty; a
 NULL or unknown role is relabelled; a NULL conv_id is a conversation of its own; an empty
 table gives no rows.
 """
@@ -126,8 +127,10 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
 
     # Upwards: cost tables of blocks, until each conversation is one block.
     ordered = lambda *fields: F.sort_array(F.collect_set(F.struct(*fields)))
+    no_number = F.col("turn").isNull()
+    said = lambda *fields: F.sort_array(F.concat(F.collect_list(F.when(no_number, F.struct(*fields))), F.collect_set(F.when(~no_number, F.struct(*fields)))))
     costs = F.udf(lambda turns: joined_costs([turn_costs(t["role"]) for t in turns]), "array<long>", useArrow=True)
-    level = rows.groupBy("conv", "block").agg(ordered("turn", "role", "hash").alias("turns")).select("conv", "block", costs("turns").alias("costs"))
+    level = rows.groupBy("conv", "block").agg(said("turn", "role", "hash").alias("turns")).select("conv", "block", costs("turns").alias("costs"))
     levels = [stored(level, "chat-costs")]
     while (levels[-1].agg(F.max("block")).first()[0] or 0) > 0:
         above = levels[-1].groupBy("conv", F.floor(F.col("block") / BLOCK).alias("above")).agg(ordered("block", "costs").alias("below"))
@@ -141,7 +144,7 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
         below = level.groupBy("conv", F.floor(F.col("block") / BLOCK).alias("above")).agg(ordered("block", "costs").alias("below"))
         ends = below.withColumnRenamed("above", "block").join(ends, ["conv", "block"])
         ends = stored(ends.mapInPandas(_hand_down, "conv string, block long, entry int, exit int, final boolean"), "chat-ends")
-    texts = rows.groupBy("conv", "block").agg(ordered("turn", "role", "hash", "text").alias("turns")).join(ends, ["conv", "block"])
+    texts = rows.groupBy("conv", "block").agg(said("turn", "role", "hash", "text").alias("turns")).join(ends, ["conv", "block"])
     done = texts.mapInPandas(_render, "conv string, turn long, given_role string, action string, role string, rendered string")
     kind = turns.schema["conv_id"].dataType.simpleString()
     return done.withColumn("conv_id", F.from_json("conv", f"id {kind}")["id"]).select("conv_id", "turn", "given_role", "action", "role", "rendered")

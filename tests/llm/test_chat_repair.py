@@ -53,3 +53,11 @@ def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, None, "user", "b"), (1, 5, "assistant", None), (1, 5, "assistant", "c"), (1, -7, "system", "a")]
     assert repaired_turns(spark.createDataFrame(rows, kind)).count() == 5
     assert repaired_turns(spark.createDataFrame([], kind)).count() == 0
+
+
+def test_equal_messages_without_numbers_all_stay(spark):
+    """A made-up conversation in which both sides say the same thing twice."""
+    rows = [(1, None, role, "ok") for role in ("user", "assistant") for _ in range(2)] + [(1, 3, "user", "bye")] * 2
+    found = repaired_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["given_role"] for r in found if r["turn"] is None) == ["assistant", "assistant", "user", "user"]
+    assert len(found) == 5 and "".join(r["rendered"] for r in found).count("ok") == 4
