@@ -7,7 +7,7 @@ broadcast, so it only takes up to ``MAX_RULES`` rules; a longer table is matched
 
 Defined results: an address that is NULL or has no ``://`` has an empty host and path and
 gets the default verdict; of equal rules, the blocking one counts; repeated rows are judged
-each; an empty table gives no rows.
+each; an empty table gives no rows; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -89,7 +89,8 @@ def _by_join(pages: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     paths = F.transform(F.sequence(F.lit(0), F.size(folders)), lambda i: F.array_join(F.slice(folders, 1, i), ""))
     asked = pages.select("host", "path").distinct()
-    asked = asked.withColumn("asked_host", F.explode(hosts)).withColumn("asked", F.concat("asked_host", F.explode(paths)))
+    asked = asked.withColumn("asked_host", F.explode(hosts)).withColumn("asked_path", F.explode(paths))
+    asked = asked.withColumn("asked", F.concat("asked_host", "asked_path"))
     order = F.struct(F.length("rule"), F.length("asked_host"), "verdict")
     found = asked.join(rules, F.col("asked") == F.col("rule")).groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), order).alias("found"))
     return pages.join(found, ["host", "path"], "left")

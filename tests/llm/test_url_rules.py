@@ -38,3 +38,13 @@ def test_equal_rules_block_and_bad_rules_fail():
     assert build_trie([("a.b/", "block"), ("a.b/", "allow")])["b"]["a"]["/"][None] == "block"
     with pytest.raises(ValueError):
         build_trie([("a.b/page", "block")])
+
+
+@pytest.mark.parametrize("max_rules", [2, 500_000])
+def test_empty_table_and_repeated_rows(spark, max_rules):
+    table = spark.createDataFrame(RULES, "rule string, verdict string")
+    pages = spark.createDataFrame([], "page_id long, url string")
+    assert judge_urls(pages, table, max_rules=max_rules).collect() == []
+    pages = spark.createDataFrame([(1, "http://a.net/en/"), (1, "http://a.net/en/"), (1, None), (None, "http://b.org/fr/")], "page_id long, url string")
+    rows = sorted(map(tuple, judge_urls(pages, table, max_rules=max_rules).collect()), key=str)
+    assert rows == sorted([(1, "a.net", "/en/", "net/", "block")] * 2 + [(1, "", "", None, "allow"), (None, "b.org", "/fr/", "org/fr/", "allow")], key=str)
