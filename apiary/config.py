@@ -132,7 +132,7 @@ class ForestSettings:
     ``max_features=None`` means the square root of the feature count, rounded down.
     ``min_samples_split`` has no MLlib counterpart and is kept only for the record.
     ``max_bins`` is MLlib's number of candidate thresholds per feature.
-    ``class_weight`` is None, ``"balanced"`` or a weight per label; ``criterion`` is
+    ``class_weight`` is None or ``"none"``, ``"balanced"``, or a weight per label; ``criterion`` is
     ``"gini"`` or ``"entropy"``; ``max_samples`` is the share of rows drawn for each tree.
     """
 
@@ -181,6 +181,7 @@ class TrainSettings:
     forest: ForestSettings = field(default_factory=ForestSettings)
     required_columns: tuple[str, ...] = REQUIRED_COLUMNS
     range_rules: tuple[tuple[str, float, float], ...] = RANGE_RULES
+    report_nulls: bool = True
     test_size: float = 0.2
     stratify: bool = True
     seed: int = 42
@@ -195,7 +196,8 @@ def settings_from_config(config: dict) -> TrainSettings:
     """Training settings from a nested configuration with the sections
     ``data``, ``preprocessing``, ``model`` and ``training`` (e.g. a parsed YAML file).
 
-    Missing keys take the defaults.  Range rules keep the configured order; trim rules
+    Missing keys take the defaults, except that only configured validation rules apply: without
+    ``data.validation``, nothing is validated.  Range rules keep the configured order; trim rules
     (``outlier_quantiles``) are applied in the order given.  ``n_jobs`` is accepted and
     ignored (Spark decides parallelism); unknown forest parameters raise ``ValueError``.
     """
@@ -213,7 +215,6 @@ def settings_from_config(config: dict) -> TrainSettings:
     hp.pop("n_jobs", None)
     forest = ForestSettings(**hp)
 
-    ranges = validation.get("sensor_ranges")
     trims = pre.get("outlier_quantiles")
     features = FeatureSettings(
         label=data.get("target_column", LABEL),
@@ -224,12 +225,12 @@ def settings_from_config(config: dict) -> TrainSettings:
         if trims
         else FeatureSettings().trim_rules,
     )
-    required = validation.get("required_columns")
     return TrainSettings(
         features=features,
         forest=forest,
-        required_columns=tuple(required) if required is not None else REQUIRED_COLUMNS,
-        range_rules=tuple((c, float(lo), float(hi)) for c, (lo, hi) in ranges.items()) if ranges else RANGE_RULES,
+        required_columns=tuple(validation.get("required_columns") or ()),
+        range_rules=tuple((c, float(lo), float(hi)) for c, (lo, hi) in (validation.get("sensor_ranges") or {}).items()),
+        report_nulls=bool(validation.get("check_nulls", False)),
         test_size=float(training.get("test_size", 0.2)),
         stratify=bool(training.get("stratify_by_target", True)),
         seed=int(hp.get("random_state", 42)),

@@ -2,8 +2,8 @@
 
 Models live in one registry under ``spark.checkpoint.dir``.  ``train_job`` always trains
 and registers a new version; the other jobs use the newest version trained on the same
-readings (by content fingerprint) with the same settings, training one only when none
-exists, and then work from what was saved, exactly as separate processes would.
+readings (by content fingerprint, kept per data file) with the same settings, training one
+only when none exists, and then work from what was saved, exactly as separate processes would.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from apiary.plans.evaluate import accuracy_by_day, evaluate, load_version
 from apiary.plans.features import FittedFeatures
 from apiary.plans.fixed_band import fixed_band_features
 from apiary.plans.score import Scorer, split_requests, strength_by_sensor
-from apiary.plans.train import model_for, train
+from apiary.plans.train import model_for, train_on_table
 from apiary.session import checkpoint_root, materialize, new_run_dir, spread
-from apiary.sources.tables import read_table
+from apiary.sources.tables import read_table, table_path
 
 
 def registry_root(spark: SparkSession) -> str:
@@ -34,14 +34,14 @@ def registry_root(spark: SparkSession) -> str:
 def _train_readings(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None):
     """Always train on readings, registering the run in the shared registry."""
     root = registry_root(spark)
-    result = train(spark, read_table(spark, tables_dir, "readings"), root, settings)
+    result = train_on_table(spark, table_path(tables_dir, "readings"), root, settings)
     return root, result
 
 
 def _model_for_readings(spark: SparkSession, tables_dir: str, settings: TrainSettings | None = None):
     """(root, version) of a registered model trained on these readings; trains if none."""
     root = registry_root(spark)
-    return root, model_for(spark, read_table(spark, tables_dir, "readings"), root, settings)
+    return root, model_for(spark, table_path(tables_dir, "readings"), root, settings)
 
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:

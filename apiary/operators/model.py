@@ -150,7 +150,7 @@ def fit_forest(train: DataFrame, features: list[str], label: str, settings: Fore
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
     params = forest_params(settings, len(features))
-    if settings.class_weight is not None:
+    if settings.class_weight not in (None, "none"):
         weights = class_weights(counts, settings.class_weight)
         data = data.withColumn(_WEIGHT, F.element_at(F.array(*[F.lit(weights[c]) for c in classes]), (F.col(_IDX) + 1).cast("int")))
         params["weightCol"] = _WEIGHT

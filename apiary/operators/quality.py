@@ -104,6 +104,11 @@ def range_violation_examples(df: DataFrame, rules, order_by: str, per_rule: int
     return ranked.select("column_name", F.col("rank").cast("int"), F.col(order_by), "value")
 
 
+def digest_header(df: DataFrame) -> str:
+    """Column names and types, as they enter a table's fingerprint."""
+    return "|".join(f"{len(f.name)}:{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: a 64-hex SHA-256 content digest and the row count.
 
@@ -118,11 +123,10 @@ def fingerprint(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         *[F.sum(F.col(f"h{i}")).alias(f"s{i}") for i in range(len(parts))],
     )
-    header = "|".join(f"{len(f.name)}:{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
     return sums.select(
         F.sha2(
             F.concat_ws(
-                "|", F.lit(header), F.col("rows").cast("string"), *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(len(parts))]
+                "|", F.lit(digest_header(df)), F.col("rows").cast("string"), *[F.coalesce(F.col(f"s{i}").cast("string"), F.lit("0")) for i in range(len(parts))]
             ),
             256,
         ).alias("fingerprint"),

@@ -16,7 +16,9 @@ from apiary.functions.timestamps import utc_date, utc_instant
 from apiary.operators import evaluation as ev
 from apiary.operators import quality as q
 from apiary.operators.model import ForestModel
+from apiary.operators.profile import table_profile
 from apiary.plans.features import FittedFeatures
+from apiary.plans.train import write_report
 from apiary.session import materialize
 from apiary.sources import model_store as store
 from apiary.sources.csv_files import load_readings
@@ -49,8 +51,8 @@ def evaluate(
     vdir = store.version_dir(root, version)
     tag = store.new_version()
     reports = f"{vdir}/evaluations/{tag}"
-    q.null_profile(batch).write.parquet(f"{reports}/null_profile")
-    q.range_report(batch, s.range_rules).write.parquet(f"{reports}/range_check")
+    if s.report_nulls or s.range_rules:
+        write_report(spark, table_profile(batch, s.range_rules, hashed=False), s, reports)
 
     if label in batch.columns:
         renamed = batch.withColumnRenamed(label, "__actual")

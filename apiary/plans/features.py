@@ -238,12 +238,20 @@ class FeatureBuilder:
     def __init__(self, settings: FeatureSettings | None = None):
         self.settings = settings or FeatureSettings()
 
-    def engineer_fit(self, df: DataFrame):
-        """Steps 1-3 of fitting: returns (raw fill, materialised statistics, joined rows)."""
+    def measures(self, df: DataFrame) -> list[str]:
+        """The measures whose gaps are filled."""
+        return [m for m in (*self.settings.base_temperatures, self.settings.signal) if m in df.columns and is_numeric(df, m)]
+
+    def engineer_fit(self, df: DataFrame, raw_fill: FillValues | None = None):
+        """Steps 1-3 of fitting: returns (raw fill, materialised statistics, joined rows).
+
+        ``raw_fill`` saves a pass where the fill values of the measures are known.
+        """
         s = self.settings
         df = nan_to_null(df)
-        measures = [m for m in (*s.base_temperatures, s.signal) if m in df.columns and is_numeric(df, m)]
-        raw_fill = fit_fill_values(df, numeric=measures, strategy=s.fill_strategy)
+        measures = self.measures(df)
+        if raw_fill is None or s.fill_strategy == "median":
+            raw_fill = fit_fill_values(df, numeric=measures, strategy=s.fill_strategy)
         filled = apply_fill_values(df, raw_fill, numeric=measures, fallback="row")
         stats = sensor_statistics(filled, s.key, s.base_temperatures, s.signal)
         if stats is not None:
@@ -301,12 +309,15 @@ class FeatureBuilder:
             records.append(TrimRecord(col, lo_p, hi_p, lo, hi, n, removed))
         return kept, records, (kept_stats if records else None)
 
-    def fit(self, df: DataFrame) -> tuple[FittedFeatures, DataFrame]:
-        """Learn the state and return it with the labelled training table."""
+    def fit(self, df: DataFrame, raw_fill: FillValues | None = None, keep: tuple[str, ...] = ()) -> tuple[FittedFeatures, DataFrame]:
+        """Learn the state and return it with the labelled training table.
+
+        ``keep`` names further columns that the training table carries.
+        """
         s = self.settings
         if s.label not in df.columns:
             raise ValueError(f"label column {s.label!r} is absent")
-        raw_fill, stats, joined = self.engineer_fit(df)
+        raw_fill, stats, joined = self.engineer_fit(df, raw_fill)
         kept, trims, kept_stats = self.trim_with_stats(joined, stats, raw_fill.rows)
         candidates = feature_candidates(s.base_temperatures, s.signal)
         features = select_features(kept, candidates)
@@ -319,7 +330,7 @@ class FeatureBuilder:
         if feature_fill is None:
             feature_fill = fit_fill_values(kept, numeric=features, strategy="mean")
         state = FittedFeatures(s, raw_fill, stats, trims, feature_fill, features, types)
-        table = fill_features(kept.select(s.row_id, *features, s.label), features, feature_fill, "row")
+        table = fill_features(kept.select(s.row_id, *keep, *features, s.label), features, feature_fill, "row")
         table = table.where(F.col(s.label).isNotNull())
         return state, table
 

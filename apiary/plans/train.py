@@ -1,9 +1,9 @@
 """A whole training run, from raw readings to a versioned model in the registry.
 
-Order: check required columns, report gaps and ranges (rows unchanged), fingerprint the
-input as its data version, learn the feature state and training table, split with
-seed and strata, fit the forest on the train side only, measure both sides, then write
-state, model, reports and one run-history row.  Only scalars, the count table and the
+Order: check required columns, profile the input in one pass (gaps, ranges, means for gap
+filling, and a fingerprint as data version; rows stay unchanged), learn the feature state and
+training table, split with seed and strata, fit the forest on the train side only, measure
+both sides, then write state, model, reports and one run-history row.  Only scalars, the count table and the
 forest reach the Spark driver.
 """
 
@@ -18,6 +18,7 @@ from apiary.config import TrainSettings
 from apiary.operators import evaluation as ev
 from apiary.operators import quality as q
 from apiary.operators.model import ForestModel, fit_forest
+from apiary.operators.profile import TableProfile, stored_profile, table_profile
 from apiary.operators.split import assign_split
 from apiary.plans.features import FeatureBuilder, FittedFeatures
 from apiary.session import materialize, spread
@@ -66,28 +67,40 @@ def split_metrics(pred: DataFrame, label: str, split_col: str = "split") -> tupl
     return table, summary, counts
 
 
+def write_report(spark: SparkSession, profile: TableProfile, settings: TrainSettings, path: str) -> None:
+    """Write the gaps and range violations that the settings ask for."""
+    if settings.report_nulls:
+        profile.null_table(spark).write.parquet(f"{path}/null_profile")
+    if settings.range_rules:
+        profile.range_table(spark).write.parquet(f"{path}/range_check")
+
+
 def train(
     spark: SparkSession,
     readings: DataFrame,
     root: str,
     settings: TrainSettings | None = None,
     config_path: str = "",
+    profile: TableProfile | None = None,
 ) -> TrainResult:
-    """Run a training job and register the result under ``root``."""
+    """Run a training job and register the result under ``root``.
+
+    ``profile`` is that of ``readings``, if known; otherwise it takes one pass.
+    """
     s = settings or TrainSettings()
     fs = s.features
+    builder = FeatureBuilder(fs)
     q.check_required_columns(readings, s.required_columns)
     version = store.new_version()
     vdir = store.version_dir(root, version)
     reports = f"{vdir}/reports"
-    q.null_profile(readings).write.parquet(f"{reports}/null_profile")
-    q.range_report(readings, s.range_rules).write.parquet(f"{reports}/range_check")
-    data_version = q.fingerprint(readings).collect()[0]["fingerprint"]
+    profile = profile or table_profile(readings, s.range_rules, builder.measures(readings))
+    write_report(spark, profile, s, reports)
+    data_version = profile.data_version
 
-    state, table = FeatureBuilder(fs).fit(readings)
+    state, table = builder.fit(readings, profile.fill_values())
     table = materialize(spread(table))
     split, sizes = assign_split(table, fs.row_id, fs.label, test_size=s.test_size, seed=s.seed, stratify=s.stratify)
-    split = materialize(split)
     model = fit_forest(split.where(F.col("split") == "train"), state.features, fs.label, s.forest)
     pred = model.predict(split)
     metrics, summary, counts = split_metrics(pred, fs.label)
@@ -158,12 +171,24 @@ def train_from_config(spark: SparkSession, config: dict, root: str, config_path:
     return train(spark, readings, root, settings, config_path=config_path)
 
 
-def model_for(spark: SparkSession, readings: DataFrame, root: str, settings: TrainSettings | None = None) -> str:
-    """The version under ``root`` trained on these readings (same content fingerprint)
-    with these settings; trains and registers one when there is none."""
+def known_profile(spark: SparkSession, table: str, root: str, settings: TrainSettings) -> TableProfile:
+    """The profile of the Parquet table at ``table``; only files new to the registry are read."""
+    measures = FeatureBuilder(settings.features).measures(spark.read.parquet(table))
+    return stored_profile(spark, table, f"{root.rstrip('/')}/file_profiles", settings.range_rules, measures)
+
+
+def train_on_table(spark: SparkSession, table: str, root: str, settings: TrainSettings | None = None) -> TrainResult:
+    """:func:`train` on the Parquet table at ``table``, whose file profiles are kept."""
+    s = settings or TrainSettings()
+    return train(spark, spark.read.parquet(table), root, s, profile=known_profile(spark, table, root, s))
+
+
+def model_for(spark: SparkSession, table: str, root: str, settings: TrainSettings | None = None) -> str:
+    """The version under ``root`` trained on the Parquet table at ``table`` (same content
+    fingerprint) with these settings; trains and registers one when there is none.
+
+    If the registry knows the table's files, no reading is read to find the version.
+    """
     s = settings or TrainSettings()
-    data_version = q.fingerprint(readings).collect()[0]["fingerprint"]
-    found = store.find_version(spark, root, data_version, settings_record(s))
-    if found is not None:
-        return found
-    return train(spark, readings, root, s).version
+    found = store.find_version(spark, root, known_profile(spark, table, root, s).data_version, settings_record(s))
+    return found or train_on_table(spark, table, root, s).version

@@ -28,3 +28,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """(path, address, bytes, time of change in milliseconds) of the data files at or under ``path``.
+
+    The address is the path with special characters encoded, as Spark's file metadata has it.
+    """
+    fs, p = _fs_path(spark, path)
+    found, left = [], [fs.getFileStatus(p)]
+    while left:
+        status = left.pop()
+        if status.isDirectory():
+            left += [s for s in fs.listStatus(status.getPath()) if s.getPath().getName()[0] not in "._"]
+        else:
+            found.append((status.getPath().toString(), status.getPath().toUri().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)

@@ -166,7 +166,7 @@ def test_registry_returns_matching_version(spark, trained, tables):
     from apiary.sources.model_store import find_version
 
     root, result = trained
-    readings = spark.read.parquet(f"{tables}/readings.parquet")
+    readings = f"{tables}/readings.parquet"
     t0 = time.perf_counter()
     assert model_for(spark, readings, root, SMALL) == result.version
     assert time.perf_counter() - t0 < 60
