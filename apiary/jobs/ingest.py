@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.config import RANGE_RULES, READING_COLUMNS
-from pyspark import StorageLevel
-
 from apiary.session import new_run_dir, spread
 from apiary.sources import csv_lines as csv
+from apiary.sources.csv_lines import write_parsed
 from apiary.sources.records import parse_records
 from apiary.sources.tables import read_table
 
@@ -22,20 +21,6 @@ def ingest_csv(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return write_parsed(csv.parse_lines(spread(lines)), out_dir)
 
 
-def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write accepted and rejected lines as two tables and return their paths."""
-    # Parsed once and kept for both outputs; a lost executor recomputes its part.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted, rejected = csv.split_parsed(parsed)
-        readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
-        accepted.write.parquet(readings_path)
-        rejected.write.parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return readings_path, quarantine_path
-
-
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings from every raw CSV file (backups included); bad lines quarantined."""
     out = new_run_dir(spark, "csv-ingest")

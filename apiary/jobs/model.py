@@ -11,21 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apiary.config import FIXED_BAND_FEATURES, ForestSettings, LABEL, ROW_ID, SIGNAL, TrainSettings
+from apiary.config import FIXED_BAND_FEATURES, ForestSettings, LABEL, ROW_ID, TrainSettings
 from apiary.operators.model import ForestModel, fit_forest
 from apiary.operators.split import assign_split, sample_rows
 from apiary.sources.fs import list_names
-from apiary.sources.model_store import version_dir
+from apiary.sources.model_store import add_to_index, find_version, new_version, version_dir
 from apiary.plans import drift
 from apiary.plans.evaluate import accuracy_by_day, evaluate, load_version
-from apiary.plans.features import FittedFeatures
+from apiary.plans.evaluate_files import evaluate_files as evaluate_delivered_files
 from apiary.plans.fixed_band import fixed_band_features
 from apiary.plans.score import Scorer, split_requests, strength_by_sensor
-from apiary.plans.train import model_for, train_on_table
+from apiary.plans.train import known_profile, model_for, settings_record, train_on_table
+from apiary.plans.tune import tune
 from apiary.session import checkpoint_root, materialize, new_run_dir, spread
 from apiary.sources.tables import read_table, table_path
 
 
+FIXED_BAND_FOREST = ForestSettings(n_estimators=100, max_depth=15, min_samples_leaf=1, random_state=42)
+
+
 def registry_root(spark: SparkSession) -> str:
     """The model registry shared by the jobs, under ``spark.checkpoint.dir``."""
     return f"{checkpoint_root(spark)}/apiary/registry"
@@ -136,16 +140,25 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.feature_drift(read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "eval_readings"))
 
 
+def _fixed_band_model(spark: SparkSession, tables_dir: str, grow: bool) -> tuple[ForestModel, DataFrame]:
+    """The older recipe's forest and its split table; a saved forest is used unless ``grow``."""
+    root, settings = f"{registry_root(spark)}-fixed-band", TrainSettings(forest=FIXED_BAND_FOREST, stratify=False)
+    data_version = known_profile(spark, table_path(tables_dir, "readings"), root, settings).data_version
+    table = materialize(spread(fixed_band_features(read_table(spark, tables_dir, "readings"))))
+    split, _ = assign_split(table, ROW_ID, LABEL, test_size=0.2, seed=42, stratify=False)
+    version = None if grow else find_version(spark, root, data_version, settings_record(settings))
+    if version is not None:
+        return ForestModel.load(spark, f"{version_dir(root, version)}/model")[0], split
+    model, version = fit_forest(split.where(F.col("split") == "train"), list(FIXED_BAND_FEATURES), LABEL, FIXED_BAND_FOREST), new_version()
+    model.save(f"{version_dir(root, version)}/model", {"recipe": "fixed_band"})
+    add_to_index(spark, root, version, data_version, settings_record(settings))
+    return model, split
+
+
 def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older recipe's forest: ten features, 80/20 unstratified split, 100 trees of depth 15."""
-    table = materialize(spread(fixed_band_features(read_table(spark, tables_dir, "readings"))))
-    split, sizes = assign_split(table, ROW_ID, LABEL, test_size=0.2, seed=42, stratify=False)
-    split = materialize(split)
-    settings = ForestSettings(n_estimators=100, max_depth=15, min_samples_leaf=1, random_state=42)
-    model = fit_forest(split.where(F.col("split") == "train"), list(FIXED_BAND_FEATURES), LABEL, settings)
-    model.save(new_run_dir(spark, "fixed-band-model"), {"recipe": "fixed_band"})
-    pred = model.predict(split)
-    return pred.groupBy("split").agg(
+    model, split = _fixed_band_model(spark, tables_dir, grow=True)
+    return model.predict(split).groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("accuracy"),
     )
@@ -167,11 +180,18 @@ def evaluation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five seeded validation rows of the older recipe's forest: actual against predicted."""
-    table = materialize(spread(fixed_band_features(read_table(spark, tables_dir, "readings"))))
-    split, _ = assign_split(table, ROW_ID, LABEL, test_size=0.2, seed=42, stratify=False)
-    split = materialize(split)
-    settings = ForestSettings(n_estimators=100, max_depth=15, min_samples_leaf=1, random_state=42)
-    model = fit_forest(split.where(F.col("split") == "train"), list(FIXED_BAND_FEATURES), LABEL, settings)
+    """Five seeded validation rows of the older recipe's saved forest: actual against predicted."""
+    model, split = _fixed_band_model(spark, tables_dir, grow=False)
     picked = sample_rows(split.where(F.col("split") == "validation"), 5, 42, ROW_ID)
     return model.predict(picked).select(ROW_ID, F.col(LABEL).alias("actual"), "predicted")
+
+
+def evaluate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of the saved model on each delivered CSV file, with or without labels."""
+    root, version = _model_for_readings(spark, tables_dir)
+    return evaluate_delivered_files(spark, read_table(spark, tables_dir, "batch_files"), root, version)
+
+
+def tune_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare forest parameters on sensors that the forests have not seen, and keep the best."""
+    return tune(spark, read_table(spark, tables_dir, "readings"), registry_root(spark))

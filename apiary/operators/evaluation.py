@@ -46,6 +46,19 @@ def f1_macro(counts: DataFrame) -> DataFrame:
     return per_label_f1(counts).agg(F.count(F.lit(1)).alias("labels"), F.avg("f1").alias("f1_macro"))
 
 
+def metrics_by(counts: DataFrame, *by: str) -> DataFrame:
+    """Rows, accuracy and macro F1 of every group of a count table that also has ``by`` columns."""
+    equal = F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)
+    side = lambda label, support, predicted, hits: F.struct(F.col(label).alias("label"), support.alias("support"), predicted.alias("predicted_n"), hits.alias("tp"))
+    sides = F.array(side("actual", F.col("n"), F.lit(0).cast("long"), equal), side("predicted", F.lit(0).cast("long"), F.col("n"), F.lit(0).cast("long")))
+    labels = counts.select(*by, F.inline(sides)).groupBy(*by, "label").agg(*[F.sum(c).alias(c) for c in ("support", "predicted_n", "tp")])
+    f1 = F.try_divide(2.0 * F.col("tp"), F.col("support") + F.col("predicted_n"))
+    return labels.groupBy(*by).agg(
+        F.sum("support").alias("rows"),
+        F.try_divide(F.sum("tp").cast("double"), F.sum("support")).alias("accuracy"),
+        F.avg(F.coalesce(f1, F.lit(0.0))).alias("f1_macro"))
+
+
 def confusion_matrix(counts: DataFrame, classes: list[str]) -> DataFrame:
     """Dense (actual, predicted, n) over every pair of ``classes``, zeros included.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from apiary.functions.columns import is_floating, missing, nan_as_null
 from apiary.operators.quantiles import exact_quantiles_by_column
+from apiary.operators.stats import lookup_join
 
 UNKNOWN = "Unknown"
 STRATEGIES = ("mean", "median")
@@ -162,6 +163,17 @@ def apply_fill_values(
     return df.withColumns(replace)
 
 
+def fill_group_means(df: DataFrame, columns: list[str], by: str) -> DataFrame:
+    """Fill gaps of numeric columns with the mean over the rows of the same group."""
+    columns = [c for c in columns if c in df.columns]
+    if not columns:
+        return df
+    means = df.groupBy(by).agg(*[_numeric_value(c).alias(f"__mean_{c}") for c in columns])
+    filled = lookup_join(df, means, by)
+    new = {c: F.coalesce(nan_as_null(F.col(c)) if is_floating(df, c) else F.col(c), F.col(f"__mean_{c}").cast(df.schema[c].dataType)) for c in columns}
+    return filled.withColumns(new).select(df.columns)
+
+
 def fill_zero(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Set every remaining NULL or NaN in the given numeric columns to 0."""
     cols = [c for c in columns if c in df.columns]

@@ -10,15 +10,17 @@ small aggregate counts the weight between them, and only the brackets that hold
 rank are looked at again, until each has ``collect_limit`` rows at most.  Only the different
 values inside those are grouped and read by the Spark driver.  Several columns share every
 pass.  Each cut point is a bracket of its own, so a value that fills much of a column is
-settled at once and the others always shrink.
+settled at once and the others always shrink.  A table of few values needs none of this.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ from apiary.functions.columns import nan_as_null
 
 COLLECT_LIMIT = 100_000
 BUCKETS = 256
+#: A table of up to so many values, such as statistics of some thousand sensors, is read at once.
+READ_AT_ONCE = 20_000
 
 
 @dataclass
@@ -53,6 +57,19 @@ def _rank_targets(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
+def _between(low: float, high: float, way: float) -> float:
+    return low if way == 0 or low == high else low + (high - low) * way
+
+
+def _weighted_quantiles(values: list[tuple[float, int]], probs: list[float]) -> tuple[list[float | None], int]:
+    """Quantiles of a sorted list of values and weights, with the total weight."""
+    ends = list(accumulate(w for _, w in values))
+    if not ends:
+        return [None] * len(probs), 0
+    at = lambda rank: values[bisect_right(ends, rank)][0]
+    return [_between(at(k), at(after), way) for k, after, way in _rank_targets(ends[-1], probs)], ends[-1]
+
+
 def _sketched(parts: DataFrame, by: str, buckets: int) -> dict:
     """Weight, rows, bounds and about evenly spaced cut points of each part."""
     fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
@@ -127,6 +144,9 @@ def exact_quantiles_by_column(
     # Adding 0.0 turns -0.0, which would sort below its equal, into 0.0.
     cells = [F.struct(F.lit(i).alias("column"), (nan_as_null(v.cast("double")) + F.lit(0.0)).alias("v"), w.cast("long").alias("w")) for i, v in enumerate(values)]
     cells = df.select(F.inline(F.array(*cells))).where("v is not null and w > 0")
+    few = cells.limit(READ_AT_ONCE + 1).collect()
+    if len(few) <= min(READ_AT_ONCE, collect_limit):
+        return [_weighted_quantiles(sorted((r["v"], r["w"]) for r in few if r["column"] == i), probs) for i in range(len(columns))]
     totals = _sketched(cells, "column", buckets)
     targets = {i: _rank_targets(r["weight"], probs) for i, r in totals.items()}
     brackets = [Bracket(i, r["low"], r["high"], 0, r["rows"], sorted({k for t in targets[i] for k in t[:2]})) for i, r in totals.items()]
@@ -136,8 +156,7 @@ def exact_quantiles_by_column(
         if i not in totals:
             out.append(([None] * len(probs), 0))
             continue
-        ends = [(at[i, k], at[i, after], way) for k, after, way in targets[i]]
-        out.append(([lo if way == 0 or lo == hi else lo + (hi - lo) * way for lo, hi, way in ends], int(totals[i]["weight"])))
+        out.append(([_between(at[i, k], at[i, after], way) for k, after, way in targets[i]], int(totals[i]["weight"])))
     return out
 
 

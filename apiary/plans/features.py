@@ -38,7 +38,7 @@ from apiary.operators.features import (
     feature_type,
     select_features,
 )
-from apiary.operators.impute import FillValues, apply_fill_values, fit_fill_values
+from apiary.operators.impute import FillValues, apply_fill_values, fill_group_means, fit_fill_values
 from apiary.operators.quantiles import exact_quantiles
 from apiary.operators.stats import lookup_join, sensor_statistics
 from apiary.session import materialize
@@ -85,12 +85,16 @@ class FittedFeatures:
     def bounds(self) -> dict:
         return {t.column: (t.lower, t.upper) for t in self.trims}
 
-    def engineer(self, df: DataFrame, fallback: str = "batch") -> DataFrame:
+    def engineer(self, df: DataFrame, fallback: str = "batch", batch: str | None = None) -> DataFrame:
         """Fill raw gaps, attach fitted statistics and derive row features (no clip)."""
         s = self.settings
         df = nan_to_null(df)
         measures = [m for m in (*s.base_temperatures, s.signal) if m in df.columns]
-        df = apply_fill_values(df, self.raw_fill, numeric=measures, fallback=fallback)
+        if batch is None:
+            df = apply_fill_values(df, self.raw_fill, numeric=measures, fallback=fallback)
+        else:
+            df = apply_fill_values(df, self.raw_fill, numeric=measures, fallback="row")
+            df = fill_group_means(df, [m for m in measures if m not in self.raw_fill.values], batch)
         if self.stats is not None and s.key in df.columns:
             wanted = []
             for t in s.base_temperatures:
@@ -106,17 +110,21 @@ class FittedFeatures:
         df = add_ranges(df, s.base_temperatures)
         return add_signal_features(df, s.signal, s.high_signal_threshold)
 
-    def transform(self, df: DataFrame, fallback: str = "batch", keep: tuple[str, ...] = ()) -> DataFrame:
+    def transform(self, df: DataFrame, fallback: str = "batch", keep: tuple[str, ...] = (), batch: str | None = None) -> DataFrame:
         """One feature row per input row: row id, fitted features in order, label if present.
 
         ``fallback="batch"`` fills features without a stored fill value from this batch's
         mean; ``fallback="row"`` uses 0, so each row depends only on itself and the state.
+        ``batch`` names a column of ``keep`` that divides the rows into batches of their own.
         """
         s = self.settings
-        df = clip_columns(self.engineer(df, fallback), self.bounds)
+        df = clip_columns(self.engineer(df, fallback, batch), self.bounds)
         carried = [c for c in (s.row_id, *keep) if c in df.columns]
         label = [s.label] if s.label in df.columns and s.label not in carried else []
         out = align_features(df, self.features, self.feature_types, keep=carried, tail=label)
+        if batch is not None:
+            out = fill_group_means(out, [f for f in self.features if f not in self.feature_fill.values], batch)
+            fallback = "row"
         return fill_features(out, self.features, self.feature_fill, fallback)
 
     # ----------------------------------------------------------- persistence

@@ -14,6 +14,7 @@ file's header reaches its lines through a lookup join keyed by file name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +96,12 @@ def with_headers(lines: DataFrame) -> DataFrame:
     return lookup_join(text, header_lines(lines), "file_name", "left")
 
 
+def file_headers(files: DataFrame) -> DataFrame:
+    """(file_name, header_cells): the first record of whole CSV files; NULL for a file without any."""
+    header = strip_cr(F.regexp_extract("content", r"\A(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1))
+    return files.select("file_name", F.when(header != "", unquote(raw_cells(header))).alias("header_cells"))
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """The records of whole CSV files (file_name, content), in the columns of :func:`with_headers`.
 
@@ -189,6 +196,20 @@ def split_parsed(parsed: DataFrame, columns=READING_COLUMNS) -> tuple[DataFrame,
     return accepted, rejected
 
 
+def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write accepted and rejected lines as two tables and return their paths."""
+    # Parsed once and kept for both outputs; a lost executor recomputes its part.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = split_parsed(parsed)
+        readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
+        accepted.write.parquet(readings_path)
+        rejected.write.parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+    return readings_path, quarantine_path
+
+
 def logical_name(file_name: Column) -> Column:
     """The file name without one leading ``backup_``."""
     return F.regexp_replace(file_name, r"^backup_", "")
