@@ -9,6 +9,7 @@ from apiary.config import RANGE_RULES, READING_COLUMNS
 from apiary.session import new_run_dir, spread
 from apiary.sources import csv_lines as csv
 from apiary.sources.csv_lines import write_parsed
+from apiary.sources.csv_records import read_csv_records
 from apiary.sources.records import parse_records
 from apiary.sources.tables import read_table
 
@@ -35,6 +36,16 @@ def csv_multiline_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(readings_path).select("file_name", F.col("line_no").cast("long").alias("record_no"), *READING_COLUMNS)
 
 
+def ingest_csv_file(spark: SparkSession, path: str, columns=READING_COLUMNS, types=None) -> DataFrame:
+    """Typed readings from a CSV file of any size on storage; bad records are quarantined.
+
+    Quoted cells may contain line breaks.  ``record_no`` counts from 1 after the header.
+    """
+    parsed = csv.type_cells(csv.split_cells(read_csv_records(spark, path)), columns, types)
+    readings_path, _ = write_parsed(parsed, new_run_dir(spark, "csv-file-ingest"), columns)
+    return spark.read.parquet(readings_path).select(F.col("line_no").alias("record_no"), *columns)
+
+
 def csv_scan_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logical file read under its own name, or from its backup copy when absent."""
     accepted, rejected = csv.scan_with_fallback(spread(read_table(spark, tables_dir, "reading_lines")))

@@ -7,7 +7,8 @@ in parallel.
 :func:`load_readings` follows a ``sources`` configuration: a list of entries such as
 ``{"type": "csv", "path": ".../colony_size.csv"}``, of which the first is read.  A file
 that is absent is replaced by its sibling ``backup_<name>``; if neither exists the load
-fails.  Lines are parsed, typed and quarantined exactly as for a lines table.
+fails.  Quoted cells may contain line breaks; records are typed and quarantined exactly as
+those of whole files in a table, and ``line_no`` is the record's number.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apiary.sources import csv_lines as csv
+from apiary.sources.csv_records import read_csv_records
 from apiary.sources.fs import exists
 
 
@@ -80,5 +82,4 @@ def resolve_source(spark: SparkSession, sources: list[dict] | None) -> str:
 def load_readings(spark: SparkSession, sources: list[dict] | None) -> tuple[DataFrame, DataFrame]:
     """(typed readings, quarantine) from the configured CSV source."""
     path = resolve_source(spark, sources)
-    parsed = csv.parse_lines(read_csv_lines(spark, path))
-    return csv.split_parsed(parsed)
+    return csv.split_parsed(csv.type_cells(csv.split_cells(read_csv_records(spark, path))))

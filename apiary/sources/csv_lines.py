@@ -191,17 +191,17 @@ def type_cells(d: DataFrame, columns=READING_COLUMNS, types=None) -> DataFrame:
 
 def split_parsed(parsed: DataFrame, columns=READING_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(typed readings, quarantine) from :func:`parse_lines` output."""
-    accepted = parsed.where("accepted").select("file_name", F.col("line_no").cast("int"), *columns)
-    rejected = parsed.where(~F.col("accepted")).select("file_name", F.col("line_no").cast("int"), "reason", "line")
+    accepted = parsed.where("accepted").select("file_name", "line_no", *columns)
+    rejected = parsed.where(~F.col("accepted")).select("file_name", "line_no", "reason", "line")
     return accepted, rejected
 
 
-def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_parsed(parsed: DataFrame, out_dir: str, columns=READING_COLUMNS) -> tuple[str, str]:
     """Write accepted and rejected lines as two tables and return their paths."""
     # Parsed once and kept for both outputs; a lost executor recomputes its part.
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted, rejected = split_parsed(parsed)
+        accepted, rejected = split_parsed(parsed, columns)
         readings_path, quarantine_path = f"{out_dir}/readings", f"{out_dir}/quarantine"
         accepted.write.parquet(readings_path)
         rejected.write.parquet(quarantine_path)

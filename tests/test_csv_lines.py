@@ -163,3 +163,43 @@ def test_whole_files_match_the_csv_reader_of_python(spark, data_root):
     got = parse_files(files).where("accepted and experiment_point_id is not null").collect()
     assert len(got) > 100 and any("\n" in r["experiment_point_id"] for r in got)
     assert all(expected[r["file_name"], r["line_no"]] == r["experiment_point_id"] for r in got)
+
+
+def test_records_over_borders_of_large_files(spark, data_root, scratch):
+    """However a file is divided for reading, its records are those of the whole file."""
+    from apiary.sources.csv_records import read_csv_records
+
+    made_up = ['\n\r\n"a\nb",c\r\n1,2\n\n"x\n\n\ny","p\nq"\n\r\n"a\nb",c\n3,"4""5"\n"never\nclosed,1\n2,3', "a,b\n1,2", "", "\n\n", 'a\n"1\n\n"\n', 'a\n' + '"' + "long\n" * 500 + '"\n2\n']
+    contents = made_up + [r.content for r in spark.read.parquet(f"{data_root}/sf0.001/batch_files.parquet").limit(3).collect()]
+    os.makedirs(f"{scratch}/some files")
+    for i, content in enumerate(contents):
+        with open(f"{scratch}/some files/{i}.csv", "w", newline="") as f:
+            f.write(content)
+    files = spark.createDataFrame([(f"{i}.csv", c) for i, c in enumerate(contents)], "file_name string, content string")
+    columns = ["file_name", "line_no", "text", "header", "header_cells"]
+    expected = sorted(map(tuple, csv.file_records(files).select(*columns).collect()))
+    for part_bytes in ("128m", "5000", "7"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        names = f"{scratch}/some files/{'[0-5]' if part_bytes == '7' else '*'}.csv"
+        try:
+            found = sorted(map(tuple, read_csv_records(spark, names).select(*columns).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        assert found == [r for r in expected if part_bytes != "7" or r[0][0] < "6"]
+
+
+def test_only_the_beginning_of_a_far_too_long_record_is_kept(spark, scratch, monkeypatch):
+    from apiary.sources import csv_records
+
+    monkeypatch.setattr(csv_records, "MAX_RECORD", 5000)
+    with open(f"{scratch}/stray.csv", "w") as f:
+        f.write('a\n1\n"' + "2\n" * 20_000 + '"\n3\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = csv.type_cells(csv.split_cells(csv_records.read_csv_records(spark, f"{scratch}/stray.csv")), ("a",), {}).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.line_no, r.a, r.reason) for r in rows] == [(1, "1", None), (2, None, "malformed quoting"), (3, "3", None)]
+    assert len(rows[1].line) < 5000
