@@ -1,10 +1,14 @@
 """Groups of equal texts, found through counting quotient filters.
 
-Texts are equal when they agree after removing all white space.  Each partition builds a
-counting quotient filter of its texts' 64-bit fingerprints: the high bits (quotient) name
-a slot, the low bits (remainder) are kept sorted in it, each with its count.  Filters of
-all partitions merge slot by slot without loss.  Fingerprints counted once belong to unique
-texts; the others go on to verification, which compares the SHA-256 of all bytes.
+Texts are equal when they agree after removing all white space.  Each partition puts the
+64-bit fingerprints of its texts into counting quotient filters: the high bits (quotient)
+name a slot, and the low bits (remainder) are kept in the slot's run, sorted, each with its
+count.  Filters of all partitions are merged in order of slot and remainder, without loss.
+Fingerprints counted once belong to unique texts; texts of the others are grouped by all
+their bytes.
+
+A filter covers one range of fingerprints.  There are as many ranges as it takes for a merged
+filter to hold about ``FILTER_SIZE`` fingerprints.
 
 Defined results: a NULL text counts as empty, and empty texts are equal; of equal texts the
 one with the most characters stays, then the smallest id (NULL last); of repeated rows one
@@ -14,6 +18,7 @@ stays; extra columns are ignored or kept as they are; an empty table gives no ro
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,55 +29,99 @@ from apiary.llm.storage import stored
 from apiary.llm.text import SPACES
 from apiary.sources.tables import read_table
 
-QUOTIENT_BITS = 24
-REMAINDER_BITS = 64 - QUOTIENT_BITS
+FILTER_SIZE = 1 << 22
+NAMES = ["part", "slots", "used", "ends", "remainders", "counts"]
 
 
 def _bare(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, "")
 
 
-def _filter_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter of one partition: (quotient, remainder, copies) in sorted order."""
-    found, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        prints = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-        both = np.concatenate([found, prints])
-        weights = np.concatenate([counts, np.ones(len(prints), np.int64)])
-        found, where = np.unique(both, return_inverse=True)
-        counts = np.bincount(where, weights, minlength=len(found)).astype(np.int64)
-    quotient = (found >> np.uint64(REMAINDER_BITS)).astype(np.int64)
-    remainder = (found & np.uint64((1 << REMAINDER_BITS) - 1)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(quotient), pa.array(remainder), pa.array(counts)], ["quotient", "remainder", "copies"])
-
-
-def counted_fingerprints(prints: DataFrame) -> DataFrame:
-    """Merge the partitions' filters: (quotient, remainder, copies) over all rows of ``print``."""
-    slots = prints.select("print").mapInArrow(_filter_slots, "quotient long, remainder long, copies long")
-    return slots.groupBy("quotient", "remainder").agg(F.sum("copies").alias("copies"))
+@dataclass
+class QuotientFilter:
+    """Different numbers below ``2 ** bits``, each with a count.
+
+    A number's quotient, its first ``slots`` bits, is not stored.  ``used`` has a bit for every
+    quotient that occurs, and ``ends`` one for every remainder that is the last of its run.
+    """
+
+    bits: int
+    slots: int
+    used: np.ndarray
+    ends: np.ndarray
+    remainders: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def build(cls, numbers: np.ndarray, counts: np.ndarray, bits: int) -> QuotientFilter:
+        """From numbers in any order; counts of equal ones add up.  There is about a slot for each."""
+        order = np.argsort(numbers, kind="stable")
+        numbers, counts = numbers[order], counts[order]
+        first = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]])[: len(numbers)])
+        numbers, counts = numbers[first], np.add.reduceat(counts, first) if len(first) else counts
+        slots = min(len(numbers).bit_length(), bits - 1)
+        low = np.uint64(bits - slots)
+        quotients = (numbers >> low).astype(np.int64)
+        used = np.zeros(1 << slots, bool)
+        used[quotients] = True
+        ends = np.concatenate([quotients[1:] != quotients[:-1], [True]])[: len(numbers)]
+        return cls(bits, slots, np.packbits(used), np.packbits(ends), numbers & ((np.uint64(1) << low) - np.uint64(1)), counts)
+
+    def numbers(self) -> np.ndarray:
+        """All numbers in order: the n-th run belongs to the n-th used slot."""
+        ends = np.unpackbits(self.ends, count=len(self.remainders)).astype(np.int64)
+        quotients = np.flatnonzero(np.unpackbits(self.used))[np.cumsum(ends) - ends]
+        return (quotients.astype(np.uint64) << np.uint64(self.bits - self.slots)) | self.remainders
+
+    @staticmethod
+    def merge(filters: list[QuotientFilter]) -> QuotientFilter:
+        """The sorted numbers of all filters, merged, with their counts added."""
+        numbers, counts = (np.concatenate(x) for x in ([f.numbers() for f in filters], [f.counts for f in filters]))
+        return QuotientFilter.build(numbers, counts, filters[0].bits)
+
+
+def repeated_fingerprints(prints: DataFrame, filter_size: int = FILTER_SIZE) -> DataFrame:
+    """The values of ``print`` (long) that occur more than once."""
+    parts = (prints.count() // filter_size).bit_length()
+    bits = 64 - parts
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate([np.empty(0, np.uint64), *(b.column(0).to_numpy(zero_copy_only=False).view(np.uint64) for b in batches)])
+        found.sort()
+        part = (found >> np.uint64(bits - 1) >> np.uint64(1)).astype(np.int64)
+        for k in np.unique(part):
+            low, high = np.searchsorted(part, [k, k + 1])
+            numbers = found[low:high] & np.uint64((1 << bits) - 1)
+            f = QuotientFilter.build(numbers, np.ones(len(numbers), np.int64), bits)
+            columns = [pa.array([int(k)]), pa.array([f.slots]), *(pa.array([x.tobytes()], pa.binary()) for x in (f.used, f.ends, f.remainders, f.counts))]
+            yield pa.RecordBatch.from_arrays(columns, NAMES)
+
+    def merged(table: pa.Table) -> pa.Table:
+        kinds = (np.uint8, np.uint8, np.uint64, np.int64)
+        filters = [QuotientFilter(bits, row["slots"], *(np.frombuffer(row[c], kind) for c, kind in zip(NAMES[2:], kinds))) for row in table.to_pylist()]
+        whole = QuotientFilter.merge(filters)
+        high = np.uint64(table.column("part")[0].as_py()) << np.uint64(bits - 1) << np.uint64(1)
+        return pa.table({"print": (whole.numbers()[whole.counts > 1] | high).view(np.int64)})
+
+    filters = prints.select("print").mapInArrow(filled, "part long, slots long, used binary, ends binary, remainders binary, counts binary")
+    return filters.groupBy("part").applyInArrow(merged, "print long")
 
 
 def equal_texts(docs: DataFrame) -> DataFrame:
     """One row per document (doc_id, text): doc_id, chars, text_sha256, keep_id, group_size, kept."""
-    bare = _bare(F.col("text"))
-    rows = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), bare.alias("bare"))
-    rows = rows.select("doc_id", "chars", F.xxhash64("bare").alias("print"), F.unhex(F.sha2("bare", 256)).alias("digest"))
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "equal-prints")
-
-    high = F.shiftrightunsigned("print", REMAINDER_BITS)
-    low = F.col("print").bitwiseAND(F.lit((1 << REMAINDER_BITS) - 1))
-    several = counted_fingerprints(rows).where("copies > 1").select("quotient", "remainder", F.lit(True).alias("several"))
-    rows = rows.withColumn("quotient", high).withColumn("remainder", low)
-    rows = stored(rows.join(several, ["quotient", "remainder"], "left").drop("quotient", "remainder", "print"), "equal-candidates")
-
-    # Verification: only rows whose fingerprint occurs again.
-    again = rows.where("several")
+    rows = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), _bare(F.col("text")).alias("bare"))
+    rows = rows.withColumns({"print": F.xxhash64("bare"), "digest": F.unhex(F.sha2("bare", 256)), "row": F.monotonically_increasing_id()})
+    rows = stored(rows, "equal-texts")
+
+    # Texts whose fingerprint occurs again are compared whole.
     first = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")
-    groups = again.groupBy("digest").agg(F.min(first).alias("best"), F.count("*").alias("group_size"))
-    again = again.join(groups, "digest").select(
-        "doc_id", "chars", "digest", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"))
-    alone = rows.where("several is null").select("doc_id", "chars", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-    return again.unionByName(alone).withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    again = rows.join(stored(repeated_fingerprints(rows), "equal-prints"), "print", "left_semi")
+    groups = again.groupBy("digest", "bare").agg(F.min(first).alias("best"), F.count("*").alias("size")).where("size > 1")
+    found = rows.drop("bare", "print").join(groups.drop("bare"), "digest", "left")
+    alone = F.col("best").isNull()
+    return found.select(
+        "doc_id", "chars", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"), (alone | (F.col("row") == F.col("best.row"))).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def _row_key(digest: Column, chars: Column) -> Column:
@@ -82,10 +131,10 @@ def _row_key(digest: Column, chars: Column) -> Column:
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group of equal texts, with their columns."""
     kept = equal_texts(docs).where("kept").select(_row_key(F.col("text_sha256"), F.col("chars")).alias("_key"))
-    chars = F.length(F.coalesce("text", F.lit("")))
-    rows = docs.withColumn("_key", _row_key(F.sha2(_bare(F.col("text")), 256), chars))
+    own = _row_key(F.sha2(_bare(F.col("text")), 256), F.length(F.coalesce("text", F.lit(""))))
+    rows = docs.select(own.alias("_key"), F.struct("*").alias("row"))
     # Repeated rows have the same key; the join has already sorted them together.
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,19 +1,17 @@
 """Quality rules: boilerplate lines that a host repeats, and documents left with little else.
 
-Lines are normalised (lower case, single spaces) and hashed.  For each host, the documents
-that hold a line are counted.  A line is boilerplate when more than ``MAX_SHARE`` of the
-host's documents (and at least ``MIN_DOCS``) hold it, amid different texts: copies of one
-text share all their lines, and those are no boilerplate.  To tell, documents are grouped
-by the smallest hash among their lines that few documents hold, or by all their lines if
-there is none; boilerplate has no group with more than half of them.
+Lines are normalised (lower case, single spaces) and hashed.  For each host, the different
+texts that hold a line are counted; copies of a text, which share all their lines, count
+once.  A line is boilerplate when more than ``MAX_SHARE`` of the host's texts, and at least
+``MIN_DOCS``, hold it.
 Boilerplate lines are removed, and a document that keeps less than ``MIN_LEFT`` of its
 words is rejected as depleted.  Documents that fail the basic rules (fewer than
 ``MIN_WORDS`` words, or over ``MAX_REPEATED`` percent in repeated five-word windows) are
 rejected as well.
 
 The share bounds the boilerplate lines of a host: at most the mean number of lines of its
-documents divided by ``MAX_SHARE``.  So each document meets them as one array by host,
-and texts are never shuffled.
+documents divided by ``MAX_SHARE``.  So each document meets them as one array by host.  Texts
+are shuffled only where the arrays of all hosts are too large to broadcast.
 
 Defined results: a NULL text has no words and fails; a NULL host is a host like any other;
 repeated rows are separate documents; extra columns are kept; an empty table gives no rows.
@@ -75,18 +73,11 @@ def _measured(rows: DataFrame) -> DataFrame:
 def boilerplate(rows: DataFrame, max_share: float = MAX_SHARE, min_docs: int = MIN_DOCS) -> DataFrame:
     """The boilerplate lines of each host: (host, common), given rows of (host, text)."""
     hashes = F.sort_array(F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)))
-    held = stored(rows.select("host", hashes.alias("hashes")), "line-hashes")
-    sizes = held.groupBy(F.col("host").alias("sized_host")).agg(F.count("*").alias("host_docs"))
-    often = held.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs)
-    often = often.join(sizes, F.col("host").eqNullSafe(F.col("sized_host"))).where(F.col("docs") > max_share * F.col("host_docs"))
-    often = stored(often.groupBy(F.col("host").alias("often_host")).agg(F.collect_list("line").alias("often")), "frequent-lines")
-    # Frequent lines tell no texts apart: a page may consist of a header, a menu and a notice.
-    text = F.coalesce(F.array_min(F.array_except("hashes", "often")), F.xxhash64("hashes"))
-    held = held.join(often, F.col("host").eqNullSafe(F.col("often_host")))
-    held = held.select("host", text.alias("other"), F.explode(F.array_intersect("hashes", "often")).alias("line"))
-    alike = held.groupBy("host", "line", "other").agg(F.count("*").alias("docs"))
-    lines = alike.groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.max("docs").alias("alike")).where(F.col("alike") * 2 <= F.col("docs"))
-    return lines.groupBy("host").agg(F.collect_list("line").alias("common"))
+    held = stored(rows.select("host", hashes.alias("hashes")).dropDuplicates(), "line-hashes")
+    sizes = held.groupBy(F.col("host").alias("sized_host")).agg(F.count("*").alias("texts"))
+    often = held.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_docs)
+    often = often.join(sizes, F.col("host").eqNullSafe(F.col("sized_host"))).where(F.col("holders") > max_share * F.col("texts"))
+    return often.groupBy("host").agg(F.collect_list("line").alias("common"))
 
 
 def judged_documents(docs: DataFrame, host: str = "source") -> DataFrame:

@@ -28,6 +28,7 @@ smallest id (NULL last); repeated rows are in one class; an empty table gives no
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -153,10 +154,13 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(similar: float):
+    # In shorter texts, one other window is too many; and equal texts have one key, so are no pair.
+    least = WINDOW - 1 + math.ceil(1 / (1 - similar) - 1e-6) if similar < 1 else math.inf
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch.column(2), batch.column(3))
-            shares = [aligned_share(*(np.frombuffer(t.as_buffer(), "<u2") for t in pair), similar) for pair in texts]
+            texts = ([np.frombuffer(t.as_buffer(), "<u2") for t in pair] for pair in zip(batch.column(2), batch.column(3)))
+            shares = [aligned_share(a, b, similar) if max(len(a), len(b)) >= least else 0.0 for a, b in texts]
             links = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"])
             yield links.filter(pa.array([s >= similar for s in shares], pa.bool_()))
 
@@ -213,8 +217,9 @@ def _keyed(docs: DataFrame, *more: str) -> DataFrame:
     return rows.withColumn("key", F.unhex(F.md5(F.concat_ws(" ", "words"))))
 
 
-def _hashes(column: str) -> Column:
-    return F.transform(column, lambda w: F.hash(w))
+def _hashes(column: str, seed: int = 0) -> Column:
+    """Words as numbers, which differ independently for each seed."""
+    return F.transform(column, lambda w: F.hash(F.lit(seed), w))
 
 
 def _mixed(groups: DataFrame) -> DataFrame:
@@ -277,7 +282,7 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     wanted = texts.join(scores, "key").select(F.col("key").alias("wanted"), F.col("name.doc_id").alias("wanted_id"))
     same = (F.col("key") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
     bodies = _keyed(docs, "text").drop("words").join(wanted, same, "left_semi")
-    bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words"))
+    bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words", 1))
     bodies = stored(bodies.mapInArrow(_shorten, "key binary, words binary").dropDuplicates(["key"]), "near-bodies")
 
     tried, turn = None, 0
@@ -310,9 +315,10 @@ def without_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFr
     """The rows of ``docs`` that stay, one of each class, with their columns."""
     row = F.concat_ws(":", F.hex("key"), F.col("doc_id").cast("string")).alias("_key")
     kept = near_duplicate_classes(docs, similar).where("kept").select(row)
-    rows = docs.withColumn("_key", F.concat_ws(":", F.upper(F.md5(F.concat_ws(" ", words(F.col("text"))))), F.col("doc_id").cast("string")))
+    own = F.concat_ws(":", F.upper(F.md5(F.concat_ws(" ", words(F.col("text"))))), F.col("doc_id").cast("string"))
+    rows = docs.select(own.alias("_key"), F.struct("*").alias("row"))
     # Repeated rows have the same key; the join has already sorted them together.
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

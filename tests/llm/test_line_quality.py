@@ -1,6 +1,9 @@
+import random
 import re
 from collections import Counter
 
+import pytest
+
 from apiary.llm.line_quality import good_documents, judged_documents
 from tests.llm.conftest import ODD_TEXTS
 
@@ -57,3 +60,40 @@ def test_pages_of_many_repeated_lines_are_rejected(spark):
     rows += [(i, text, "h") for i, text in copies.items()]
     kept = good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert {r["doc_id"]: r["text"] for r in kept} == full | copies
+
+
+def verdicts(rows):
+    """The ids that stay, by the rules as stated: one pass over all lines of each host."""
+    form = lambda line: " ".join(WORD.findall(line)).lower()
+    lines = lambda text: [x for x in (text or "").split("\n") if WORD.search(x)]
+    holders, texts = Counter(), Counter()
+    for host, held in {(h, frozenset(map(form, lines(t)))) for _, t, h in rows}:
+        texts[host] += 1
+        holders.update((host, x) for x in held)
+    for doc_id, text, host in rows:
+        n = measures(text)
+        left = sum(len(WORD.findall(x)) for x in lines(text) if holders[host, form(x)] < 10 or holders[host, form(x)] <= 0.01 * texts[host])
+        if not n[-1] and left >= 0.2 * n[0]:
+            yield doc_id
+
+
+@pytest.mark.parametrize("copies", [0, 150, 10_000])
+def test_a_notice_goes_whatever_is_copied_beside_it(spark, copies):
+    """Made-up pages with one notice, and copies of a page that has it too."""
+    notice = "all rights to these pages are reserved by their owners"
+    page = lambda i: f"page{i} tells{i} of{i} its{i} own{i} things{i} and{i} no{i} others{i} here{i}\n{notice}"
+    rows = [(i, page(i), "h") for i in range(100)] + [(1000 + i, page("copied"), "h") for i in range(copies)]
+    kept = good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(kept) == 100 + copies and not any(notice in r["text"] for r in kept)
+
+
+def test_verdicts_equal_brute_force(spark):
+    """Made-up pages of few lines drawn from common and rare ones, some of them copies."""
+    draw = random.Random(4)
+    line = lambda name, k: " ".join(f"{name}{k}{x}" for x in "abcdef"[: draw.choice((1, 6))])
+    lines = [[line("often", k) for k in range(12)], [line("rare", k) for k in range(4000)]]
+    texts = ["\n".join(draw.choice(lines[draw.random() < 0.4]) for _ in range(draw.randint(1, 9))) for _ in range(700)]
+    rows = [(i, draw.choice(texts).replace(" ", draw.choice((" ", "  "))).swapcase(), draw.choice(("a", "b", None))) for i in range(1500)]
+    found = judged_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("kept").select("row.doc_id").collect()
+    expected = set(verdicts(rows))
+    assert {r.doc_id for r in found} == expected and 100 < len(expected) < 1400

@@ -87,3 +87,11 @@ def test_near_copies_on_a_common_template_are_all_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
     assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_short_texts_are_only_alike_when_equal(spark):
+    """Many texts of one to eight words, so that some of their hashes agree."""
+    rows = [(i, f"w{i}") for i in range(150_000)] + [(200_000 + i, f"a b c d e f g{i // 2}") for i in range(2000)] + [(300_001, "w138121"), (300_002, "w314567")]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    sizes = {r.class_size: r["count"] for r in classes.groupBy("class_size").count().collect()}
+    assert sizes == {1: 149_999 + 1, 2: 2002}

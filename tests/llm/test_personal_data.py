@@ -2,8 +2,9 @@ import hashlib
 import os
 import random
 import re
+import time
 
-from apiary.llm.personal_data import KINDS, find_personal_data, personal_data_spans, strict_spans
+from apiary.llm.personal_data import KINDS, _loose_spans, find_personal_data, personal_data_spans, strict_spans
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -74,3 +75,21 @@ def test_an_address_with_spaces_needs_no_other_sign(spark):
     rows = [(i, f"please write to user{i}@mail.example.com now") for i in range(20)] + [(50, "please write to joe @ home.org")]
     found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(s["start"], s["kind"], s["end"]) for s in found[50]] == [(16, 0, 30)]
+
+
+def test_no_kind_contradicts_its_form(spark):
+    """Made-up addresses, and numbers of several lengths that follow the same words."""
+    rows = [(i, f"please write to user{i}@mail.example.com now") for i in range(20)]
+    rows += [(30 + i, f"please dial +1 (555) 010-{1000 + i} now") for i in range(20)]
+    rows += [(50, "please write to 555-010-7788"), (51, "please dial joe @ home.org"), (52, "please dial 4111 1111 1111 1111 22"), (53, "please dial 555-010-7788")]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[50] == found[51] == found[52] == [] and [s["kind"] for s in found[53]] == [3]
+
+
+def test_many_values_in_one_text_take_seconds():
+    """100,000 made-up addresses and numbers."""
+    text = " ".join(f"mail a{i}@b.org or dial 555-{i:07}" for i in range(50_000))
+    started = time.monotonic()
+    strict = strict_spans(text)
+    assert len(strict) == len(list(_loose_spans(text, strict))) == 50_000
+    assert time.monotonic() - started < 10
