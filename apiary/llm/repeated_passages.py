@@ -9,8 +9,15 @@ followed by the same ``CORE`` bytes.
 This reduces the order of all suffixes to two small tables.  The dictionary holds each
 different phrase with the text up to the end of its last string; a phrase that occurs
 twice repeats as a whole.  The parse tells which phrases share a core but differ around it.
-Only among those are suffixes compared, by their first ``LENGTH`` bytes: all that the full
-corpus order is needed for.  Highly repetitive text costs little more than one copy.
+Only their suffixes are sorted, by their first ``LENGTH`` bytes, and neighbours compared: all
+that the full corpus order is needed for.  Highly repetitive text costs little more than one
+copy.
+
+A core that stands in more than ``GROUP`` phrases, like a notice on very many pages, is too much
+for one task.  Its phrases are cut into bands of starts at like distances from the trigger.
+The strings of a band have a longer core in common, by which bands are told apart; where all
+bands with one core are equal, they repeat as a whole, and only the rest is compared string
+by string, through 64-bit hashes.
 
 Defined results: a NULL text is empty; matches never cross documents; texts shorter than
 ``LENGTH`` stay as they are; of repeated rows all bytes go, like those of any copies; cuts
@@ -19,7 +26,6 @@ may fall inside a character; extra columns are ignored; an empty table gives no
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,6 +43,7 @@ CORE = LENGTH - REACH
 PART = 1 << 20  # starts that are parsed at once
 #: Groups of phrases with one core are compared in one task up to this size.
 GROUP = 1000
+BAND = 16
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -68,7 +75,7 @@ def _triggers(data: np.ndarray) -> np.ndarray:
 
 
 def parse_phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Phrases of some texts: number of the text, first start, number of starts, core and phrase hash."""
+    """Phrases of some texts: number of the text, first start, number of starts, way to the trigger, core and phrase hash."""
     lengths = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     powers, inverse, values = _powers()
@@ -82,15 +89,15 @@ def parse_phrases(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     trigger = trigger[new]
     core = (sums[trigger + CORE] - sums[trigger]) * inverse[trigger]
     phrase = (sums[last + LENGTH] - sums[first]) * inverse[first] + (trigger - first).astype(np.uint64) * np.uint64(BASE)
-    return text[first], first - (ends - lengths)[text[first]], last - first + 1, core.view(np.int64), phrase.view(np.int64)
+    return text[first], first - (ends - lengths)[text[first]], last - first + 1, trigger - first, core.view(np.int64), phrase.view(np.int64)
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parsed(parts: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        number, start, count, core, phrase = parse_phrases([p[2] for p in parts])
+        number, start, count, lead, core, phrase = parse_phrases([p[2] for p in parts])
         doc, offset = (np.array([p[k] for p in parts], np.int64)[number] for k in (0, 1))
-        columns = [core, phrase, doc, start + offset, count.astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["core", "phrase", "doc", "start", "starts"])
+        columns = [core, phrase, doc, start + offset, count.astype(np.int32), lead.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["core", "phrase", "doc", "start", "starts", "lead"])
 
     parts, size = [], 0
     for batch in batches:
@@ -108,14 +115,40 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts that repeat among the phrases of each group."""
+    """Starts that repeat among the phrases of each group: equal neighbours in the order of all suffixes."""
     for batch in batches:
-        found = []
+        docs, starts = [], []
         for group in batch.column(0):
             group = group.as_py()
-            seen = Counter(p["bytes"][i : i + LENGTH] for p in group for i in range(p["starts"]))
-            found += [(p["doc"], p["start"] + i) for p in group for i in range(p["starts"]) if seen[p["bytes"][i : i + LENGTH]] > 1]
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["doc", "start"])
+            places = [(p["doc"], p["start"] + i) for p in group for i in range(p["starts"])]
+            suffixes = [p["bytes"][i : i + LENGTH] for p in group for i in range(p["starts"])]
+            order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+            equal = [suffixes[a] == suffixes[b] for a, b in zip(order, order[1:])]
+            for k, before, after in zip(order, [False, *equal], [*equal, False]):
+                if before or after:
+                    docs.append(places[k][0])
+                    starts.append(places[k][1])
+        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(starts, pa.int64())], ["doc", "start"])
+
+
+def _repeats_in_bands(phrases: DataFrame) -> DataFrame:
+    """(doc, start, starts) that repeat among phrases (core, doc, start, starts, lead, bytes) of large groups."""
+    near, far = F.greatest(F.col("lead") - F.col("starts") + 1, F.lit(0)), F.col("lead")
+    bands = phrases.withColumn("band", F.explode(F.sequence(F.floor(near / BAND).cast("int"), F.floor(far / BAND).cast("int"))))
+    bands = bands.withColumn("first", F.greatest(F.col("lead") - (F.col("band") + 1) * BAND + 1, F.lit(0)))
+    bands = bands.withColumn("count", F.least(F.col("lead") - F.col("band") * BAND, F.col("starts") - 1) - F.col("first") + 1)
+    bands = bands.select(
+        "core", "band", F.expr(f"xxhash64(substring(bytes, lead - band * {BAND} + 1, {LENGTH + 1 - BAND}))").alias("common"),
+        F.expr(f"xxhash64(lead - first, count, substring(bytes, first + 1, count + {LENGTH - 1}))").alias("whole"),
+        "doc", (F.col("start") + F.col("first")).alias("start"), F.col("count").alias("starts"),
+        F.expr(f"transform(sequence(first, first + count - 1), i -> xxhash64(substring(bytes, i + 1, {LENGTH})))").alias("strings"))
+    key = ["core", "band", "common"]
+    shared = bands.groupBy(*key).agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
+    bands = bands.join(shared, key)
+    equal = bands.where("low = high").select("doc", "start", "starts")
+    strings = bands.where("low <> high").select("core", "doc", "start", F.posexplode("strings").alias("i", "string"))
+    often = strings.groupBy("core", "string").agg(F.count("*").alias("copies")).where("copies > 1")
+    return equal.union(strings.join(often, ["core", "string"], "left_semi").select("doc", F.col("start") + F.col("i"), F.lit(1)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +180,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
-    phrases = texts.select("doc", "text").mapInArrow(_phrases, "core long, phrase long, doc long, start long, starts int")
+    phrases = texts.select("doc", "text").mapInArrow(_phrases, "core long, phrase long, doc long, start long, starts int, lead int")
 
     # The dictionary of phrases, and the cores that stand in several of them.
-    place = F.struct("doc", "start", "starts")
+    place = F.struct("doc", "start", "starts", "lead")
     dictionary = phrases.groupBy("core", "phrase").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
     dictionary = stored(dictionary, "passage-phrases")
     cores = dictionary.groupBy("core").agg(F.count("*").alias("phrases")).where("phrases > 1")
@@ -158,18 +191,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     whole = phrases.join(dictionary.where("copies > 1").select("core", "phrase"), ["core", "phrase"], "left_semi").select("doc", "start", "starts")
 
     # Compare the strings of phrases that share a core.
-    asked = unsure.groupBy("doc").agg(F.collect_list(F.struct("core", "phrases", "start", "starts")).alias("asked"))
+    asked = unsure.groupBy("doc").agg(F.collect_list(F.struct("core", "phrases", "start", "starts", "lead")).alias("asked"))
     read = texts.join(asked, "doc").select("doc", "text", F.explode("asked").alias("p")).select(
         "doc", "p.*", F.expr(f"substring(text, cast(p.start + 1 as int), p.starts + {LENGTH - 1})").alias("bytes"))
     some = read.where(F.col("phrases") <= GROUP).groupBy("core").agg(F.collect_list(F.struct("doc", "start", "starts", "bytes")).alias("group"))
     some = some.select("group").mapInArrow(_repeats_within, "doc long, start long")
-    strings = read.where(F.col("phrases") > GROUP).select("core", "doc", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("i"))
-    strings = strings.select("core", "doc", (F.col("start") + F.col("i")).alias("start"), F.expr(f"xxhash64(substring(bytes, i + 1, {LENGTH}))").alias("string"))
-    often = strings.groupBy("core", "string").agg(F.count("*").alias("copies")).where("copies > 1")
-    many = strings.join(often, ["core", "string"], "left_semi").select("doc", "start")
-    single = some.union(many).select("doc", "start", F.lit(1).alias("starts"))
+    single = some.select("doc", "start", F.lit(1).alias("starts"))
 
-    repeats = whole.union(single).groupBy("doc").agg(F.collect_list(F.struct("start", "starts")).alias("repeats"))
+    repeats = whole.union(single).union(_repeats_in_bands(read.where(F.col("phrases") > GROUP)))
+    repeats = repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "starts")).alias("repeats"))
     found = texts.join(repeats, "doc", "left").select("doc_id", "text", "repeats")
     return found.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
