@@ -19,7 +19,9 @@ Texts of groups that are mixed even then are searched for all links that are lef
 text lists its windows from rare to common.  Two similar texts share so many windows that
 the first one they share stands early in both lists, so only texts that meet in such a
 window are compared.  This loses no pair, and windows of a common template, which stand
-late, bring few texts together.
+late, bring few texts together.  A window also carries the ``EARLIER`` ones before it in its
+text's list.  Texts that have one of these in common have met there already, and so don't
+meet again.
 
 Defined results: texts with equal words are near duplicates, those without words too; a
 text of fewer than five words has one window; a NULL text is empty; a class is named by its
@@ -49,6 +51,7 @@ MINIMA = 3
 HUBS = 8
 DRAWS = 3
 SLOTS = 1 << 20  # counters for the frequency of windows
+EARLIER = 2  # windows that a window of the full search carries from before it
 CHUNK = 200_000  # words handled at once
 NONE = np.uint64(2**64 - 1)
 
@@ -206,7 +209,12 @@ def _early(counts: np.ndarray, similar: float):
                 windows = _windows(text)
                 found, reach = early_windows(windows, counts, similar)
                 same = [pa.repeat(x, len(found)) for x in (key, component, pa.scalar(len(windows), pa.int32()))]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *same, pa.array(reach.astype(np.int32))], ["window", "key", "component", "windows", "reach"])
+                place = np.arange(len(found))
+                ends = np.concatenate([[0], np.cumsum(np.minimum(place, EARLIER))]).astype(np.int32)
+                earlier = np.repeat(place - np.minimum(place, EARLIER) - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
+                before = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[earlier].view(np.int64)))
+                columns = [pa.array(found.view(np.int64)), *same, pa.array(reach.astype(np.int32)), before]
+                yield pa.RecordBatch.from_arrays(columns, ["window", "key", "component", "windows", "reach", "before"])
 
     return early
 
@@ -250,13 +258,14 @@ def _remaining_pairs(groups: DataFrame, bodies: DataFrame, similar: float) -> Da
     slots = texts.select("words").mapInArrow(_count_windows, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SLOTS, np.int64)
     counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    kind = "window long, key binary, component binary, windows int, reach int"
+    kind = "window long, key binary, component binary, windows int, reach int, before array<long>"
     early = stored(texts.select("key", "component", "words").mapInArrow(_early(counts, similar), kind), "near-early")
     # The shorter text of a pair can reach one of its own length.
     short, long = early.where("reach >= windows").alias("short"), early.alias("long")
     fits = F.expr("short.component <> long.component and short.windows <= long.windows and long.windows <= short.reach and short.windows <= long.reach")
     text, other = F.struct("short.key", "short.component"), F.struct("long.key", "long.component")
-    pairs = short.join(long, (F.col("short.window") == F.col("long.window")) & fits)
+    first = ~F.arrays_overlap("short.before", "long.before")
+    pairs = short.join(long, (F.col("short.window") == F.col("long.window")) & fits & first)
     return pairs.select(F.least(text, other).alias("a"), F.greatest(text, other).alias("b")).distinct()
 
 
