@@ -84,7 +84,9 @@ def labelled_windows(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
     if again.any():
         place = np.arange(len(order))
         number = place - np.maximum.accumulate(np.where(again, 0, place))
-        hashes[order] = _mix(hashes[order] + number.astype(np.uint64))
+        # First occurrences keep their hash, so that it never depends on the other windows.
+        repeated = order[number > 0]
+        hashes[repeated] = _mix(hashes[repeated] + number[number > 0].astype(np.uint64))
     return hashes, counts
 
 

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from apiary.llm.near_duplicates import aligned_share, near_duplicate_classes, without_near_duplicates
+from apiary.llm.near_duplicates import aligned_share, labelled_windows, near_duplicate_classes, order_sketches, without_near_duplicates
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -36,6 +36,17 @@ def test_alignment_equals_the_full_table():
         assert share == (real if real >= 0.8 else share) and (share >= 0.8) == (real >= 0.8)
 
 
+def test_windows_and_sketches_do_not_depend_on_the_texts_beside_them():
+    """Some texts repeat a window and some don't; each must look the same alone and in company."""
+    plain = np.arange(100, dtype=np.uint32)
+    texts = [plain, np.concatenate([plain, plain[:6]]), np.zeros(20, np.uint32), plain[:3]]
+    together, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    alone = [(labelled_windows(t, np.array([len(t)]))[0], order_sketches(t, np.array([len(t)]))) for t in texts]
+    assert (labelled_windows(together, lengths)[0] == np.concatenate([w for w, _ in alone])).all()
+    assert (order_sketches(together, lengths) == np.concatenate([s for _, s in alone])).all()
+    assert len(np.intersect1d(alone[0][0], alone[1][0])) == 96 and len(set(alone[2][0])) == 16
+
+
 def test_classes_equal_brute_force(spark):
     """Random word lists with copies, edited copies, and one passage that many share."""
     draw = random.Random(8)
