@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apiary.config import RANGE_RULES
@@ -20,14 +23,42 @@ def utc_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gateway_lateness(readings: DataFrame) -> DataFrame:
-    """Per gateway and UTC day: readings, and mean, median and longest time to the gateway in seconds."""
+    """Per gateway and UTC day: readings, and mean, median and longest time to the gateway in seconds.
+
+    The exact median is found in two steps, so that no task holds all values of a large group:
+    counts per whole second tell which second holds the middle, and only its values are ranked.
+    """
     rows = with_instants(readings).select(
         "row_id", F.lower(F.regexp_replace("gateway_id", r"^\s+|\s+\z", "")).alias("gateway_id"), utc_date(F.col("reading_time")).alias("day"),
-        ((F.unix_micros("gateway_time") - F.unix_micros("reading_time")) / 1e6).alias("seconds"))
-    rows = rows.where("seconds is not null").dropDuplicates(["row_id"])
-    return rows.groupBy("gateway_id", "day").agg(
-        F.count("*").alias("readings"), F.avg("seconds").alias("mean_seconds"),
-        F.median("seconds").alias("median_seconds"), F.max("seconds").alias("max_seconds"))
+        (F.unix_micros("gateway_time") - F.unix_micros("reading_time")).alias("micros"))
+    rows = rows.where("micros is not null").dropDuplicates(["row_id"])
+    group = ["gateway_id", "day"]
+    values = rows.groupBy(*group, F.floor(F.col("micros") / 1_000_000).alias("second"), "micros").agg(F.count("*").alias("n"))
+
+    def before(*part: str, order: str):
+        """Readings of the same part that come earlier in this order."""
+        return F.sum("n").over(Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+
+    seconds = F.col("micros") / 1e6
+    bins = values.groupBy(*group, "second").agg(F.sum("n").alias("n"), F.sum(seconds * F.col("n")).alias("total"), F.max(seconds).alias("longest"))
+    totals = bins.groupBy(*group).agg(F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("mean_seconds"), F.max("longest").alias("max_seconds"))
+
+    def same(*names: str):
+        return reduce(and_, [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in names])
+
+    # The middle readings by rank, counted from 0: one or two.
+    low, high = F.expr("(readings - 1) div 2"), F.expr("readings div 2")
+    placed = bins.select(*group, "second", "n", before(*group, order="second").alias("skipped"))
+    middle = placed.alias("l").join(totals.alias("r"), same(*group)).where((F.col("skipped") <= high) & (F.col("skipped") + F.col("n") > low))
+    middle = middle.select("l.gateway_id", "l.day", "second", "skipped", "readings", "mean_seconds", "max_seconds")
+    ranked = values.alias("l").join(middle.alias("r"), same(*group, "second")).select("l.*", "skipped", "readings", "mean_seconds", "max_seconds")
+    ranked = ranked.withColumn("first", F.col("skipped") + before(*group, "second", order="micros"))
+
+    def at(rank):
+        return F.max(F.when((F.col("first") <= rank) & (F.col("first") + F.col("n") > rank), seconds))
+
+    found = ranked.groupBy(*group, "readings", "mean_seconds", "max_seconds").agg(((at(low) + at(high)) / 2).alias("median_seconds"))
+    return found.select(*group, "readings", "mean_seconds", "median_seconds", "max_seconds")
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Time texts and the jobs that group readings by UTC day, on rows made up for the tests."""
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +43,18 @@ def test_lateness_and_climate_by_day(spark):
     first, second = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
     assert {tuple(r) for r in gateway_lateness(readings).collect()} == {("gw-1", first, 3, -29.5 / 3, 10.0, 20.5), (None, second, 1, 7.0, 7.0, 7.0)}
     assert {tuple(r) for r in hive_climate(readings).collect()} == {(5, first, 3, 32.0, 30.0, 34.0, 20.0), (5, second, 1, None, None, None, 10.0)}
+
+
+def test_median_equals_the_middle_of_all_values(spark):
+    """Groups of even and odd size, with repeated values, values below zero and a missing gateway."""
+    draw, rows, wanted = random.Random(4), [], {}
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.UTC)
+    for gateway, n in [("a", 1), ("b", 2), ("c", 501), (None, 500), ("d", 40)]:
+        micros = [draw.choice([draw.randrange(-3_000_000, 3_000_000), 250_000, 7_000_000]) for _ in range(n)]
+        wanted[gateway] = (n, statistics.median(micros) / 1e6, max(micros) / 1e6, statistics.mean(micros) / 1e6)
+        for m in micros:
+            late = (start + dt.timedelta(microseconds=m)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+            rows.append((len(rows), 1, "2024-06-01T00:00:00Z", late, gateway, None, None))
+    found = {r["gateway_id"]: (r["readings"], r["median_seconds"], r["max_seconds"], r["mean_seconds"]) for r in gateway_lateness(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert found.keys() == wanted.keys()
+    assert all(found[g] == pytest.approx(wanted[g]) for g in wanted)
