@@ -292,7 +292,9 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
     # Fetch each text once that is in any group.
     wanted = texts.join(scores, "key").select(F.col("key").alias("wanted"), F.col("name.doc_id").alias("wanted_id"))
     same = (F.col("key") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
-    bodies = _keyed(docs, "text").drop("words").join(wanted, same, "left_semi")
+    # Ids first: only the texts found by them are split into words again.
+    rows = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    bodies = _keyed(rows, "text").drop("words").join(wanted, same, "left_semi")
     bodies = bodies.select("key", words(F.col("text")).alias("words")).select("key", _hashes("words", 1))
     bodies = stored(bodies.mapInArrow(_shorten, "key binary, words binary").dropDuplicates(["key"]), "near-bodies")
 
