@@ -49,7 +49,7 @@ SIMILAR = 0.8
 SKETCHES = 12
 MINIMA = 3
 HUBS = 8
-DRAWS = 3
+DRAWS = 1
 SLOTS = 1 << 20  # counters for the frequency of windows
 EARLIER = 2  # windows that a window of the full search carries from before it
 CHUNK = 200_000  # words handled at once
