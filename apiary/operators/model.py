@@ -1,7 +1,7 @@
-"""The colony-strength random forest on MLlib.
+"""The colony-strength random forest.
 
 Labels become class indexes by their sorted position (classes sorted as text), features
-are assembled in the fitted order, and MLlib grows the trees distributed by rows.
+are taken in the fitted order, and the trees grow distributed by rows.
 Predictions carry a class-probability map keyed by class name; the predicted label is
 the class with the highest probability, ties to the first class in class order.
 """
@@ -10,21 +10,18 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from apiary.config import ForestSettings
+from apiary.operators.forest import Forest, grow_forest
 
-MLLIB_MAX_DEPTH = 30
-_VEC = "__features"
+MAX_DEPTH = 30
+_PROBS = "__class_shares"
 _IDX = "__label_index"
-_WEIGHT = "__row_weight"
 
 
 class NotFittedError(RuntimeError):
@@ -32,10 +29,10 @@ class NotFittedError(RuntimeError):
 
 
 def forest_params(settings: ForestSettings, n_features: int) -> dict:
-    """MLlib parameters for the settings; unlimited depth maps to MLlib's maximum (30)."""
-    depth = MLLIB_MAX_DEPTH if settings.max_depth is None else int(settings.max_depth)
-    if depth > MLLIB_MAX_DEPTH:
-        raise ValueError(f"max_depth {depth} is above {MLLIB_MAX_DEPTH}, the deepest tree MLlib grows")
+    """The forest's parameters, named as in MLlib; unlimited depth maps to ``MAX_DEPTH``."""
+    depth = MAX_DEPTH if settings.max_depth is None else int(settings.max_depth)
+    if depth > MAX_DEPTH:
+        raise ValueError(f"max_depth {depth} is above {MAX_DEPTH}, the deepest tree that grows")
     tried = settings.max_features or max(1, int(math.floor(math.sqrt(n_features))))
     return {
         "numTrees": int(settings.n_estimators),
@@ -47,9 +44,6 @@ def forest_params(settings: ForestSettings, n_features: int) -> dict:
         "impurity": {"log_loss": "entropy"}.get(settings.criterion, settings.criterion),
         "bootstrap": bool(settings.bootstrap),
         "subsamplingRate": 1.0 if settings.max_samples is None else float(settings.max_samples),
-        # Node statistics of more tree nodes per pass over the data: fewer passes.
-        "maxMemoryInMB": 1024,
-        "cacheNodeIds": False,
     }
 
 
@@ -67,7 +61,7 @@ def class_weights(counts: dict, class_weight: str | dict) -> dict:
 class ForestModel:
     """A fitted forest with its feature order and sorted class names."""
 
-    forest: RandomForestClassificationModel | None
+    forest: Forest | None
     features: list[str]
     classes: list[str]
     settings: ForestSettings = field(default_factory=ForestSettings)
@@ -82,9 +76,8 @@ class ForestModel:
         missing = [f for f in self.features if f not in df.columns]
         if missing:
             raise ValueError(f"missing feature columns: {', '.join(missing)}")
-        assembled = VectorAssembler(inputCols=self.features, outputCol=_VEC).transform(df)
-        scored = self.forest.transform(assembled)
-        probs = vector_to_array(F.col("probability"))
+        scored = df.withColumn(_PROBS, self.forest.probabilities(*[F.col(f) for f in self.features]))
+        probs = F.col(_PROBS)
         classes = F.array(*[F.lit(c) for c in self.classes])
         best = F.array_position(probs, F.array_max(probs))
         out = scored.withColumns(
@@ -93,25 +86,30 @@ class ForestModel:
                 label_col: F.element_at(classes, best.cast("int")),
             }
         )
-        return out.drop(_VEC, "rawPrediction", "probability", "prediction")
+        return out.drop(_PROBS)
+
+    def cut_to(self, settings: ForestSettings) -> "ForestModel":
+        """The model that ``settings`` give, which differ from this model's only by a smaller depth."""
+        self._require()
+        return replace(self, forest=self.forest.cut_to(forest_params(settings, len(self.features))["maxDepth"]), settings=settings)
 
     def importances(self, spark: SparkSession, top: int = 5) -> DataFrame:
         """(rank, feature, importance, top_five): impurity importances, ties in feature order."""
         self._require()
-        imp = self.forest.featureImportances.toArray().tolist()
+        imp = self.forest.importances().tolist()
         order = sorted(range(len(self.features)), key=lambda i: (-imp[i], i))
         rows = [(r + 1, self.features[i], float(imp[i]), r + 1 <= top) for r, i in enumerate(order)]
         return spark.createDataFrame(rows, "rank int, feature string, importance double, top_five boolean")
 
     def importance_list(self) -> list[float]:
         self._require()
-        return [float(x) for x in self.forest.featureImportances.toArray().tolist()]
+        return [float(x) for x in self.forest.importances().tolist()]
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str, metadata: dict | None = None) -> None:
         self._require()
         spark = SparkSession.getActiveSession()
-        self.forest.write().save(f"{path}/forest")
+        self.forest.save(spark, f"{path}/forest")
         meta = {
             "features": self.features,
             "classes": self.classes,
@@ -127,7 +125,7 @@ class ForestModel:
             meta = json.loads(spark.read.text(f"{path}/metadata").collect()[0][0])
         except (AnalysisException, IndexError) as e:
             raise FileNotFoundError(f"no saved model at {path}") from e
-        forest = RandomForestClassificationModel.load(f"{path}/forest")
+        forest = Forest.load(spark, f"{path}/forest")
         s = meta.get("settings", {})
         settings = ForestSettings(**{k: v for k, v in s.items() if k in ForestSettings.__dataclass_fields__})
         return cls(forest, list(meta["features"]), list(meta["classes"]), settings), meta
@@ -141,18 +139,14 @@ def fit_forest(train: DataFrame, features: list[str], label: str, settings: Fore
     if not classes:
         raise ValueError("no labelled rows to train on")
     cls_arr = F.array(*[F.lit(c) for c in classes])
-    data = VectorAssembler(inputCols=list(features), outputCol=_VEC).transform(
-        train.where(F.col(label).isNotNull()).withColumn(_IDX, (F.array_position(cls_arr, F.col(label)) - 1).cast("double"))
-    )
-    # Tree growing runs one task per input partition; a small table read from few files
-    # is spread over the available cores first.  Large inputs already have more.
+    data = train.where(F.col(label).isNotNull()).withColumn(_IDX, F.array_position(cls_arr, F.col(label)) - 1)
+    # A small table read from few files is spread over the available cores first.  Large
+    # inputs already have more partitions.
     cores = train.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
-    params = forest_params(settings, len(features))
+    weights = {c: 1.0 for c in classes}
     if settings.class_weight not in (None, "none"):
         weights = class_weights(counts, settings.class_weight)
-        data = data.withColumn(_WEIGHT, F.element_at(F.array(*[F.lit(weights[c]) for c in classes]), (F.col(_IDX) + 1).cast("int")))
-        params["weightCol"] = _WEIGHT
-    forest = RandomForestClassifier(featuresCol=_VEC, labelCol=_IDX, **params).fit(data)
+    forest = grow_forest(data, list(features), _IDX, [counts[c] for c in classes], [weights[c] for c in classes], forest_params(settings, len(features)))
     return ForestModel(forest, list(features), classes, settings)

@@ -66,14 +66,23 @@ def group_folds(df: DataFrame, key: str, folds: int = FOLDS, seed: int = 42) ->
 def out_of_fold_counts(table: DataFrame, features: list[str], label: str, candidates: Sequence[ForestSettings], folds: int = FOLDS) -> DataFrame:
     """(candidate, actual, predicted, n) over the predictions of all rows of ``table``, which has a ``fold``."""
 
-    def predicted(task: tuple[int, int]) -> list[tuple]:
-        number, fold = task
-        model = fit_forest(table.where(F.col("fold") != fold), features, label, candidates[number])
-        counts = ev.confusion_counts(model.predict(table.where(F.col("fold") == fold)), label, "predicted").collect()
-        return [(number, r.actual, r.predicted, r.n) for r in counts]
+    # A forest of smaller depth is the upper part of a deeper one, so candidates that differ only in depth share it.
+    deepest = lambda c: float("inf") if c.max_depth is None else c.max_depth
+    alike: dict = {}
+    for number, c in enumerate(candidates):
+        alike.setdefault(json.dumps(asdict(replace(c, max_depth=None))), []).append(number)
+
+    def predicted(task: tuple[list[int], int]) -> list[tuple]:
+        numbers, fold = task
+        model = fit_forest(table.where(F.col("fold") != fold), features, label, max((candidates[k] for k in numbers), key=deepest))
+        found = []
+        for number in numbers:
+            counts = ev.confusion_counts(model.cut_to(candidates[number]).predict(table.where(F.col("fold") == fold)), label, "predicted").collect()
+            found += [(number, r.actual, r.predicted, r.n) for r in counts]
+        return found
 
     with ThreadPool(PARALLEL) as pool:
-        tasks = [(number, fold) for number in range(len(candidates)) for fold in range(folds)]
+        tasks = [(numbers, fold) for numbers in alike.values() for fold in range(folds)]
         rows = [r for part in pool.map(inheritable_thread_target(table.sparkSession)(predicted), tasks, chunksize=1) for r in part]
     return table.sparkSession.createDataFrame(rows, "candidate int, actual string, predicted string, n long")
 
