@@ -1,12 +1,15 @@
 """Random forests for tables of any length, grown level by level from counts.
 
 Every feature is cut into at most ``maxBins`` ranges, so that a row takes one byte per feature.
+Rows with the same ranges and class are alike to every tree: they become one row with their
+number.  How often a tree draws them follows the distribution of the sum of their single draws.
+
 For each level, tasks count their rows by node, tried feature, range and class, one tree after
 the other.  Spark brings the counts of a node together, where its best split is chosen.  Only the
 splits reach the Spark driver, which sends the grown trees back for the next level.
 
-A tree's random draws follow from the seed, its number, the block of rows and the level.  So a
-tree of smaller depth is the upper part of a deeper one.
+A tree's random draws follow from the seed, its number, the rows' ranges and the level.  So they
+don't depend on partitions, and a tree of smaller depth is the upper part of a deeper one.
 """
 
 from __future__ import annotations
@@ -17,7 +20,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ BLOCK = 1 << 14
 #: Rows that one task holds, and nodes whose counts travel together.
 TASK_ROWS = 1 << 22
 NODES = 512
+#: Like rows that are drawn together; more of them are drawn in several parts.
+ALIKE = 31
 #: A leaf's ``cut``, above every range.
 LAST = 1 << 31
 
@@ -45,10 +49,11 @@ class Tree:
     def leaves(self, bins: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
         """The node that each of ``rows`` reaches; ``bins`` has one line per feature."""
         flat, line, at = bins.reshape(-1), self.feature * bins.shape[1], np.zeros(len(rows), np.int64)
+        cut = np.minimum(self.cut, np.iinfo(bins.dtype).max).astype(bins.dtype)
         for _ in range(depth):
             place = line.take(at)
             place += rows
-            above = flat.take(place) > self.cut.take(at)
+            above = flat.take(place) > cut.take(at)
             at = self.left.take(at)
             at += above
         return at
@@ -176,25 +181,53 @@ def range_limits(values: DataFrame, bins: int) -> list[np.ndarray]:
     return limits
 
 
-def _packed(limits: list[np.ndarray], classes: int, kind):
-    """Blocks of rows as bytes: for each feature, a line of ranges and classes in one number."""
+def _coded(limits: list[np.ndarray], classes: int, kind):
+    """Each row as bytes: for each feature, its range and the row's class in one number."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = to_bins(b.columns[:-1], limits, kind) * kind(classes) + b.column(len(limits)).to_numpy().astype(kind)
+            ends = np.arange(b.num_rows + 1, dtype=np.int32) * (len(limits) * rows.itemsize)
+            data = np.ascontiguousarray(rows.T)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), b.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])], ["row"])
+
+    return coded
+
+
+def _packed(features: int, kind):
+    """Blocks of different rows, one line per feature, with each row's number and hash."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [to_bins(b.columns[:-1], limits, kind) * kind(classes) + b.column(len(limits)).to_numpy().astype(kind) for b in batches if b.num_rows]
-        rows = np.hstack(parts) if parts else np.empty((0, 0), kind)
-        for n, start in enumerate(range(0, rows.shape[1], BLOCK)):
-            block = (TaskContext.get().partitionId() << 32) + n
-            yield pa.RecordBatch.from_pydict({"block": [block], "rows": [rows[:, start : start + BLOCK].tobytes()]})
+        parts = [(np.frombuffer(b"".join(b["row"].to_pylist()), kind).reshape(-1, features), b["alike"].to_numpy(), b["hash"].to_numpy()) for b in batches if b.num_rows]
+        if not parts:
+            return
+        rows, alike, hashes = map(np.concatenate, zip(*parts))
+        for start in range(0, len(rows), BLOCK):
+            part = slice(start, start + BLOCK)
+            yield pa.RecordBatch.from_pydict({"rows": [rows[part].T.tobytes()], "alike": [alike[part].astype(np.uint8).tobytes()], "hashes": [hashes[part].tobytes()]})
 
     return packed
 
 
+def row_blocks(data: DataFrame, limits: list[np.ndarray], classes: int, kind) -> DataFrame:
+    """The rows of ``data``, whose last column is the class, as blocks of different rows."""
+    rows = data.mapInArrow(_coded(limits, classes, kind), "row binary").groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+    part = F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / ALIKE))).alias("part")
+    parts = rows.select("row", "n", part).select("row", F.least(F.col("n") - F.col("part") * ALIKE, F.lit(ALIKE)).alias("alike"), F.xxhash64("row", "part").alias("hash"))
+    return parts.mapInArrow(_packed(len(limits), kind), "rows binary, alike binary, hashes binary")
+
+
 def _draws(params: dict) -> np.ndarray:
-    """How often a row is drawn for a tree, by a random number below 65,536."""
+    """How often like rows are drawn for a tree, by their number and a random one below 65,536."""
     rate, at = params["subsamplingRate"], (np.arange(1 << 16) + 0.5) / (1 << 16)
-    if not params["bootstrap"]:
-        return (at < rate).astype(np.float64)
-    return np.searchsorted(np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(16)]), at).astype(np.float64)
+    drawn = np.zeros((ALIKE + 1, 1 << 16), np.uint8)
+    for n in range(1, ALIKE + 1):
+        if params["bootstrap"]:
+            chances = [math.exp(k * math.log(n * rate) - n * rate - math.lgamma(k + 1)) for k in range(128)]
+        else:
+            chances = [math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(n)]
+        drawn[n] = np.searchsorted(np.cumsum(chances), at)
+    return drawn.reshape(-1)
 
 
 def _tried(params: dict, tree: int, level: int, nodes: int, features: int) -> np.ndarray:
@@ -208,7 +241,10 @@ def _counted(trees: list[Tree], opened: list[np.ndarray], level: int, params: di
     bins, draws = params["maxBins"], _draws(params)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [(r["block"], np.frombuffer(r["rows"], kind).reshape(features, -1)) for b in batches for r in b.to_pylist()]
+        blocks = []
+        for r in (r for b in batches for r in b.to_pylist()):
+            alike = np.frombuffer(r["alike"], np.uint8).astype(np.int32) << 16
+            blocks.append((np.frombuffer(r["rows"], kind).reshape(features, -1), alike, np.frombuffer(r["hashes"], np.uint64)))
         for number, (tree, nodes) in enumerate(zip(trees, opened)):
             if not len(nodes) or not blocks:
                 continue
@@ -217,26 +253,35 @@ def _counted(trees: list[Tree], opened: list[np.ndarray], level: int, params: di
             tree = replace(tree, cut=tree.cut * classes + classes - 1)
             tried = _tried(params, number, level, len(nodes), features)
             per_node = tried.shape[1] * bins * classes
-            first = np.arange(tried.size).reshape(tried.shape) * bins * classes
-            keys, weights = [], []
-            for block, x in blocks:
-                random = np.random.default_rng((params["seed"], number, block)).integers(0, 1 << 16, x.shape[1], np.uint16)
+            first = np.arange(tried.size).reshape(tried.shape).T * bins * classes
+            factor = np.random.default_rng((params["seed"], number)).integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            counts, keys, weights, waiting = np.zeros(len(nodes) * per_node), [], [], 0
+            for x, alike, hashes in blocks:
+                random = hashes * factor
+                random >>= np.uint64(48)
+                random = random.view(np.int64)
+                random += alike
                 drawn = draws.take(random)
                 rows = np.flatnonzero(drawn)
                 node = place.take(tree.leaves(x, rows, level))
                 if node.min(initial=0) < 0:
                     rows, node = rows[node >= 0], node[node >= 0]
-                weight, flat = drawn.take(rows), x.reshape(-1)
-                for j in range(tried.shape[1]):
-                    at = (tried[:, j] * x.shape[1]).take(node)
+                weight, flat = drawn.take(rows).astype(np.float64), x.reshape(-1)
+                for feature, start in zip(tried.T * x.shape[1], first):
+                    at = feature.take(node)
                     at += rows
-                    key = first[:, j].take(node)
+                    key = start.take(node)
                     key += flat.take(at)
                     keys.append(key)
                     weights.append(weight)
-            counts = np.bincount(np.concatenate(keys), np.concatenate(weights), len(nodes) * per_node).astype(np.uint32)
+                    waiting += len(key)
+                # Few nodes are counted while their rows are in the cache, many only now and then.
+                if waiting > len(counts) or x is blocks[-1][0]:
+                    counts += np.bincount(np.concatenate(keys), np.concatenate(weights), len(counts))
+                    keys, weights, waiting = [], [], 0
             for start in range(0, len(nodes), NODES):
-                part = counts[start * per_node : (start + NODES) * per_node].tobytes()
+                part = counts[start * per_node : (start + NODES) * per_node]
+                part = part.astype(np.min_scalar_type(int(part.max()))).tobytes()
                 yield pa.RecordBatch.from_pydict({"tree": pa.array([number], pa.int32()), "start": pa.array([start], pa.int32()), "counts": [part]})
 
     return counted
@@ -255,8 +300,11 @@ def _split(sizes: list[int], level: int, params: dict, features: int, weights: n
     def split(table: pa.Table) -> pa.Table:
         number, start = table["tree"][0].as_py(), table["start"][0].as_py()
         tried = _tried(params, number, level, sizes[number], features)[start : start + NODES]
-        rows = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in table["counts"])
-        rows = rows.reshape(*tried.shape, params["maxBins"], len(weights)).cumsum(axis=2)
+        rows = np.zeros((*tried.shape, params["maxBins"], len(weights)), np.int64)
+        for c in table["counts"]:
+            part = c.as_buffer()
+            rows += np.frombuffer(part, f"u{part.size // rows.size}").reshape(rows.shape)
+        rows = rows.cumsum(axis=2)
         low, high = rows[:, :, :-1], rows[:, :, -1:] - rows[:, :, :-1]
         allowed = np.minimum(low.sum(axis=-1), high.sum(axis=-1)) >= max(1, params["minInstancesPerNode"])
         low, high = low * weights, high * weights
@@ -277,8 +325,7 @@ def grow_forest(data: DataFrame, features: list[str], label: str, rows: list[int
     values = [F.col(f).cast("double").alias(f) for f in features]
     limits = range_limits(data.select(*values), params["maxBins"])
     kind = np.min_scalar_type(params["maxBins"] * len(rows)).type
-    packed = _packed(limits, len(rows), kind)
-    blocks = materialize(data.select(*values, F.col(label).cast("int")).mapInArrow(packed, "block long, rows binary"))
+    blocks = materialize(row_blocks(data.select(*values, F.col(label).cast("int")), limits, len(rows), kind))
     tasks = max(data.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(rows) / TASK_ROWS))
     blocks = blocks.coalesce(tasks)
 

@@ -27,6 +27,16 @@ def test_a_tree_counts_every_row_and_finds_the_rule(rows):
     assert sum(model.importance_list()) == pytest.approx(1)
 
 
+def test_like_rows_count_together_whatever_their_partitions(rows):
+    many = rows.crossJoin(rows.sparkSession.range(5))
+    one, other = (fit_forest(many.repartition(n), ["x", "y"], "label", ForestSettings(n_estimators=3)).forest for n in (3, 8))
+    for a, b in zip(one.trees, other.trees, strict=True):
+        assert all(np.array_equal(getattr(a, c), getattr(b, c)) for c in ("feature", "left", "cut", "counts"))
+    drawn = [t.counts[0].sum() for t in one.trees]
+    assert len(set(drawn)) > 1 and all(abs(n - 3500) < 350 for n in drawn)  # about six standard deviations
+    assert fit_forest(many, ["x", "y"], "label", PLAIN).forest.trees[0].counts[0].tolist() == [2500, 1000]
+
+
 def test_a_smaller_depth_is_the_upper_part(rows, spark, scratch):
     settings = lambda depth: ForestSettings(n_estimators=4, max_depth=depth, max_features=1)
     deep, flat = (fit_forest(rows, ["x", "y"], "label", settings(d)) for d in (6, 2))
