@@ -111,11 +111,12 @@ class Forest:
     def probabilities(self, *features: Column) -> Column:
         """The class probabilities of a row: the mean of the class shares in its leaves."""
         limits, depth = self.limits, self.depth
+        kind = np.min_scalar_type(max(map(len, limits)) + 1).type
         trees = [replace(t, gain=None, counts=t.counts / t.counts.sum(axis=1, keepdims=True)) for t in self.trees]
 
         @F.arrow_udf("array<double>")
         def shares(*columns: pa.Array) -> pa.Array:
-            bins = to_bins(columns, limits, np.int32)
+            bins = to_bins(columns, limits, kind)
             rows = np.arange(bins.shape[1])
             p = sum(t.counts[t.leaves(bins, rows, depth)] for t in trees)
             p /= p.sum(axis=1, keepdims=True)
