@@ -158,10 +158,9 @@ def _fixed_band_model(spark: SparkSession, tables_dir: str, grow: bool) -> tuple
 def fixed_band_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older recipe's forest: ten features, 80/20 unstratified split, 100 trees of depth 15."""
     model, split = _fixed_band_model(spark, tables_dir, grow=True)
-    return model.predict(split).groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("predicted") == F.col(LABEL)).cast("double")).alias("accuracy"),
-    )
+    counts = model.predicted_counts(model.like_rows(split, "split", LABEL), "split", LABEL)
+    right = F.sum(F.when(F.col("predicted") == F.col(LABEL), F.col("n")).otherwise(0))
+    return counts.groupBy("split").agg(F.sum("n").alias("rows"), (right / F.sum("n")).alias("accuracy"))
 
 
 def validation_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:

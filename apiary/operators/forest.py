@@ -110,19 +110,49 @@ class Forest:
 
     def probabilities(self, *features: Column) -> Column:
         """The class probabilities of a row: the mean of the class shares in its leaves."""
-        limits, depth = self.limits, self.depth
-        kind = np.min_scalar_type(max(map(len, limits)) + 1).type
-        trees = [replace(t, gain=None, counts=t.counts / t.counts.sum(axis=1, keepdims=True)) for t in self.trees]
+        limits, kind, shares = self.limits, self._kind(), self._shares()
+
+        @F.arrow_udf("array<double>")
+        def of_values(*columns: pa.Array) -> pa.Array:
+            return shares(to_bins(columns, limits, kind))
+
+        return of_values(*[f.cast("double") for f in features])
+
+    def ranges(self, *features: Column) -> Column:
+        """The ranges that a row's features lie in, as bytes; rows with the same ones are alike to the forest."""
+        limits, kind = self.limits, self._kind()
+
+        @F.arrow_udf("binary")
+        def coded(*columns: pa.Array) -> pa.Array:
+            return to_bytes(to_bins(columns, limits, kind))
+
+        return coded(*[f.cast("double") for f in features])
+
+    def probabilities_of_ranges(self, ranges: Column) -> Column:
+        """:meth:`probabilities` of rows whose :meth:`ranges` are known."""
+        features, kind, shares = len(self.limits), self._kind(), self._shares()
 
         @F.arrow_udf("array<double>")
-        def shares(*columns: pa.Array) -> pa.Array:
-            bins = to_bins(columns, limits, kind)
+        def of_ranges(column: pa.Array) -> pa.Array:
+            return shares(np.ascontiguousarray(np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, features).T))
+
+        return of_ranges(ranges)
+
+    def _kind(self) -> type:
+        """The smallest type for the number of a range."""
+        return np.min_scalar_type(max(map(len, self.limits)) + 1).type
+
+    def _shares(self):
+        depth = self.depth
+        trees = [replace(t, gain=None, counts=t.counts / t.counts.sum(axis=1, keepdims=True)) for t in self.trees]
+
+        def shares(bins: np.ndarray) -> pa.Array:
             rows = np.arange(bins.shape[1])
             p = sum(t.counts[t.leaves(bins, rows, depth)] for t in trees)
             p /= p.sum(axis=1, keepdims=True)
             return pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1) * p.shape[1], pa.int32()), pa.array(p.reshape(-1)))
 
-        return shares(*[f.cast("double") for f in features])
+        return shares
 
     def save(self, spark: SparkSession, path: str) -> None:
         """One row per tree, and the ranges' limits."""
@@ -155,6 +185,12 @@ def to_bins(columns, limits: list[np.ndarray], kind) -> np.ndarray:
     return out
 
 
+def to_bytes(rows: np.ndarray) -> pa.Array:
+    """Each column of ``rows`` as one binary value."""
+    ends = np.arange(rows.shape[1] + 1, dtype=np.int32) * (len(rows) * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), rows.shape[1], [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows.T))])
+
+
 def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Up to 512 evenly spaced values of each sorted feature, and the rows that each stands for."""
     found, rows = [], 0
@@ -188,9 +224,7 @@ def _coded(limits: list[np.ndarray], classes: int, kind):
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = to_bins(b.columns[:-1], limits, kind) * kind(classes) + b.column(len(limits)).to_numpy().astype(kind)
-            ends = np.arange(b.num_rows + 1, dtype=np.int32) * (len(limits) * rows.itemsize)
-            data = np.ascontiguousarray(rows.T)
-            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), b.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])], ["row"])
+            yield pa.RecordBatch.from_arrays([to_bytes(rows)], ["row"])
 
     return coded
 

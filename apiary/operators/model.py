@@ -12,7 +12,7 @@ import json
 import math
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -22,6 +22,7 @@ from apiary.operators.forest import Forest, grow_forest
 MAX_DEPTH = 30
 _PROBS = "__class_shares"
 _IDX = "__label_index"
+_RANGES = "__ranges"
 
 
 class NotFittedError(RuntimeError):
@@ -72,11 +73,28 @@ class ForestModel:
 
     def predict(self, df: DataFrame, label_col: str = "predicted", proba_col: str = "probabilities") -> DataFrame:
         """Add the predicted class and the class-probability map to every row."""
+        return self._named(df.withColumn(_PROBS, self.forest.probabilities(*self._inputs(df))), label_col, proba_col)
+
+    def like_rows(self, df: DataFrame, *by: str) -> DataFrame:
+        """The rows of ``df`` by the columns ``by`` and by what the forest tells apart, with their number ``n``."""
+        inputs = self._inputs(df)
+        return df.select(*by, self.forest.ranges(*inputs).alias(_RANGES)).groupBy(*by, _RANGES).agg(F.count(F.lit(1)).alias("n"))
+
+    def predicted_counts(self, like_rows: DataFrame, *by: str) -> DataFrame:
+        """(``by``, predicted, n) for :meth:`like_rows`, which are predicted once each."""
+        self._require()
+        scored = like_rows.withColumn(_PROBS, self.forest.probabilities_of_ranges(F.col(_RANGES)))
+        return self._named(scored, "predicted", "probabilities").groupBy(*by, "predicted").agg(F.sum("n").alias("n"))
+
+    def _inputs(self, df: DataFrame) -> list[Column]:
         self._require()
         missing = [f for f in self.features if f not in df.columns]
         if missing:
             raise ValueError(f"missing feature columns: {', '.join(missing)}")
-        scored = df.withColumn(_PROBS, self.forest.probabilities(*[F.col(f) for f in self.features]))
+        return [F.col(f) for f in self.features]
+
+    def _named(self, scored: DataFrame, label_col: str, proba_col: str) -> DataFrame:
+        """Turn the probabilities by class number into a map by class, and add the likeliest class."""
         probs = F.col(_PROBS)
         classes = F.array(*[F.lit(c) for c in self.classes])
         best = F.array_position(probs, F.array_max(probs))

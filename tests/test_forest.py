@@ -37,6 +37,15 @@ def test_like_rows_count_together_whatever_their_partitions(rows):
     assert fit_forest(many, ["x", "y"], "label", PLAIN).forest.trees[0].counts[0].tolist() == [2500, 1000]
 
 
+def test_like_rows_are_predicted_once_and_all_counted(rows):
+    model = fit_forest(rows, ["x", "y"], "label", ForestSettings(n_estimators=3))
+    like = model.like_rows(rows.union(rows), "label")
+    assert like.count() == rows.distinct().count() == 30
+    counts = {(r.label, r.predicted): r.n for r in model.predicted_counts(like, "label").collect()}
+    single = model.predict(rows.union(rows)).groupBy("label", "predicted").count().collect()
+    assert counts == {(r.label, r.predicted): r["count"] for r in single} and sum(counts.values()) == 1400
+
+
 def test_a_smaller_depth_is_the_upper_part(rows, spark, scratch):
     settings = lambda depth: ForestSettings(n_estimators=4, max_depth=depth, max_features=1)
     deep, flat = (fit_forest(rows, ["x", "y"], "label", settings(d)) for d in (6, 2))
