@@ -60,7 +60,8 @@ def group_folds(df: DataFrame, key: str, folds: int = FOLDS, seed: int = 42) ->
     for b in sorted(sizes, key=lambda b: (-sizes[b], b)):
         fold_of[b] = total.index(min(total))
         total[fold_of[b]] += sizes[b]
-    return F.ascii(F.substring(F.lit("".join(chr(48 + f) for f in fold_of)), bucket.cast("int") + 1, F.lit(1))) - 48
+    # Spark makes a constant array of this text once, in which each row finds its bucket at once.
+    return F.element_at(F.split(F.lit(",".join(map(str, fold_of))), ",").cast("array<int>"), bucket.cast("int") + 1)
 
 
 def out_of_fold_counts(table: DataFrame, features: list[str], label: str, candidates: Sequence[ForestSettings], folds: int = FOLDS) -> DataFrame:
@@ -75,9 +76,11 @@ def out_of_fold_counts(table: DataFrame, features: list[str], label: str, candid
     def predicted(task: tuple[list[int], int]) -> list[tuple]:
         numbers, fold = task
         model = fit_forest(table.where(F.col("fold") != fold), features, label, max((candidates[k] for k in numbers), key=deepest))
+        labelled = table.where((F.col("fold") == fold) & F.col(label).isNotNull()).withColumn("actual", F.col(label).cast("string"))
+        like = materialize(model.like_rows(labelled, "actual"))
         found = []
         for number in numbers:
-            counts = ev.confusion_counts(model.cut_to(candidates[number]).predict(table.where(F.col("fold") == fold)), label, "predicted").collect()
+            counts = model.cut_to(candidates[number]).predicted_counts(like, "actual").collect()
             found += [(number, r.actual, r.predicted, r.n) for r in counts]
         return found
 
