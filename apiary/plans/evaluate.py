@@ -58,11 +58,8 @@ def evaluate(
         renamed = batch.withColumnRenamed(label, "__actual")
     else:
         renamed = batch.withColumn("__actual", F.lit(None).cast("string"))
-    feats = state.transform(renamed, fallback="batch", keep=("__actual",))
-    pred = model.predict(feats)
-    counts = materialize(
-        pred.groupBy(F.col("__actual").cast("string").alias("actual"), F.col("predicted")).agg(F.count(F.lit(1)).alias("n"))
-    )
+    feats = state.transform(renamed, fallback="batch", keep=("__actual",)).withColumn("actual", F.col("__actual").cast("string"))
+    counts = materialize(model.predicted_counts(model.like_rows(feats, "actual"), "actual"))
     null_label = counts.where(F.col("actual").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).collect()[0][0]
     labelled = counts.where(F.col("actual").isNotNull())
     acc = ev.accuracy(labelled).collect()[0]
