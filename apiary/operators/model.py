@@ -73,7 +73,8 @@ class ForestModel:
 
     def predict(self, df: DataFrame, label_col: str = "predicted", proba_col: str = "probabilities") -> DataFrame:
         """Add the predicted class and the class-probability map to every row."""
-        return self._named(df.withColumn(_PROBS, self.forest.probabilities(*self._inputs(df))), label_col, proba_col)
+        inputs = self._inputs(df)
+        return self._named(df.withColumn(_PROBS, self.forest.probabilities(*inputs)), label_col, proba_col)
 
     def like_rows(self, df: DataFrame, *by: str) -> DataFrame:
         """The rows of ``df`` by the columns ``by`` and by what the forest tells apart, with their number ``n``."""
