@@ -5,7 +5,7 @@ Rows with the same ranges and class are alike to every tree: they become one row
 number.  How often a tree draws them follows the distribution of the sum of their single draws.
 
 For each level, tasks count their rows by node, tried feature, range and class, one tree after
-the other.  Spark brings the counts of a node together, where its best split is chosen.  Only the
+the other.  All places that they look up exist, so ``take`` clips them, which is twice as fast as a check.  Spark brings the counts of a node together, where its best split is chosen.  Only the
 splits reach the Spark driver, which sends the grown trees back for the next level.
 
 A tree's random draws follow from the seed, its number, the rows' ranges and the level.  So they
@@ -51,10 +51,10 @@ class Tree:
         flat, line, at = bins.reshape(-1), self.feature * bins.shape[1], np.zeros(len(rows), np.int64)
         cut = np.minimum(self.cut, np.iinfo(bins.dtype).max).astype(bins.dtype)
         for _ in range(depth):
-            place = line.take(at)
+            place = line.take(at, mode="clip")
             place += rows
-            above = flat.take(place) > cut.take(at)
-            at = self.left.take(at)
+            above = flat.take(place, mode="clip") > cut.take(at, mode="clip")
+            at = self.left.take(at, mode="clip")
             at += above
         return at
 
@@ -148,7 +148,7 @@ class Forest:
 
         def shares(bins: np.ndarray) -> pa.Array:
             rows = np.arange(bins.shape[1])
-            p = sum(t.counts[t.leaves(bins, rows, depth)] for t in trees)
+            p = sum(t.counts.take(t.leaves(bins, rows, depth), axis=0, mode="clip") for t in trees)
             p /= p.sum(axis=1, keepdims=True)
             return pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1) * p.shape[1], pa.int32()), pa.array(p.reshape(-1)))
 
@@ -290,30 +290,25 @@ def _counted(trees: list[Tree], opened: list[np.ndarray], level: int, params: di
             per_node = tried.shape[1] * bins * classes
             first = np.arange(tried.size).reshape(tried.shape).T * bins * classes
             factor = np.random.default_rng((params["seed"], number)).integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-            counts, keys, weights, waiting = np.zeros(len(nodes) * per_node), [], [], 0
+            counts = np.zeros(len(nodes) * per_node)
             for x, alike, hashes in blocks:
                 random = hashes * factor
                 random >>= np.uint64(48)
                 random = random.view(np.int64)
                 random += alike
-                drawn = draws.take(random)
-                rows = np.flatnonzero(drawn)
-                node = place.take(tree.leaves(x, rows, level))
+                drawn = draws.take(random, mode="clip")
+                rows = np.flatnonzero(drawn > 0)
+                node = place.take(tree.leaves(x, rows, level), mode="clip")
                 if node.min(initial=0) < 0:
-                    rows, node = rows[node >= 0], node[node >= 0]
-                weight, flat = drawn.take(rows).astype(np.float64), x.reshape(-1)
+                    kept = np.flatnonzero(node >= 0)
+                    rows, node = rows.take(kept, mode="clip"), node.take(kept, mode="clip")
+                weight, flat = drawn.take(rows, mode="clip").astype(np.float64), x.reshape(-1)
                 for feature, start in zip(tried.T * x.shape[1], first):
-                    at = feature.take(node)
+                    at = feature.take(node, mode="clip")
                     at += rows
-                    key = start.take(node)
-                    key += flat.take(at)
-                    keys.append(key)
-                    weights.append(weight)
-                    waiting += len(key)
-                # Few nodes are counted while their rows are in the cache, many only now and then.
-                if waiting > len(counts) or x is blocks[-1][0]:
-                    counts += np.bincount(np.concatenate(keys), np.concatenate(weights), len(counts))
-                    keys, weights, waiting = [], [], 0
+                    key = start.take(node, mode="clip")
+                    key += flat.take(at, mode="clip")
+                    np.add.at(counts, key, weight)
             for start in range(0, len(nodes), NODES):
                 part = counts[start * per_node : (start + NODES) * per_node]
                 part = part.astype(np.min_scalar_type(int(part.max()))).tobytes()

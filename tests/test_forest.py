@@ -1,11 +1,14 @@
 """The forest's trees: counted by hand, cut to a smaller depth, and kept."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from apiary.config import ForestSettings
-from apiary.operators.forest import Forest
-from apiary.operators.model import fit_forest
+from apiary.operators.forest import Forest, Tree, _counted
+from apiary.operators.model import fit_forest, forest_params
 
 PLAIN = ForestSettings(n_estimators=1, max_depth=3, max_features=2, min_samples_leaf=2, bootstrap=False)
 
@@ -60,3 +63,21 @@ def test_rows_with_gaps_are_refused(rows):
     model = fit_forest(rows, ["x", "y"], "label", PLAIN)
     with pytest.raises(Exception, match="a feature has gaps"):
         model.predict(rows.selectExpr("nullif(x, 0.5) x", "y")).collect()
+
+
+def test_counting_a_level_keeps_only_its_counts():
+    # A tree with 2,000 open nodes, all rows being in the first one; the rows are made up for the test.
+    rng, size, nodes = np.random.default_rng(1), 4096, np.arange(2000)
+    tree = Tree(np.zeros(2000, np.int64), np.full(2000, 31), nodes, np.zeros(2000), np.zeros((2000, 2)))
+    blocks = [(rng.integers(0, 64, (4, size)).astype(np.uint8), rng.integers(0, 1 << 63, size).astype(np.uint64)) for _ in range(40)]
+    batch = pa.RecordBatch.from_pylist([{"rows": x.tobytes(), "alike": b"\1" * size, "hashes": h.tobytes()} for x, h in blocks])
+    params = forest_params(ForestSettings(max_features=4, bootstrap=False), 4)
+    tracemalloc.start()
+    parts = [np.frombuffer(c, f"u{len(c) // (min(2000 - start, 512) * 4 * 64)}") for b in _counted([tree], [nodes], 0, params, 4, 2, np.uint8)(iter([batch]))
+             for start, c in zip(b["start"].to_pylist(), b["counts"].to_pylist())]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = np.concatenate(parts).reshape(2000, 4, 64)
+    assert sorted(map(tuple, counts[0])) == sorted(tuple(sum(np.bincount(x[f], minlength=64) for x, _ in blocks)) for f in range(4))
+    assert not counts[1:].any()
+    assert peak < 3 * 8 * counts.size
